@@ -10,8 +10,7 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    ckpt = tmp_path_factory.mktemp("ckpt")
+def spark():
     session = (
         SparkSession.builder.master("local[4]")
         .appName("wxrisk-tests")
@@ -19,7 +18,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.checkpoint.dir", str(ckpt))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
