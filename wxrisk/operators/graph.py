@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxrisk.session import work_root
+from wxrisk.session import checkpoint
 
 MAX_ROUNDS = 100
 
@@ -22,15 +22,13 @@ MAX_ROUNDS = 100
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``edges`` has (id, city). Returns id, component (smallest id in its
     component, code-point order), ids and cities (component sizes)."""
-    spark = edges.sparkSession
-    work_root(spark)
-    edges = edges.select("id", "city").distinct().checkpoint()
-    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
+    edges = checkpoint(edges.select("id", "city").distinct())
+    labels = checkpoint(edges.select("id").distinct().withColumn("label", F.col("id")))
     for _ in range(max_rounds):
         city_label = edges.join(labels, "id").groupBy("city").agg(F.min("label").alias("label"))
-        new = (
+        new = checkpoint(
             edges.join(city_label, "city").groupBy("id").agg(F.min("label").alias("label"))
-        ).checkpoint()
+        )
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

@@ -121,3 +121,130 @@ def weather_risk_run(spark: SparkSession, base: str, run: int | None = None) ->
     if run is None:
         run = latest_run_id(spark, base)
     return weather_risk_for_run(spark, base, run)
+
+
+# DuckDB SQL over the landed tables (registered as views under their
+# names) that states the same results, used to check the Spark jobs.
+
+CLASSIFIED_RESPONSES_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY seq ORDER BY fetched_at DESC) AS rn
+    FROM forecast_responses) WHERE rn = 1
+), j AS (
+  SELECT seq, run_id, id, status, fetched_at, landed_at,
+         CASE WHEN status = 200 AND body IS NOT NULL AND json_valid(body)
+              AND json_type(body) = 'OBJECT' THEN body END AS b
+  FROM cur
+), t AS (
+  SELECT *,
+    json_type(b, '$.localita') AS loc_t,
+    json_type(b, '$.localita.localita') AS city_t,
+    json_type(b, '$.localita.previsione_giorno') AS days_t,
+    json_type(b, '$.localita.previsione_giorno[0]') AS day_t,
+    json_type(b, '$.localita.previsione_giorno[0].tempo_medio') AS tm_t,
+    json_type(b, '$.localita.previsione_giorno[0].tempo_medio.t_min') AS tmin_t,
+    json_type(b, '$.localita.previsione_giorno[0].tempo_medio.t_max') AS tmax_t,
+    json_type(b, '$.localita.previsione_giorno[0].tempo_medio.raffica') AS gust_t,
+    json_type(b, '$.localita.previsione_giorno[0].tempo_medio.descrizione_uv') AS uv_t,
+    json_type(b, '$.localita.previsione_giorno[0].tempo_medio.descrizione_uv.en') AS en_t
+  FROM j
+), c AS (
+  SELECT *,
+    coalesce(loc_t NOT IN ('OBJECT', 'NULL'), false)
+    OR coalesce(city_t NOT IN ('VARCHAR', 'NULL'), false)
+    OR coalesce(days_t NOT IN ('ARRAY', 'NULL'), false)
+    OR coalesce(day_t NOT IN ('OBJECT', 'NULL'), false)
+    OR coalesce(tm_t NOT IN ('OBJECT', 'NULL'), false)
+    OR coalesce(tmin_t NOT IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'NULL'), false)
+    OR coalesce(tmax_t NOT IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'NULL'), false)
+    OR coalesce(gust_t NOT IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'NULL'), false)
+    OR coalesce(uv_t NOT IN ('OBJECT', 'NULL'), false)
+    OR coalesce(en_t NOT IN ('VARCHAR', 'NULL'), false) AS wrong
+  FROM t
+), r AS (
+  SELECT *,
+    CASE WHEN status IS NULL THEN 'transport_error'
+         WHEN status <> 200 THEN 'http_status'
+         WHEN b IS NULL OR wrong THEN 'malformed'
+         WHEN city_t IS DISTINCT FROM 'VARCHAR' THEN 'missing_city'
+         WHEN days_t IS DISTINCT FROM 'ARRAY'
+              OR json_array_length(b, '$.localita.previsione_giorno') = 0 THEN 'no_forecast_day'
+         WHEN tm_t IS DISTINCT FROM 'OBJECT' OR uv_t IS DISTINCT FROM 'OBJECT' OR en_t IS NULL
+              OR coalesce(tmin_t, 'NULL') = 'NULL' OR coalesce(tmax_t, 'NULL') = 'NULL'
+              OR coalesce(gust_t, 'NULL') = 'NULL' THEN 'missing_metric'
+    END AS reason
+  FROM c
+), classified AS (
+  SELECT seq, run_id, id, status, fetched_at, landed_at, reason,
+    CASE WHEN city_t = 'VARCHAR' THEN json_extract_string(b, '$.localita.localita') END AS city,
+    json_extract_string(b, '$.localita.id') AS payload_id,
+    CASE WHEN reason IS NULL THEN
+      CAST(json_extract(b, '$.localita.previsione_giorno[0].tempo_medio.t_min') AS DOUBLE) END AS min_temp,
+    CASE WHEN reason IS NULL THEN
+      CAST(json_extract(b, '$.localita.previsione_giorno[0].tempo_medio.t_max') AS DOUBLE) END AS max_temp,
+    CASE WHEN reason IS NULL THEN
+      json_extract_string(b, '$.localita.previsione_giorno[0].tempo_medio.descrizione_uv.en') END AS radiations,
+    CASE WHEN reason IS NULL THEN
+      CAST(json_extract(b, '$.localita.previsione_giorno[0].tempo_medio.raffica') AS DOUBLE) END AS wind_kmh
+  FROM r
+)"""
+
+FLAGS_SQL = """
+  CASE WHEN isnan(min_temp) THEN 0 ELSE CAST(min_temp <= 0 AS BIGINT) END AS min_temp,
+  CASE WHEN isnan(max_temp) THEN 0 ELSE CAST(max_temp >= 35 AS BIGINT) END AS max_temp,
+  CAST(coalesce(radiations IN ('high', 'very high'), false) AS BIGINT) AS radiations,
+  CASE WHEN isnan(wind_kmh) THEN 0 ELSE CAST(wind_kmh >= 100 AS BIGINT) END AS wind_kmh"""
+
+LANDED_DEDUP_SQL = """
+SELECT seq, run_id, id, status, body, attempt, fetched_at, landed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY seq ORDER BY fetched_at DESC) AS rn
+  FROM forecast_responses) WHERE rn = 1"""
+
+OK_RESPONSES_SQL = """
+SELECT seq, run_id, id, status, body, attempt, fetched_at, landed_at
+FROM forecast_responses WHERE status = 200"""
+
+WEATHER_METRICS_SQL = CLASSIFIED_RESPONSES_SQL + """
+SELECT seq, city, payload_id AS id, min_temp, max_temp, radiations, wind_kmh
+FROM classified WHERE reason IS NULL"""
+
+REJECTED_RESPONSES_SQL = CLASSIFIED_RESPONSES_SQL + """
+SELECT seq, id, reason FROM classified WHERE reason IS NOT NULL"""
+
+FROST_FLAG_SQL = CLASSIFIED_RESPONSES_SQL + """
+SELECT seq, CASE WHEN isnan(min_temp) THEN 0 ELSE CAST(min_temp <= 0 AS BIGINT) END AS frost
+FROM classified WHERE reason IS NULL"""
+
+HEAT_FLAG_SQL = CLASSIFIED_RESPONSES_SQL + """
+SELECT seq, CASE WHEN isnan(max_temp) THEN 0 ELSE CAST(max_temp >= 35 AS BIGINT) END AS heat
+FROM classified WHERE reason IS NULL"""
+
+UV_FLAG_SQL = CLASSIFIED_RESPONSES_SQL + """
+SELECT seq, CAST(coalesce(radiations IN ('high', 'very high'), false) AS BIGINT) AS uv
+FROM classified WHERE reason IS NULL"""
+
+WIND_FLAG_SQL = CLASSIFIED_RESPONSES_SQL + """
+SELECT seq, CASE WHEN isnan(wind_kmh) THEN 0 ELSE CAST(wind_kmh >= 100 AS BIGINT) END AS wind
+FROM classified WHERE reason IS NULL"""
+
+LAST_PER_CITY_SQL = CLASSIFIED_RESPONSES_SQL + """
+SELECT city, seq, payload_id AS id, min_temp, max_temp, radiations, wind_kmh FROM (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY seq DESC) AS rn
+  FROM classified WHERE reason IS NULL) WHERE rn = 1"""
+
+RISK_TABLE_SQL = CLASSIFIED_RESPONSES_SQL + """
+SELECT city, """ + FLAGS_SQL + """ FROM (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY seq DESC) AS rn
+  FROM classified WHERE reason IS NULL) WHERE rn = 1"""
+
+WEATHER_RISK_RUN_SQL = CLASSIFIED_RESPONSES_SQL + """
+SELECT city, """ + FLAGS_SQL + """ FROM (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY seq DESC) AS rn
+  FROM classified WHERE reason IS NULL
+    AND run_id = (SELECT max(run_id) FROM forecast_responses)) WHERE rn = 1"""
+
+RISK_BACKFILL_HISTORY_SQL = CLASSIFIED_RESPONSES_SQL + """
+SELECT run_id, city, """ + FLAGS_SQL + """ FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, city ORDER BY seq DESC) AS rn
+  FROM classified WHERE reason IS NULL) WHERE rn = 1"""

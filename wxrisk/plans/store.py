@@ -11,7 +11,7 @@ from wxrisk.operators import lookups as L
 from wxrisk.operators import responses as R
 from wxrisk.operators import risk as K
 from wxrisk.plans.forecast import VALIDATION, latest_run_id, weather_risk_for_run
-from wxrisk.session import fresh_dir
+from wxrisk.session import checkpoint, fresh_dir
 from wxrisk.sources.publish import DirectoryKeyValueClient, publish_documents
 from wxrisk.sources.store import SnapshotStore, export_jsonl
 from wxrisk.sources.tables import city_lookups, forecast_responses
@@ -32,7 +32,7 @@ def run_daily_job(spark: SparkSession, base: str, store_root: str, quarantine_ro
     if run is None:
         run = latest_run_id(spark, base)
     src = forecast_responses(spark, base).where(F.col("run_id") == F.lit(run).cast("int"))
-    cur = R.current_described(src, VALIDATION).checkpoint()
+    cur = checkpoint(R.current_described(src, VALIDATION))
     rejects = R.rejected_responses(cur).withColumn("run_id", F.lit(run).cast("int"))
     rejects.write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/run_id={run}")
     metrics = R.valid_records(cur).select("seq", "city", F.col("payload_id").alias("id"), *R.METRIC_COLUMNS)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -66,3 +66,13 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, prefix: str) -> str:
     """A new, not yet existing folder path under ``work_root``."""
     return f"{work_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives the loss of the executors that computed
+    it, unlike cached or locally checkpointed data.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint()

@@ -19,6 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wxrisk.schemas import FORECAST_RESPONSES
+from wxrisk.session import checkpoint
+
 RETRY_STATUSES = {429, 500, 502, 503, 504}
 FETCHED_SCHEMA = "seq long, id string, url string, status int, body string, attempt int, fetched_at timestamp"
 
@@ -65,10 +68,17 @@ def fetch_forecasts(
 
 def land_responses(fetched: DataFrame, run_id: int, path: str) -> DataFrame:
     """Append the fetched rows of one run to the landing table (partitioned by
-    run_id) and return them read back from storage."""
+    run_id) and return them read back from storage.
+
+    The fetch is materialised first (a reliable checkpoint), so the remote
+    calls run once even if the write is retried, and ``landed_at`` is taken
+    after the fetch completed.
+    """
+    fetched = checkpoint(fetched)
     landed = fetched.select(
         "seq", F.lit(run_id).cast("int").alias("run_id"), "id", "status", "body", "attempt",
         "fetched_at", F.current_timestamp().alias("landed_at"),
     )
     landed.write.mode("append").partitionBy("run_id").parquet(path)
-    return landed.sparkSession.read.parquet(path).where(F.col("run_id") == run_id)
+    return landed.sparkSession.read.schema(FORECAST_RESPONSES).parquet(path).where(
+        F.col("run_id") == run_id).select(*[f.name for f in FORECAST_RESPONSES.fields])

@@ -29,6 +29,7 @@ from wxrisk.functions import flags
 from wxrisk.operators import responses as R
 from wxrisk.operators import risk as K
 from wxrisk.schemas import RISK
+from wxrisk.session import checkpoint
 from wxrisk.sources.store import SnapshotStore
 from wxrisk.streaming.landing import LANDED_COLUMNS, _read_any, append_new, runs_of
 
@@ -113,7 +114,7 @@ class IncrementalView:
         log = _read_any(spark, self.parsed_log)
         touched = log.where(F.col("run_id").isin(runs)).join(new.select("seq").distinct(), "seq", "left_semi")
         keys = touched.select(self.key_of(touched).alias(self.key)).where(F.col(self.key).isNotNull()).distinct()
-        keys = keys.checkpoint()
+        keys = checkpoint(keys)
         fresh = self.compute(log, keys)
         store = self.store(spark)
         kept = store.read().join(keys, self.key, "left_anti")
