@@ -126,7 +126,7 @@ def weather_risk_run(spark: SparkSession, base: str, run: int | None = None) ->
 # DuckDB SQL over the landed tables (registered as views under their
 # names) that states the same results, used to check the Spark jobs.
 
-CLASSIFIED_RESPONSES_SQL = """
+CLASSIFIED_RESPONSES_SQL = r"""
 WITH cur AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY seq ORDER BY fetched_at DESC) AS rn
@@ -186,7 +186,22 @@ WITH cur AS (
     CASE WHEN reason IS NULL THEN
       json_extract_string(b, '$.localita.previsione_giorno[0].tempo_medio.descrizione_uv.en') END AS radiations,
     CASE WHEN reason IS NULL THEN
-      CAST(json_extract(b, '$.localita.previsione_giorno[0].tempo_medio.raffica') AS DOUBLE) END AS wind_kmh
+      CAST(json_extract(b, '$.localita.previsione_giorno[0].tempo_medio.raffica') AS DOUBLE) END AS wind_kmh,
+    CASE WHEN json_type(b, '$.localita.altitudine') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+           THEN CAST(json_extract(b, '$.localita.altitudine') AS DOUBLE)
+         WHEN regexp_full_match(json_extract_string(b, '$.localita.altitudine'), '[+-]?[0-9]+(\.[0-9]+)?')
+              AND json_type(b, '$.localita.altitudine') = 'VARCHAR'
+           THEN CAST(json_extract_string(b, '$.localita.altitudine') AS DOUBLE) END AS altitude,
+    CASE WHEN json_type(b, '$.localita.lat') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+           THEN CAST(json_extract(b, '$.localita.lat') AS DOUBLE)
+         WHEN regexp_full_match(json_extract_string(b, '$.localita.lat'), '[+-]?[0-9]+(\.[0-9]+)?')
+              AND json_type(b, '$.localita.lat') = 'VARCHAR'
+           THEN CAST(json_extract_string(b, '$.localita.lat') AS DOUBLE) END AS latitude,
+    CASE WHEN json_type(b, '$.localita.lon') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+           THEN CAST(json_extract(b, '$.localita.lon') AS DOUBLE)
+         WHEN regexp_full_match(json_extract_string(b, '$.localita.lon'), '[+-]?[0-9]+(\.[0-9]+)?')
+              AND json_type(b, '$.localita.lon') = 'VARCHAR'
+           THEN CAST(json_extract_string(b, '$.localita.lon') AS DOUBLE) END AS longitude
   FROM r
 )"""
 
@@ -248,3 +263,18 @@ RISK_BACKFILL_HISTORY_SQL = CLASSIFIED_RESPONSES_SQL + """
 SELECT run_id, city, """ + FLAGS_SQL + """ FROM (
   SELECT *, row_number() OVER (PARTITION BY run_id, city ORDER BY seq DESC) AS rn
   FROM classified WHERE reason IS NULL) WHERE rn = 1"""
+
+LATEST_RUN_RISK_SQL = """
+latest_run_risk AS (
+  SELECT city, """ + FLAGS_SQL + """ FROM (
+    SELECT *, row_number() OVER (PARTITION BY city ORDER BY seq DESC) AS rn
+    FROM classified WHERE reason IS NULL
+      AND run_id = (SELECT max(run_id) FROM forecast_responses)) WHERE rn = 1
+)"""
+
+RUN_HISTORY_SQL = """
+run_history AS (
+  SELECT run_id, city, """ + FLAGS_SQL + """ FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, city ORDER BY seq DESC) AS rn
+    FROM classified WHERE reason IS NULL) WHERE rn = 1
+)"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wxrisk.operators import geo as G
 from wxrisk.operators import responses as R
 from wxrisk.operators import risk as K
-from wxrisk.plans.forecast import VALIDATION, current, risk_table
+from wxrisk.plans.forecast import CLASSIFIED_RESPONSES_SQL, VALIDATION, current, risk_table
 from wxrisk.plans.history import risk_backfill_history
 from wxrisk.schemas import FLAG_COLUMNS, HAZARD_NAMES
 from wxrisk.sources.tables import altitude_bands, sites
@@ -70,3 +70,56 @@ def site_exposure_runs(spark: SparkSession, base: str) -> DataFrame:
     return near.join(per_city, "city", "left").select(
         "site_id", "city", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
     )
+
+
+CITY_POSITIONS_SQL = """
+positions AS (
+  SELECT city, altitude, latitude, longitude FROM (
+    SELECT *, row_number() OVER (PARTITION BY city ORDER BY seq DESC) AS rn
+    FROM classified WHERE reason IS NULL) WHERE rn = 1
+), valid_sites AS (
+  SELECT * FROM sites WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    AND NOT isnan(latitude) AND NOT isnan(longitude)
+), valid_cities AS (
+  SELECT * FROM positions WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    AND NOT isnan(latitude) AND NOT isnan(longitude)
+), pairs AS (
+  SELECT c.city, s.site_id,
+         2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin(radians(s.latitude - c.latitude) / 2), 2)
+           + cos(radians(c.latitude)) * cos(radians(s.latitude))
+             * pow(sin(radians(s.longitude - c.longitude) / 2), 2)))) AS distance_km
+  FROM valid_cities c CROSS JOIN valid_sites s
+)"""
+
+GEO_ATTRIBUTES_SQL = CLASSIFIED_RESPONSES_SQL + "," + CITY_POSITIONS_SQL + """
+SELECT * FROM positions"""
+
+GEO_NEAREST_JOIN_SQL = CLASSIFIED_RESPONSES_SQL + "," + CITY_POSITIONS_SQL + """,
+best AS (
+  SELECT city, site_id, distance_km FROM (
+    SELECT *, row_number() OVER (PARTITION BY city ORDER BY distance_km, site_id) AS rn
+    FROM pairs WHERE distance_km <= 100) WHERE rn = 1
+)
+SELECT p.city, p.altitude, p.latitude, p.longitude, b.site_id, b.distance_km
+FROM positions p LEFT JOIN best b ON p.city = b.city"""
+
+CITIES_WITHIN_RADIUS_SQL = CLASSIFIED_RESPONSES_SQL + "," + CITY_POSITIONS_SQL + """
+SELECT city, site_id, distance_km FROM pairs WHERE distance_km <= 25"""
+
+NEAREST_CITY_PER_SITE_SQL = CLASSIFIED_RESPONSES_SQL + "," + CITY_POSITIONS_SQL + """,
+best AS (
+  SELECT site_id, city, distance_km FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY distance_km, city) AS rn
+    FROM pairs WHERE distance_km <= 100) WHERE rn = 1
+)
+SELECT s.site_id, b.city, b.distance_km FROM sites s LEFT JOIN best b ON s.site_id = b.site_id"""
+
+ALTITUDE_BAND_JOIN_SQL = CLASSIFIED_RESPONSES_SQL + "," + CITY_POSITIONS_SQL + """,
+hits AS (
+  SELECT p.city, p.altitude, b.band_id FROM positions p JOIN altitude_bands b
+    ON p.altitude >= b.lo AND (b.hi IS NULL OR p.altitude < b.hi)
+)
+SELECT * FROM hits
+UNION ALL
+SELECT city, altitude, NULL FROM positions WHERE city NOT IN (SELECT city FROM hits)"""

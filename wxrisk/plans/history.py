@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wxrisk.operators import history as H
 from wxrisk.operators import risk as K
-from wxrisk.plans.forecast import run_metrics, weather_risk_for_run
+from wxrisk.plans.forecast import CLASSIFIED_RESPONSES_SQL, RUN_HISTORY_SQL, run_metrics, weather_risk_for_run
 from wxrisk.sources.tables import forecast_responses
 
 
@@ -50,3 +50,47 @@ def stale_cities(spark: SparkSession, base: str) -> DataFrame:
     """Cities that vanish from the store when the latest run replaces the previous one."""
     latest, previous = latest_two_runs(spark, base)
     return H.stale_cities(weather_risk_for_run(spark, base, latest), weather_risk_for_run(spark, base, previous))
+
+
+HAZARD_COUNTS_BY_RUN_SQL = CLASSIFIED_RESPONSES_SQL + "," + RUN_HISTORY_SQL + """
+SELECT run_id, count(*) AS cities, sum(min_temp) AS frost, sum(max_temp) AS heat,
+       sum(radiations) AS uv, sum(wind_kmh) AS wind
+FROM run_history GROUP BY run_id"""
+
+RISK_CHANGES_SQL = CLASSIFIED_RESPONSES_SQL + "," + RUN_HISTORY_SQL + """,
+runs AS (SELECT DISTINCT run_id FROM forecast_responses),
+pairs AS (SELECT r.run_id FROM runs r JOIN runs p ON p.run_id = r.run_id - 1),
+cmp AS (
+  SELECT coalesce(c.run_id, p.run_id + 1) AS run_id, coalesce(c.city, p.city) AS city,
+         c.city IS NOT NULL AS in_cur, p.city IS NOT NULL AS in_prev,
+         c.min_temp, c.max_temp, c.radiations, c.wind_kmh,
+         (c.min_temp IS DISTINCT FROM p.min_temp OR c.max_temp IS DISTINCT FROM p.max_temp
+          OR c.radiations IS DISTINCT FROM p.radiations OR c.wind_kmh IS DISTINCT FROM p.wind_kmh) AS differs
+  FROM run_history c FULL OUTER JOIN run_history p ON c.city = p.city AND c.run_id = p.run_id + 1
+)
+SELECT run_id, city,
+       CASE WHEN in_cur AND NOT in_prev THEN 'added' WHEN in_prev AND NOT in_cur THEN 'removed'
+            ELSE 'changed' END AS change,
+       min_temp, max_temp, radiations, wind_kmh
+FROM cmp WHERE run_id IN (SELECT run_id FROM pairs) AND (NOT in_cur OR NOT in_prev OR differs)"""
+
+STALE_CITIES_SQL = CLASSIFIED_RESPONSES_SQL + "," + RUN_HISTORY_SQL + """,
+latest_run AS (SELECT max(run_id) AS latest FROM forecast_responses),
+previous_run AS (
+  SELECT max(run_id) AS previous FROM forecast_responses WHERE run_id < (SELECT latest FROM latest_run))
+SELECT city, min_temp, max_temp, radiations, wind_kmh FROM run_history
+WHERE run_id = (SELECT previous FROM previous_run)
+  AND city NOT IN (SELECT city FROM run_history WHERE run_id = (SELECT latest FROM latest_run))"""
+
+HAZARD_EPISODES_SQL = CLASSIFIED_RESPONSES_SQL + "," + RUN_HISTORY_SQL + """,
+flagged AS (
+  SELECT run_id, city, 'frost' AS hazard FROM run_history WHERE min_temp = 1
+  UNION ALL SELECT run_id, city, 'heat' FROM run_history WHERE max_temp = 1
+  UNION ALL SELECT run_id, city, 'uv' FROM run_history WHERE radiations = 1
+  UNION ALL SELECT run_id, city, 'wind' FROM run_history WHERE wind_kmh = 1
+), islands AS (
+  SELECT *, run_id - row_number() OVER (PARTITION BY city, hazard ORDER BY run_id) AS grp FROM flagged
+)
+SELECT city, hazard, min(run_id) AS first_run, max(run_id) AS last_run,
+       CAST(max(run_id) - min(run_id) + 1 AS BIGINT) AS runs
+FROM islands GROUP BY city, hazard, grp"""

@@ -10,7 +10,13 @@ from wxrisk.operators import documents as D
 from wxrisk.operators import lookups as L
 from wxrisk.operators import responses as R
 from wxrisk.operators import risk as K
-from wxrisk.plans.forecast import VALIDATION, latest_run_id, weather_risk_for_run
+from wxrisk.plans.forecast import (
+    CLASSIFIED_RESPONSES_SQL,
+    LATEST_RUN_RISK_SQL,
+    VALIDATION,
+    latest_run_id,
+    weather_risk_for_run,
+)
 from wxrisk.session import checkpoint, fresh_dir
 from wxrisk.sources.publish import DirectoryKeyValueClient, publish_documents
 from wxrisk.sources.store import SnapshotStore, export_jsonl
@@ -106,3 +112,11 @@ def risk_lookup_asof(spark: SparkSession, base: str) -> DataFrame:
     responses = forecast_responses(spark, base)
     published = responses.groupBy("run_id").agg(F.max("landed_at").alias("published_at"))
     return L.answer_lookups_asof(city_lookups(spark, base), risk_backfill_history(spark, base), published)
+
+
+RISK_LOOKUP_BATCH_SQL = CLASSIFIED_RESPONSES_SQL + "," + LATEST_RUN_RISK_SQL + """
+SELECT l.lookup_id, l.city, s.city IS NOT NULL AS found, s.min_temp, s.max_temp, s.radiations, s.wind_kmh
+FROM city_lookups l LEFT JOIN latest_run_risk s ON l.city = s.city"""
+
+RISK_LOOKUP_CITY_SQL = CLASSIFIED_RESPONSES_SQL + "," + LATEST_RUN_RISK_SQL + """
+SELECT * FROM latest_run_risk WHERE city = 'Port Ellery'"""
