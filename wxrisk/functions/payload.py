@@ -168,21 +168,38 @@ def describe_bodies(df: DataFrame, keep: list[str], derived: list[str]) -> DataF
         *s6.columns,
         _vget(c("_uv"), "$.en").alias("_en_v"),
     )
-    typed = ["_loc", "_city_v", "_days_v", "_day0", "_tm", "_tmin_v", "_tmax_v", "_gust_v", "_uv", "_en_v"]
+    # Leaves get their exact JSON type name. Containers only need "is it an
+    # object / array": a cast to a one-field struct (or to an array) succeeds
+    # exactly for those, without describing their whole nested content.
+    leaves = ["_city_v", "_tmin_v", "_tmax_v", "_gust_v", "_en_v"]
+
+    def container(v: str, probe: str):
+        col = c(v)
+        return (
+            F.when(col.isNull(), F.lit(None))
+            .when(F.is_variant_null(col), F.lit("VOID"))
+            .when(F.try_variant_get(col, "$", probe).isNotNull(), F.lit("OBJECT"))
+            .otherwise(F.lit("OTHER"))
+        )
+
     s8 = s7.select(
         *s7.columns,
-        *[_vtype(c(v)).alias(v + "_t") for v in typed if v != "_loc"],
-        F.when(
-            c("_loc").isNull() | F.is_variant_null(c("_loc")), F.lit(None)
-        ).when(
-            F.try_variant_get(c("_loc"), "$", "struct<localita: variant>").isNotNull(), F.lit("OBJECT")
-        ).otherwise(F.lit("OTHER")).alias("_loc_t"),
+        *[_vtype(c(v)).alias(v + "_t") for v in leaves],
+        container("_loc", "struct<localita: variant>").alias("_loc_t"),
+        container("_day0", "struct<tempo_medio: variant>").alias("_day0_t"),
+        container("_tm", "struct<t_min: variant>").alias("_tm_t"),
+        container("_uv", "struct<en: variant>").alias("_uv_t"),
+        F.when(c("_days_v").isNull(), F.lit(None))
+        .when(F.is_variant_null(c("_days_v")), F.lit("VOID"))
+        .when(c("_n_days").isNotNull(), F.lit("ARRAY"))
+        .otherwise(F.lit("OTHER")).alias("_days_v_t"),
     )
+    typed = leaves + ["_loc", "_day0", "_tm", "_uv", "_days_v"]
     t = {v: c(v + "_t") for v in typed}
     wrong_type = (
         _wrong(t["_loc"], _is_object(t["_loc"]))
         | _wrong(t["_city_v"], t["_city_v"] == "STRING")
-        | _wrong(t["_days_v"], t["_days_v"].startswith("ARRAY"))
+        | _wrong(t["_days_v"], t["_days_v"] == "ARRAY")
         | _wrong(t["_day0"], _is_object(t["_day0"]))
         | _wrong(t["_tm"], _is_object(t["_tm"]))
         | _wrong(t["_tmin_v"], _is_number(t["_tmin_v"]))
