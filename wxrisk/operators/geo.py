@@ -65,16 +65,24 @@ def cities_within_radius(cities: DataFrame, sites: DataFrame, radius_km: float =
                         sites.select("site_id", "latitude", "longitude"), radius_km, "city", "site_id")
 
 
-def nearest_city_per_site(sites: DataFrame, cities: DataFrame, radius_km: float = 100.0) -> DataFrame:
+def nearest_city_per_site(sites: DataFrame, cities: DataFrame, radius_km: float = 100.0,
+                          carry: list[str] | None = None) -> DataFrame:
     """Each site with the nearest city within ``radius_km`` (ties: city first
-    in code-point order); null city and distance when none is in range."""
+    in code-point order); null city and distance when none is in range.
+
+    ``carry`` names further city columns (flags, counts) to bring along with
+    the chosen city, so callers need no second join back to the cities.
+    """
+    carry = list(carry or [])
     points = sites.where(valid_position(F.col("latitude"), F.col("longitude"))).select(
         "latitude", "longitude").distinct().withColumn("_pt", F.struct("latitude", "longitude"))
-    pairs = pairs_within(cities.select("city", "latitude", "longitude"), points, radius_km, "city", "_pt")
-    best = pairs.groupBy("_pt").agg(F.min(F.struct("distance_km", "city")).alias("_b"))
+    city_side = cities.select(F.struct("city", *carry).alias("_city"), "latitude", "longitude")
+    pairs = pairs_within(city_side, points, radius_km, "_city", "_pt")
+    best = pairs.groupBy("_pt").agg(F.min(F.struct("distance_km", F.col("_city.city").alias("city"), "_city")).alias("_b"))
     keyed = sites.select("site_id", F.struct("latitude", "longitude").alias("_pt"))
     return keyed.join(best, "_pt", "left").select(
-        "site_id", F.col("_b.city").alias("city"), F.col("_b.distance_km").alias("distance_km")
+        "site_id", F.col("_b.city").alias("city"), F.col("_b.distance_km").alias("distance_km"),
+        *[F.col(f"_b._city.{c}").alias(c) for c in carry],
     )
 
 
@@ -84,28 +92,30 @@ def _band_match(alt, lo, hi):
 
 def altitude_band_join(cities: DataFrame, bands: DataFrame,
                        broadcast_limit: int = BROADCAST_BAND_LIMIT,
-                       bucket_m: float = BAND_BUCKET_M) -> DataFrame:
+                       bucket_m: float = BAND_BUCKET_M,
+                       carry: list[str] | None = None) -> DataFrame:
     """One row per (city, band with lo <= altitude < hi); null hi is open.
-    Cities matching no band keep one row with a null band_id.
+    Cities matching no band keep one row with a null band_id (a left join).
 
     The band table is broadcast only after its row count is checked against
     ``broadcast_limit``; a larger table is joined by altitude buckets of
     ``bucket_m`` metres (each band listed in the buckets it overlaps), an
-    equi-join plus the exact range filter.
+    equi-join plus the exact range condition. ``carry`` names further city
+    columns to keep.
     """
+    carry = list(carry or [])
     b = bands.select("band_id", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
-    c = cities.select("city", "altitude")
+    c = cities.select("city", "altitude", *carry)
+    match = _band_match(F.col("altitude"), F.col("_lo"), F.col("_hi"))
     if b.count() <= broadcast_limit:
-        hit = c.join(F.broadcast(b), _band_match(F.col("altitude"), F.col("_lo"), F.col("_hi")), "inner")
+        joined = c.join(F.broadcast(b), match, "left")
     else:
-        top = c.agg(F.max("altitude")).first()[0]
-        top_bucket = F.lit(int(top // bucket_m) if top is not None else 0)
+        top = b.agg(F.max(F.coalesce("_hi", "_lo"))).first()[0] or 0.0
+        top_bucket = int(top // bucket_m) + 1
         lo_b = F.floor(F.col("_lo") / bucket_m).cast("long")
-        hi_b = F.when(F.col("_hi").isNull(), top_bucket).otherwise(F.floor(F.col("_hi") / bucket_m)).cast("long")
+        hi_b = F.when(F.col("_hi").isNull(), F.lit(top_bucket)).otherwise(F.floor(F.col("_hi") / bucket_m)).cast("long")
         bb = b.select("*", F.explode(F.sequence(lo_b, F.greatest(lo_b, hi_b))).alias("_bucket"))
-        cb = c.withColumn("_bucket", F.floor(F.col("altitude") / bucket_m).cast("long"))
-        hit = cb.join(bb, "_bucket").where(_band_match(F.col("altitude"), F.col("_lo"), F.col("_hi")))
-    hits = hit.select("city", "altitude", "band_id")
-    misses = c.join(hits.select("city").distinct(), "city", "left_anti").select(
-        "city", "altitude", F.lit(None).cast("long").alias("band_id"))
-    return hits.unionByName(misses)
+        # Altitudes above every finite band edge fall in the open band's last bucket.
+        cb = c.withColumn("_bucket", F.least(F.floor(F.col("altitude") / bucket_m).cast("long"), F.lit(top_bucket)))
+        joined = cb.join(bb, (cb["_bucket"] == bb["_bucket"]) & match, "left")
+    return joined.select("city", "altitude", "band_id", *carry)

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from wxrisk.operators import geo as G
 from wxrisk.operators import responses as R
 from wxrisk.operators import risk as K
-from wxrisk.plans.forecast import CLASSIFIED_RESPONSES_SQL, VALIDATION, current, risk_table
-from wxrisk.plans.history import risk_backfill_history
+from wxrisk.functions.flags import STANDARD, risk_flags
+from wxrisk.plans.forecast import CLASSIFIED_RESPONSES_SQL, FLAGS_SQL, RUN_HISTORY_SQL, VALIDATION, current
 from wxrisk.schemas import FLAG_COLUMNS, HAZARD_NAMES
 from wxrisk.sources.tables import altitude_bands, sites
 
 
+POSITIONS = ["altitude", "latitude", "longitude"]
+
+
 def geo_attributes(spark: SparkSession, base: str) -> DataFrame:
     """Altitude, latitude and longitude of each city's latest valid record."""
-    cur = current(spark, base, VALIDATION + ["altitude", "latitude", "longitude"])
-    valid = R.valid_records(cur)
-    return K.latest_by(valid, ["city"], "seq", ["altitude", "latitude", "longitude"])
+    valid = R.valid_records(current(spark, base, VALIDATION + POSITIONS))
+    return K.latest_by(valid, ["city"], "seq", POSITIONS)
 
 
 def geo_nearest_join(spark: SparkSession, base: str, radius_km: float = 100.0) -> DataFrame:
@@ -41,16 +43,25 @@ def altitude_band_join(spark: SparkSession, base: str) -> DataFrame:
     return G.altitude_band_join(geo_attributes(spark, base), altitude_bands(spark, base))
 
 
+def city_risk_positions(spark: SparkSession, base: str) -> DataFrame:
+    """Per city, the position and the four flags of its latest valid record,
+    from one parse of the responses."""
+    valid = R.valid_records(current(spark, base, VALIDATION + POSITIONS))
+    last = K.latest_by(valid, ["city"], "seq", R.METRIC_COLUMNS + POSITIONS)
+    return last.select("city", *POSITIONS, *risk_flags(STANDARD))
+
+
 def risk_by_altitude_band(spark: SparkSession, base: str) -> DataFrame:
     """Cities and flagged cities per altitude band (null band included)."""
-    joined = altitude_band_join(spark, base).join(risk_table(spark, base), "city")
+    cities = city_risk_positions(spark, base)
+    joined = G.altitude_band_join(cities, altitude_bands(spark, base), carry=FLAG_COLUMNS)
     return K.flag_counts(joined, ["band_id"])
 
 
 def sites_at_risk(spark: SparkSession, base: str) -> DataFrame:
     """Sites whose nearest city carries at least one hazard flag now."""
-    near = nearest_city_per_site(spark, base).where(F.col("city").isNotNull())
-    return near.join(risk_table(spark, base), "city").where(K.any_flag()).select(
+    near = G.nearest_city_per_site(sites(spark, base), city_risk_positions(spark, base), carry=FLAG_COLUMNS)
+    return near.where(F.col("city").isNotNull() & K.any_flag()).select(
         "site_id", "city", "distance_km", *FLAG_COLUMNS
     )
 
@@ -58,16 +69,22 @@ def sites_at_risk(spark: SparkSession, base: str) -> DataFrame:
 def site_exposure_runs(spark: SparkSession, base: str) -> DataFrame:
     """Per site, the runs in which its nearest city carried a hazard.
 
-    The history is reduced to one row per city before meeting the sites, so
-    many sites sharing one city never multiply that city's runs.
+    One parse feeds both sides: the per-(run, city) winners give the run
+    counts, and the latest of them (by seq) gives the city's position. The
+    counts are reduced to one row per city before meeting the sites, so many
+    sites sharing one city never multiply that city's runs.
     """
-    per_city = risk_backfill_history(spark, base).groupBy("city").agg(
+    valid = R.valid_records(current(spark, base, VALIDATION + POSITIONS))
+    per_run = K.latest_by(valid, ["run_id", "city"], "seq", ["seq"] + R.METRIC_COLUMNS + POSITIONS)
+    per_run = per_run.select("run_id", "city", "seq", *POSITIONS, *risk_flags(STANDARD))
+    counts = ["runs"] + [HAZARD_NAMES[c] for c in FLAG_COLUMNS]
+    per_city = per_run.groupBy("city").agg(
+        F.max_by(F.struct(*POSITIONS), F.col("seq")).alias("_pos"),
         F.sum(K.any_flag().cast("long")).alias("runs"),
         *[F.sum(F.col(c)).alias(HAZARD_NAMES[c]) for c in FLAG_COLUMNS],
-    )
-    near = nearest_city_per_site(spark, base).where(F.col("city").isNotNull())
-    counts = ["runs"] + [HAZARD_NAMES[c] for c in FLAG_COLUMNS]
-    return near.join(per_city, "city", "left").select(
+    ).select("city", *[F.col(f"_pos.{p}").alias(p) for p in POSITIONS], *counts)
+    near = G.nearest_city_per_site(sites(spark, base), per_city, carry=counts)
+    return near.where(F.col("city").isNotNull()).select(
         "site_id", "city", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
     )
 
@@ -123,3 +140,45 @@ hits AS (
 SELECT * FROM hits
 UNION ALL
 SELECT city, altitude, NULL FROM positions WHERE city NOT IN (SELECT city FROM hits)"""
+
+NEAREST_PER_SITE_SQL = """
+nearest AS (
+  SELECT site_id, city, distance_km FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY distance_km, city) AS rn
+    FROM pairs WHERE distance_km <= 100) WHERE rn = 1
+)"""
+
+SITES_AT_RISK_SQL = CLASSIFIED_RESPONSES_SQL + "," + CITY_POSITIONS_SQL + "," + NEAREST_PER_SITE_SQL + """,
+risk AS (
+  SELECT city, """ + FLAGS_SQL + """ FROM (
+    SELECT *, row_number() OVER (PARTITION BY city ORDER BY seq DESC) AS rn
+    FROM classified WHERE reason IS NULL) WHERE rn = 1
+)
+SELECT n.site_id, n.city, n.distance_km, r.min_temp, r.max_temp, r.radiations, r.wind_kmh
+FROM nearest n JOIN risk r ON n.city = r.city
+WHERE r.min_temp = 1 OR r.max_temp = 1 OR r.radiations = 1 OR r.wind_kmh = 1"""
+
+RISK_BY_ALTITUDE_BAND_SQL = CLASSIFIED_RESPONSES_SQL + "," + CITY_POSITIONS_SQL + """,
+risk AS (
+  SELECT city, """ + FLAGS_SQL + """ FROM (
+    SELECT *, row_number() OVER (PARTITION BY city ORDER BY seq DESC) AS rn
+    FROM classified WHERE reason IS NULL) WHERE rn = 1
+), banded AS (
+  SELECT p.city, b.band_id FROM positions p LEFT JOIN altitude_bands b
+    ON p.altitude >= b.lo AND (b.hi IS NULL OR p.altitude < b.hi)
+)
+SELECT band_id, count(DISTINCT b.city) AS cities, sum(min_temp) AS frost, sum(max_temp) AS heat,
+       sum(radiations) AS uv, sum(wind_kmh) AS wind
+FROM banded b JOIN risk r ON b.city = r.city GROUP BY band_id"""
+
+SITE_EXPOSURE_RUNS_SQL = CLASSIFIED_RESPONSES_SQL + "," + CITY_POSITIONS_SQL + "," + NEAREST_PER_SITE_SQL + "," \
+    + RUN_HISTORY_SQL + """,
+per_city AS (
+  SELECT city,
+         sum(CASE WHEN min_temp = 1 OR max_temp = 1 OR radiations = 1 OR wind_kmh = 1 THEN 1 ELSE 0 END) AS runs,
+         sum(min_temp) AS frost, sum(max_temp) AS heat, sum(radiations) AS uv, sum(wind_kmh) AS wind
+  FROM run_history GROUP BY city
+)
+SELECT n.site_id, n.city, coalesce(runs, 0) AS runs, coalesce(frost, 0) AS frost, coalesce(heat, 0) AS heat,
+       coalesce(uv, 0) AS uv, coalesce(wind, 0) AS wind
+FROM nearest n LEFT JOIN per_city p ON n.city = p.city"""
