@@ -70,3 +70,12 @@ def hazard_episodes(history: DataFrame) -> DataFrame:
             (F.col("last_run") - F.col("first_run") + 1).cast("long").alias("runs"),
         )
     )
+
+
+def ongoing_streaks(episodes: DataFrame, latest_run: int | None) -> DataFrame:
+    """The episodes still running at ``latest_run``: city, hazard, since_run, runs."""
+    if latest_run is None:
+        return episodes.where(F.lit(False)).select(
+            "city", "hazard", F.col("first_run").alias("since_run"), "runs")
+    return episodes.where(F.col("last_run") == F.lit(latest_run)).select(
+        "city", "hazard", F.col("first_run").alias("since_run"), "runs")

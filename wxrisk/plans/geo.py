@@ -182,3 +182,34 @@ per_city AS (
 SELECT n.site_id, n.city, coalesce(runs, 0) AS runs, coalesce(frost, 0) AS frost, coalesce(heat, 0) AS heat,
        coalesce(uv, 0) AS uv, coalesce(wind, 0) AS wind
 FROM nearest n LEFT JOIN per_city p ON n.city = p.city"""
+
+
+def site_kind_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """Per site kind and hazard, how many sites have a nearest city (within
+    100 km) carrying that hazard now; kinds with sites in range of a city
+    appear for every hazard, with 0 where none is exposed."""
+    near = G.nearest_city_per_site(sites(spark, base), city_risk_positions(spark, base), carry=FLAG_COLUMNS)
+    kinds = sites(spark, base).select("site_id", "kind")
+    per_hazard = near.where(F.col("city").isNotNull()).join(kinds, "site_id").select(
+        "kind",
+        F.explode(F.array(*[
+            F.struct(F.lit(HAZARD_NAMES[c]).alias("hazard"), F.col(c).alias("flag")) for c in FLAG_COLUMNS
+        ])).alias("_h"),
+    )
+    return per_hazard.groupBy("kind", F.col("_h.hazard").alias("hazard")).agg(
+        F.sum(F.coalesce(F.col("_h.flag"), F.lit(0))).cast("long").alias("sites")
+    )
+
+
+SITE_KIND_EXPOSURE_SQL = CLASSIFIED_RESPONSES_SQL + "," + CITY_POSITIONS_SQL + "," + NEAREST_PER_SITE_SQL + """,
+risk AS (
+  SELECT city, """ + FLAGS_SQL + """ FROM (
+    SELECT *, row_number() OVER (PARTITION BY city ORDER BY seq DESC) AS rn
+    FROM classified WHERE reason IS NULL) WHERE rn = 1
+), exposed AS (
+  SELECT s.kind, r.* FROM nearest n JOIN sites s ON n.site_id = s.site_id JOIN risk r ON n.city = r.city
+)
+SELECT kind, 'frost' AS hazard, sum(min_temp) AS sites FROM exposed GROUP BY kind
+UNION ALL SELECT kind, 'heat', sum(max_temp) FROM exposed GROUP BY kind
+UNION ALL SELECT kind, 'uv', sum(radiations) FROM exposed GROUP BY kind
+UNION ALL SELECT kind, 'wind', sum(wind_kmh) FROM exposed GROUP BY kind"""

@@ -94,3 +94,24 @@ flagged AS (
 SELECT city, hazard, min(run_id) AS first_run, max(run_id) AS last_run,
        CAST(max(run_id) - min(run_id) + 1 AS BIGINT) AS runs
 FROM islands GROUP BY city, hazard, grp"""
+
+
+def ongoing_hazard_streaks(spark: SparkSession, base: str) -> DataFrame:
+    """Cities under a hazard in the latest run, with the run the streak began."""
+    latest, _ = latest_two_runs(spark, base)
+    return H.ongoing_streaks(hazard_episodes(spark, base), latest)
+
+
+ONGOING_HAZARD_STREAKS_SQL = CLASSIFIED_RESPONSES_SQL + "," + RUN_HISTORY_SQL + """,
+flagged AS (
+  SELECT run_id, city, 'frost' AS hazard FROM run_history WHERE min_temp = 1
+  UNION ALL SELECT run_id, city, 'heat' FROM run_history WHERE max_temp = 1
+  UNION ALL SELECT run_id, city, 'uv' FROM run_history WHERE radiations = 1
+  UNION ALL SELECT run_id, city, 'wind' FROM run_history WHERE wind_kmh = 1
+), islands AS (
+  SELECT *, run_id - row_number() OVER (PARTITION BY city, hazard ORDER BY run_id) AS grp FROM flagged
+), episodes AS (
+  SELECT city, hazard, min(run_id) AS first_run, max(run_id) AS last_run FROM islands GROUP BY city, hazard, grp
+)
+SELECT city, hazard, first_run AS since_run, CAST(last_run - first_run + 1 AS BIGINT) AS runs
+FROM episodes WHERE last_run = (SELECT max(run_id) FROM forecast_responses)"""
