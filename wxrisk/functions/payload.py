@@ -1,4 +1,4 @@
-"""Parsing and validation of forecast response bodies, as Column expressions.
+"""Parsing and validation of forecast response bodies, as Spark SQL expressions.
 
 A successful body looks like::
 
@@ -16,14 +16,14 @@ so the checks below can tell a quoted number or a boolean from a number and
 a JSON null from an absent key, which a typed struct cannot. Bare ``NaN`` is
 accepted as a number; single-quoted JSON is rejected.
 
-Everything here is a built-in expression evaluated in the JVM; there is no
-Python in the parse path.
+Everything here is a built-in expression evaluated in the JVM, written as
+SQL text so that building a query costs a few calls rather than thousands;
+there is no Python in the parse path.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 CORRUPT_FIELD = "_corrupt_body"
@@ -52,60 +52,113 @@ REASONS = [
     "missing_metric",
 ]
 
-_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
-
-def parse_body(body: Column) -> Column:
-    """``from_json`` of a body into ``struct<localita: variant, _corrupt_body: string>``."""
-    return F.from_json(body, BODY_SCHEMA, JSON_OPTIONS)
-
-
-def _vget(v: Column, path: str) -> Column:
-    return F.variant_get(v, path, "variant")
-
-
-def _vtype(v: Column) -> Column:
-    """JSON type name of a variant value: STRING, BIGINT, DOUBLE, DECIMAL(p,s),
-    BOOLEAN, VOID (JSON null), OBJECT<...> or ARRAY<...>; SQL NULL if absent."""
-    return F.schema_of_variant(v)
-
-
-def _is_number(t: Column) -> Column:
-    return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
-
-
-def _is_object(t: Column) -> Column:
-    return t.startswith("OBJECT")
-
-
-def _present(t: Column) -> Column:
-    """Present and not JSON null."""
-    return t.isNotNull() & (t != "VOID")
-
-
-def _wrong(t: Column, ok: Column) -> Column:
-    """Present, not null, and not of the expected type."""
-    return F.coalesce(_present(t) & ~ok, F.lit(False))
-
-
-def to_double(v: Column) -> Column:
-    return F.variant_get(v, "$", "double")
-
-
-def to_text(v: Column) -> Column:
-    return F.variant_get(v, "$", "string")
-
+_NUMBER_SQL = "({t} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT') OR startswith({t}, 'DECIMAL'))"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\\.[0-9]+)?$"
+
+
+def _sql_container_type(v: str, probe: str) -> str:
+    """OBJECT when ``v`` holds a JSON object (a cast to a one-field struct
+    succeeds exactly then), VOID for JSON null, OTHER otherwise, NULL if absent."""
+    return (f"CASE WHEN {v} IS NULL THEN NULL WHEN is_variant_null({v}) THEN 'VOID' "
+            f"WHEN try_variant_get({v}, '$', '{probe}') IS NOT NULL THEN 'OBJECT' ELSE 'OTHER' END")
+
+
+def _sql_wrong(t: str, ok: str) -> str:
+    """Present, not JSON null, and not of the expected type."""
+    return f"coalesce({t} IS NOT NULL AND {t} <> 'VOID' AND NOT ({ok}), false)"
+
+
+def _sql_present(t: str) -> str:
+    return f"coalesce({t} IS NOT NULL AND {t} <> 'VOID', false)"
+
+
+def _sql_decimal(v: str) -> str:
+    t = f"schema_of_variant({v})"
+    s = f"variant_get({v}, '$', 'string')"
+    return (f"CASE WHEN {_NUMBER_SQL.format(t=t)} THEN variant_get({v}, '$', 'double') "
+            f"WHEN {t} = 'STRING' AND {s} RLIKE '{_DECIMAL_TEXT}' THEN CAST({s} AS DOUBLE) END")
+
+
+_OPTIONS_SQL = ", ".join(f"'{k}', '{v}'" for k, v in JSON_OPTIONS.items())
+_BODY_DDL = BODY_SCHEMA.simpleString()
+
+_STAGES = [
+    [f"from_json(body, '{_BODY_DDL}', map({_OPTIONS_SQL})) AS _p", "body IS NULL AS _nobody"],
+    [f"(NOT _nobody AND _p IS NOT NULL AND _p.{CORRUPT_FIELD} IS NULL) AS _parsed", "_p.localita AS _loc"],
+    ["_parsed", "_loc",
+     "variant_get(_loc, '$.localita', 'variant') AS _city_v",
+     "variant_get(_loc, '$.id', 'variant') AS _id_v",
+     "variant_get(_loc, '$.altitudine', 'variant') AS _alt_v",
+     "variant_get(_loc, '$.lat', 'variant') AS _lat_v",
+     "variant_get(_loc, '$.lon', 'variant') AS _lon_v",
+     "variant_get(_loc, '$.previsione_giorno', 'variant') AS _days_v"],
+    ["*",
+     "try_variant_get(_days_v, '$', 'array<variant>') AS _days",
+     "variant_get(_days_v, '$[0]', 'variant') AS _day0"],
+    ["*",
+     "CASE WHEN _days IS NOT NULL THEN size(_days) END AS _n_days",
+     "variant_get(_day0, '$.tempo_medio', 'variant') AS _tm"],
+    ["*",
+     "variant_get(_tm, '$.t_min', 'variant') AS _tmin_v",
+     "variant_get(_tm, '$.t_max', 'variant') AS _tmax_v",
+     "variant_get(_tm, '$.raffica', 'variant') AS _gust_v",
+     "variant_get(_tm, '$.descrizione_uv', 'variant') AS _uv"],
+    ["*", "variant_get(_uv, '$.en', 'variant') AS _en_v"],
+    # Leaves get their exact JSON type name; containers only need "is it an
+    # object / array", which avoids describing their whole nested content.
+    ["*",
+     "schema_of_variant(_city_v) AS _city_t",
+     "schema_of_variant(_tmin_v) AS _tmin_t",
+     "schema_of_variant(_tmax_v) AS _tmax_t",
+     "schema_of_variant(_gust_v) AS _gust_t",
+     "schema_of_variant(_en_v) AS _en_t",
+     _sql_container_type("_loc", "struct<localita: variant>") + " AS _loc_t",
+     _sql_container_type("_day0", "struct<tempo_medio: variant>") + " AS _day0_t",
+     _sql_container_type("_tm", "struct<t_min: variant>") + " AS _tm_t",
+     _sql_container_type("_uv", "struct<en: variant>") + " AS _uv_t",
+     "CASE WHEN _days_v IS NULL THEN NULL WHEN is_variant_null(_days_v) THEN 'VOID' "
+     "WHEN _n_days IS NOT NULL THEN 'ARRAY' ELSE 'OTHER' END AS _days_t"],
+]
 
-def decimal_text_to_double(v: Column) -> Column:
-    """A JSON number, or a JSON string holding a decimal number (optional sign,
-    digits, optional fraction), as a double; anything else gives null."""
-    t = _vtype(v)
-    s = to_text(v)
-    return (
-        F.when(_is_number(t), to_double(v))
-        .when((t == "STRING") & s.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), s.cast("double"))
-        .otherwise(F.lit(None).cast("double"))
-    )
+_WRONG_TYPE = " OR ".join([
+    _sql_wrong("_loc_t", "_loc_t = 'OBJECT'"),
+    _sql_wrong("_city_t", "_city_t = 'STRING'"),
+    _sql_wrong("_days_t", "_days_t = 'ARRAY'"),
+    _sql_wrong("_day0_t", "_day0_t = 'OBJECT'"),
+    _sql_wrong("_tm_t", "_tm_t = 'OBJECT'"),
+    _sql_wrong("_tmin_t", _NUMBER_SQL.format(t="_tmin_t")),
+    _sql_wrong("_tmax_t", _NUMBER_SQL.format(t="_tmax_t")),
+    _sql_wrong("_gust_t", _NUMBER_SQL.format(t="_gust_t")),
+    _sql_wrong("_uv_t", "_uv_t = 'OBJECT'"),
+    _sql_wrong("_en_t", "_en_t = 'STRING'"),
+])
+_IS_CITY = "coalesce(_city_t = 'STRING', false)"
+_MISSING_METRIC = "NOT (" + " AND ".join(
+    [_sql_present(t) for t in ("_tm_t", "_tmin_t", "_tmax_t", "_gust_t", "_uv_t")] + ["_en_t IS NOT NULL"]
+) + ")"
+
+DERIVED_SQL = {
+    "parsed": "_parsed",
+    "city": f"CASE WHEN _parsed AND {_IS_CITY} THEN variant_get(_city_v, '$', 'string') END",
+    "payload_id": "CASE WHEN _parsed THEN variant_get(_id_v, '$', 'string') END",
+    "n_days": "CASE WHEN _parsed THEN _n_days END",
+    "forecast_date": "try_to_date(variant_get(variant_get(_day0, '$.data', 'variant'), '$', 'string'), 'yyyy-MM-dd')",
+    "min_temp": "variant_get(_tmin_v, '$', 'double')",
+    "max_temp": "variant_get(_tmax_v, '$', 'double')",
+    "wind_kmh": "variant_get(_gust_v, '$', 'double')",
+    "radiations": "variant_get(_en_v, '$', 'string')",
+    "reason": (
+        "CASE WHEN status IS NULL THEN 'transport_error' "
+        "WHEN status <> 200 THEN 'http_status' "
+        f"WHEN NOT _parsed OR {_WRONG_TYPE} THEN 'malformed' "
+        f"WHEN NOT {_IS_CITY} THEN 'missing_city' "
+        "WHEN coalesce(_n_days, 0) = 0 THEN 'no_forecast_day' "
+        f"WHEN {_MISSING_METRIC} THEN 'missing_metric' END"
+    ),
+    "altitude": _sql_decimal("_alt_v"),
+    "latitude": _sql_decimal("_lat_v"),
+    "longitude": _sql_decimal("_lon_v"),
+}
 
 
 def describe_bodies(df: DataFrame, keep: list[str], derived: list[str]) -> DataFrame:
@@ -125,121 +178,14 @@ def describe_bodies(df: DataFrame, keep: list[str], derived: list[str]) -> DataF
                       position, from numbers or quoted decimal numbers
 
     The work is staged as a chain of projections, each materialising the
-    variants the next one reads several times. A single nested expression
+    variants the next one reads several times; a single nested expression
     would let the optimizer re-evaluate the parse inside every branch of the
-    reason's CASE WHEN.
+    reason's CASE WHEN. The expressions are SQL text, parsed once by Spark.
     """
-    c = F.col
-    base = [c(k) for k in keep] + [c("status")]
-    s1 = df.select(*base, parse_body(c("body")).alias("_p"), c("body").isNull().alias("_nobody"))
-    s2 = s1.select(
-        *base,
-        (~c("_nobody") & c("_p").isNotNull() & c("_p")[CORRUPT_FIELD].isNull()).alias("_parsed"),
-        c("_p")["localita"].alias("_loc"),
-    )
-    s3 = s2.select(
-        *base, "_parsed", "_loc",
-        _vget(c("_loc"), "$.localita").alias("_city_v"),
-        _vget(c("_loc"), "$.id").alias("_id_v"),
-        _vget(c("_loc"), "$.altitudine").alias("_alt_v"),
-        _vget(c("_loc"), "$.lat").alias("_lat_v"),
-        _vget(c("_loc"), "$.lon").alias("_lon_v"),
-        _vget(c("_loc"), "$.previsione_giorno").alias("_days_v"),
-    )
-    s4 = s3.select(
-        *base, "_parsed", "_loc", "_city_v", "_id_v", "_alt_v", "_lat_v", "_lon_v", "_days_v",
-        F.try_variant_get(c("_days_v"), "$", "array<variant>").alias("_days"),
-        _vget(c("_days_v"), "$[0]").alias("_day0"),
-    )
-    s5 = s4.select(
-        *base, "_parsed", "_loc", "_city_v", "_id_v", "_alt_v", "_lat_v", "_lon_v", "_days_v", "_day0",
-        F.when(c("_days").isNotNull(), F.size(c("_days"))).alias("_n_days"),
-        _vget(c("_day0"), "$.tempo_medio").alias("_tm"),
-    )
-    s6 = s5.select(
-        *base, "_parsed", "_loc", "_city_v", "_id_v", "_alt_v", "_lat_v", "_lon_v", "_days_v", "_day0",
-        "_n_days", "_tm",
-        _vget(c("_tm"), "$.t_min").alias("_tmin_v"),
-        _vget(c("_tm"), "$.t_max").alias("_tmax_v"),
-        _vget(c("_tm"), "$.raffica").alias("_gust_v"),
-        _vget(c("_tm"), "$.descrizione_uv").alias("_uv"),
-    )
-    s7 = s6.select(
-        *s6.columns,
-        _vget(c("_uv"), "$.en").alias("_en_v"),
-    )
-    # Leaves get their exact JSON type name. Containers only need "is it an
-    # object / array": a cast to a one-field struct (or to an array) succeeds
-    # exactly for those, without describing their whole nested content.
-    leaves = ["_city_v", "_tmin_v", "_tmax_v", "_gust_v", "_en_v"]
-
-    def container(v: str, probe: str):
-        col = c(v)
-        return (
-            F.when(col.isNull(), F.lit(None))
-            .when(F.is_variant_null(col), F.lit("VOID"))
-            .when(F.try_variant_get(col, "$", probe).isNotNull(), F.lit("OBJECT"))
-            .otherwise(F.lit("OTHER"))
-        )
-
-    s8 = s7.select(
-        *s7.columns,
-        *[_vtype(c(v)).alias(v + "_t") for v in leaves],
-        container("_loc", "struct<localita: variant>").alias("_loc_t"),
-        container("_day0", "struct<tempo_medio: variant>").alias("_day0_t"),
-        container("_tm", "struct<t_min: variant>").alias("_tm_t"),
-        container("_uv", "struct<en: variant>").alias("_uv_t"),
-        F.when(c("_days_v").isNull(), F.lit(None))
-        .when(F.is_variant_null(c("_days_v")), F.lit("VOID"))
-        .when(c("_n_days").isNotNull(), F.lit("ARRAY"))
-        .otherwise(F.lit("OTHER")).alias("_days_v_t"),
-    )
-    typed = leaves + ["_loc", "_day0", "_tm", "_uv", "_days_v"]
-    t = {v: c(v + "_t") for v in typed}
-    wrong_type = (
-        _wrong(t["_loc"], _is_object(t["_loc"]))
-        | _wrong(t["_city_v"], t["_city_v"] == "STRING")
-        | _wrong(t["_days_v"], t["_days_v"] == "ARRAY")
-        | _wrong(t["_day0"], _is_object(t["_day0"]))
-        | _wrong(t["_tm"], _is_object(t["_tm"]))
-        | _wrong(t["_tmin_v"], _is_number(t["_tmin_v"]))
-        | _wrong(t["_tmax_v"], _is_number(t["_tmax_v"]))
-        | _wrong(t["_gust_v"], _is_number(t["_gust_v"]))
-        | _wrong(t["_uv"], _is_object(t["_uv"]))
-        | _wrong(t["_en_v"], t["_en_v"] == "STRING")
-    )
-
-    def present(name):
-        return F.coalesce(_present(t[name]), F.lit(False))
-
-    is_city = F.coalesce(t["_city_v"] == "STRING", F.lit(False))
-    missing_metric = ~(
-        present("_tm") & present("_tmin_v") & present("_tmax_v") & present("_gust_v")
-        & present("_uv") & t["_en_v"].isNotNull()
-    )
-    status = c("status")
-    parsed = c("_parsed")
-    reason = (
-        F.when(status.isNull(), F.lit("transport_error"))
-        .when(status != 200, F.lit("http_status"))
-        .when(~parsed | wrong_type, F.lit("malformed"))
-        .when(~is_city, F.lit("missing_city"))
-        .when(F.coalesce(c("_n_days"), F.lit(0)) == 0, F.lit("no_forecast_day"))
-        .when(missing_metric, F.lit("missing_metric"))
-    )
-    out = {
-        "parsed": parsed,
-        "city": F.when(parsed & is_city, to_text(c("_city_v"))),
-        "payload_id": F.when(parsed, to_text(c("_id_v"))),
-        "n_days": F.when(parsed, c("_n_days")),
-        "forecast_date": F.try_to_date(to_text(_vget(c("_day0"), "$.data")), "yyyy-MM-dd"),
-        "min_temp": to_double(c("_tmin_v")),
-        "max_temp": to_double(c("_tmax_v")),
-        "wind_kmh": to_double(c("_gust_v")),
-        "radiations": to_text(c("_en_v")),
-        "reason": reason,
-        "altitude": decimal_text_to_double(c("_alt_v")),
-        "latitude": decimal_text_to_double(c("_lat_v")),
-        "longitude": decimal_text_to_double(c("_lon_v")),
-    }
-    return s8.select(*base, *[out[name].alias(name) for name in derived])
+    base = [f"`{k}`" for k in keep] + ["status"]
+    out = df.selectExpr(*base, *_STAGES[0])
+    for stage in _STAGES[1:]:
+        cols = [c for c in stage if c != "*"]
+        carried = [c for c in out.columns if c not in base] if "*" in stage else []
+        out = out.selectExpr(*base, *carried, *cols)
+    return out.selectExpr(*base, *[f"{DERIVED_SQL[name]} AS `{name}`" for name in derived])
