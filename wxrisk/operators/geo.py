@@ -48,12 +48,30 @@ def geo_nearest_join(cities: DataFrame, sites: DataFrame, radius_km: float = 100
     """Each city with the nearest site within ``radius_km`` (ties: smaller site_id).
 
     Cities without a site in range, or with invalid coordinates, keep null
-    site_id and distance_km.
+    site_id and distance_km. The cities are read once: each city row is
+    expanded to its neighbour cells (one empty cell when its position is
+    invalid) and left-joined to the site cells, so unmatched cities survive
+    without a second join back.
     """
-    points = sites.groupBy("latitude", "longitude").agg(F.min("site_id").alias("site_id"))
-    pairs = pairs_within(cities.select("city", "latitude", "longitude"), points, radius_km, "city", "site_id")
-    best = pairs.groupBy("city").agg(F.min(F.struct("distance_km", "site_id")).alias("_b"))
-    return cities.join(best, "city", "left").select(
+    points = sites.where(valid_position(F.col("latitude"), F.col("longitude"))).groupBy(
+        "latitude", "longitude").agg(F.min("site_id").alias("site_id"))
+    ok = valid_position(F.col("latitude"), F.col("longitude"))
+    lcells = cities.select(
+        "city", "altitude", "latitude", "longitude",
+        F.explode_outer(F.when(ok, neighbour_cells(F.col("latitude"), F.col("longitude"), radius_km))).alias("_cell"),
+    )
+    rcells = points.select(
+        "site_id", F.col("latitude").alias("_rlat"), F.col("longitude").alias("_rlon"),
+        grid_cell(F.col("latitude"), F.col("longitude"), radius_km).alias("_cell"),
+    )
+    dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("_rlat"), F.col("_rlon"))
+    joined = lcells.join(rcells, (lcells["_cell"] == rcells["_cell"]) & (dist <= F.lit(radius_km)), "left")
+    hit = F.when(F.col("site_id").isNotNull(), F.struct(dist.alias("distance_km"), F.col("site_id")))
+    best = joined.groupBy("city").agg(
+        F.first("altitude").alias("altitude"), F.first("latitude").alias("latitude"),
+        F.first("longitude").alias("longitude"), F.min(hit).alias("_b"),
+    )
+    return best.select(
         "city", "altitude", "latitude", "longitude",
         F.col("_b.site_id").alias("site_id"), F.col("_b.distance_km").alias("distance_km"),
     )

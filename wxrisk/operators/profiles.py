@@ -20,11 +20,11 @@ PROFILE_LIMIT = 1_000
 
 
 def load_profiles(profiles: DataFrame, limit: int = PROFILE_LIMIT) -> list[tuple[int, Thresholds]]:
-    n = profiles.count()
-    if n > limit:
-        raise ValueError(f"{n} threshold profiles exceed the limit of {limit}")
+    rows = profiles.select("profile_id", "frost_max", "heat_min", "wind_min", "uv_labels").limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} threshold profiles")
     out = []
-    for r in profiles.select("profile_id", "frost_max", "heat_min", "wind_min", "uv_labels").collect():
+    for r in rows:
         labels = None if r["uv_labels"] is None else tuple(r["uv_labels"])
         out.append((r["profile_id"], Thresholds(r["frost_max"], r["heat_min"], r["wind_min"], labels)))
     return out
