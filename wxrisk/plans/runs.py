@@ -41,13 +41,17 @@ def merge_city_metrics(spark: SparkSession, base: str, table_root: str) -> DataF
     updates = checkpoint(per_run_latest(run_metrics(spark, base)))
     runs = sorted(r["run_id"] for r in updates.select("run_id").distinct().collect())
     version = store.current_version()
+    cols = [f.name for f in MERGED.fields]
     for run in runs:
         if run in done:
             continue
-        upd = updates.where(F.col("run_id") == run)
-        table = store.read(version).join(upd.select("city"), "city", "left_anti").unionByName(
-            upd.select(*[f.name for f in MERGED.fields])
-        )
+        upd = updates.where(F.col("run_id") == run).select(*cols)
+        # Upsert as one aggregation: per city, the row of the newest run wins
+        # (the stored row comes from an earlier run than the update).
+        both = store.read(version).unionByName(upd)
+        table = both.groupBy("city").agg(
+            F.max_by(F.struct(*cols), F.struct("run_id", "seq")).alias("_r")
+        ).select(*[F.col(f"_r.{c}").alias(c) for c in cols])
         version = store.write(table, label=str(run))
     return store.read(version)
 
