@@ -88,3 +88,18 @@ def test_lookup_stream_equals_batch(spark, small):
     want = sorted(store.risk_lookup_batch(spark, small).collect())
     assert sorted(got.collect()) == want
     assert sorted(again.collect()) == want
+
+
+def test_view_batch_replayed_after_partial_failure(spark, small):
+    from wxrisk.streaming import views as V
+
+    root = tempfile.mkdtemp(prefix="replay-")
+    view = V.risk_latest_view(root)
+    batch = forecast_responses(spark, small)
+    runs = SL.runs_of(batch)
+    # The first attempt landed the raw rows and then failed before the parsed log.
+    SL.append_new(batch, view.landing, ["seq", "fetched_at"], runs)
+    view.process(batch, 0)
+    view.process(batch, 0)
+    assert sorted(view.read(spark).collect()) == sorted(forecast.risk_table(spark, small).collect())
+    assert spark.read.parquet(view.landing).count() == batch.dropDuplicates(["seq", "fetched_at"]).count()

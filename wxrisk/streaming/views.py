@@ -2,9 +2,9 @@
 city and hazard counts per day.
 
 Each micro-batch
-1. lands its new rows exactly once (raw landing table, partitioned by run_id),
-2. parses only those rows and appends them to a narrow parsed log
-   (no body; partitioned by run_id),
+1. lands its rows exactly once (raw landing table, partitioned by run_id),
+2. parses them and appends them, again exactly once, to a narrow parsed
+   log (no body; partitioned by run_id),
 3. finds the view keys it can change: the keys of its rows and of every
    earlier fetch of the same seqs (a refetch may move a seq to another city
    or day, or make it invalid),
@@ -101,18 +101,21 @@ class IncrementalView:
         return f"{self.root}/parsed"
 
     def store(self, spark) -> SnapshotStore:
-        return SnapshotStore(spark, f"{self.root}/view", self.schema, self.key)
+        return SnapshotStore(spark, f"{self.root}/view", self.schema, self.key, with_jsonl=False)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         runs = runs_of(batch)
         if not runs:
             return
-        new = append_new(batch.select(*LANDED_COLUMNS), self.landing, ["seq", "fetched_at"], runs)
-        parsed = R.describe(new, PARSED)
-        append_new(parsed, self.parsed_log, ["seq", "fetched_at"], runs)
+        key = ["seq", "fetched_at"]
+        rows = checkpoint(batch.select(*LANDED_COLUMNS).dropDuplicates(key))
+        # Each append is idempotent on its own table, so a batch replayed
+        # after a failure between the two appends completes both.
+        append_new(rows, self.landing, key, runs)
+        append_new(R.describe(rows, PARSED), self.parsed_log, key, runs)
         log = _read_any(spark, self.parsed_log)
-        touched = log.where(F.col("run_id").isin(runs)).join(new.select("seq").distinct(), "seq", "left_semi")
+        touched = log.where(F.col("run_id").isin(runs)).join(rows.select("seq").distinct(), "seq", "left_semi")
         keys = touched.select(self.key_of(touched).alias(self.key)).where(F.col(self.key).isNotNull()).distinct()
         keys = checkpoint(keys)
         fresh = self.compute(log, keys)
