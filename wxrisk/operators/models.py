@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from wxrisk.functions.flags import frost_flag, heat_flag, uv_flag, wind_flag
 from wxrisk.operators.risk import latest_by
+from wxrisk.session import checkpoint
 
 # The provider's English UV vocabulary, in increasing order of intensity.
 UV_VOCABULARY = ("low", "moderate", "high", "very high", "extreme")
@@ -74,7 +75,7 @@ def predict_next_frost(model, features: DataFrame) -> DataFrame:
 
 def next_run_frost(run_metrics: DataFrame) -> DataFrame:
     """Train on every pair of consecutive runs and predict the run after the latest."""
-    feats = frost_features(run_metrics).cache()
+    feats = checkpoint(frost_features(run_metrics))
     latest = feats.agg(F.max("run_id")).first()[0]
     model = fit_frost_model(frost_training_rows(feats))
     return predict_next_frost(model, feats.where(F.col("run_id") == latest))
@@ -92,11 +93,13 @@ def uv_label_imputation(valid: DataFrame, seed: int = 7, num_trees: int = 40) ->
     was obtained ('normalised' or 'model').
     """
     vocab = list(UV_VOCABULARY)
-    base = valid.select(
+    # The narrow record set feeds three branches and the forest's passes, so
+    # it is materialised once in the shared checkpoint folder.
+    base = checkpoint(valid.select(
         "seq", "run_id", "city", "radiations",
         *[_clean(c).alias(c) for c in METRICS],
         normalise_label(F.col("radiations")).alias("_norm"),
-    )
+    ))
     train = base.where(F.col("radiations").isin(*vocab))
     todo = base.where(~F.coalesce(F.col("radiations").isin(*vocab), F.lit(False)))
     fixable = todo.where(F.col("_norm").isin(*vocab))
