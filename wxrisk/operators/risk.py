@@ -30,6 +30,12 @@ def last_per_city(metrics: DataFrame) -> DataFrame:
     return out.select("city", "seq", "id", "min_temp", "max_temp", "radiations", "wind_kmh")
 
 
+def latest_metrics_per_city(metrics: DataFrame) -> DataFrame:
+    """Per city, only the four metrics of the valid record with the greatest
+    seq: the narrowest input for scoring, so nothing else is shuffled."""
+    return latest_by(metrics, ["city"], "seq", ["min_temp", "max_temp", "radiations", "wind_kmh"])
+
+
 def risk_table(city_metrics: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
     """City and four 0/1 flags; the flag columns keep the metric names."""
     return city_metrics.select("city", *risk_flags(thresholds))

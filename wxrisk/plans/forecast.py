@@ -86,7 +86,7 @@ def last_per_city(spark: SparkSession, base: str) -> DataFrame:
 
 def risk_table(spark: SparkSession, base: str) -> DataFrame:
     """Current risk per city: flags of each city's latest valid record."""
-    return K.risk_table(last_per_city(spark, base))
+    return K.risk_table(K.latest_metrics_per_city(weather_metrics(spark, base)))
 
 
 def run_metrics(spark: SparkSession, base: str) -> DataFrame:
@@ -111,9 +111,9 @@ def weather_risk_for_run(spark: SparkSession, base: str, run: int | None) -> Dat
     run_id-partitioned landing table) skip other runs.
     """
     src = forecast_responses(spark, base).where(F.col("run_id") == F.lit(run).cast("int"))
-    cur = R.current_described(src, VALIDATION)
-    metrics = R.valid_records(cur).select("seq", "city", F.col("payload_id").alias("id"), *R.METRIC_COLUMNS)
-    return K.risk_table(K.last_per_city(metrics))
+    cur = R.current_described(src, ["reason", "city", *R.METRIC_COLUMNS])
+    metrics = R.valid_records(cur).select("seq", "city", *R.METRIC_COLUMNS)
+    return K.risk_table(K.latest_metrics_per_city(metrics))
 
 
 def weather_risk_run(spark: SparkSession, base: str, run: int | None = None) -> DataFrame:
