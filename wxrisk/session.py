@@ -9,6 +9,8 @@ storage. Only when it is unset (a laptop or a test) does
 
 from __future__ import annotations
 
+import os
+import sys
 import tempfile
 import uuid
 
@@ -76,3 +78,27 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint()
+
+
+def ship_local_code() -> None:
+    """Let Python executed on executors use this package's code even where
+    the package is not installed (e.g. run from a source checkout).
+
+    Modules loaded from the checkout that holds this package (not from an
+    installed location) are pickled by value with the tasks instead of being
+    imported by name on the executors.
+    """
+    from pyspark import cloudpickle
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    checkout = os.path.dirname(package_dir)
+    for name, mod in list(sys.modules.items()):
+        path = getattr(mod, "__file__", None)
+        if not path or name == "__main__":
+            continue
+        path = os.path.abspath(path)
+        if path.startswith(checkout + os.sep) and "site-packages" not in path and "dist-packages" not in path:
+            try:
+                cloudpickle.register_pickle_by_value(mod)
+            except ValueError:
+                pass

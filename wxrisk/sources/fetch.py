@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxrisk.schemas import FORECAST_RESPONSES
-from wxrisk.session import checkpoint
+from wxrisk.session import checkpoint, ship_local_code
 
 RETRY_STATUSES = {429, 500, 502, 503, 504}
 FETCHED_SCHEMA = "seq long, id string, url string, status int, body string, attempt int, fetched_at timestamp"
@@ -40,6 +40,7 @@ def fetch_forecasts(
     concurrent connections; requests are spread round-robin over them.
     """
     parallelism = parallelism or requests.sparkSession.sparkContext.defaultParallelism
+    ship_local_code()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()

@@ -18,6 +18,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wxrisk.session import ship_local_code
+
 
 class KeyValueClient(Protocol):
     def put_many(self, items: list[tuple[str, str]]) -> None: ...
@@ -38,6 +40,7 @@ def publish_documents(
 ) -> int:
     """Send (city, doc) rows as ``prefix:snapshot:city -> doc``; returns the row count."""
     keyed = docs.select(document_key(prefix, snapshot).alias("key"), F.col("doc").alias("value"))
+    ship_local_code()
 
     def send(rows: Iterable) -> None:
         client = client_factory()
