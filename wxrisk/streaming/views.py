@@ -91,6 +91,7 @@ class IncrementalView:
         self.key_of = key_of
         self.compute = compute
         self.schema = schema
+        self._version = None
 
     @property
     def landing(self) -> str:
@@ -101,15 +102,15 @@ class IncrementalView:
         return f"{self.root}/parsed"
 
     def store(self, spark) -> SnapshotStore:
-        return SnapshotStore(spark, f"{self.root}/view", self.schema, self.key, with_jsonl=False)
+        return SnapshotStore(spark, f"{self.root}/view", self.schema, self.key, with_jsonl=False, by_range=False)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        runs = runs_of(batch)
-        if not runs:
-            return
         key = ["seq", "fetched_at"]
         rows = checkpoint(batch.select(*LANDED_COLUMNS).dropDuplicates(key))
+        runs = runs_of(rows)
+        if not runs:
+            return
         # Each append is idempotent on its own table, so a batch replayed
         # after a failure between the two appends completes both.
         append_new(rows, self.landing, key, runs)
@@ -120,8 +121,12 @@ class IncrementalView:
         keys = checkpoint(keys)
         fresh = self.compute(log, keys)
         store = self.store(spark)
-        kept = store.read().join(keys, self.key, "left_anti")
-        store.write(kept.unionByName(fresh.select(*[f.name for f in self.schema.fields])), label=f"batch {batch_id}")
+        if self._version is None:
+            self._version = store.current_version()
+        kept = store.read(self._version).join(keys, self.key, "left_anti") if self._version else None
+        cols = [f.name for f in self.schema.fields]
+        table = fresh.select(*cols) if kept is None else kept.unionByName(fresh.select(*cols))
+        self._version = store.write(table, label=f"batch {batch_id}")
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
