@@ -84,3 +84,15 @@ def test_asof_with_runs_published_out_of_order(spark):
         "lookup_id long, asked_at timestamp, city string")
     got = {r["lookup_id"]: r["run_id"] for r in L.run_asof(asks, published).collect()}
     assert got == {1: None, 2: 2, 3: 2, 4: 3}
+
+
+def test_salted_lookup_join_equals_broadcast_join(spark, small):
+    snap = store.current_snapshot(spark, small)
+    asks = city_lookups(spark, small)
+    # Made-up extra questions: one city asked many times.
+    hot = spark.range(500).selectExpr("id + 90000000 AS lookup_id", "'Port Ellery' AS city")
+    asks = asks.select("lookup_id", "city").unionByName(hot)
+    broadcast = sorted(L.answer_lookups(asks, snap).collect())
+    salted = sorted(L.answer_lookups(asks, snap, broadcast_rows=0).collect())
+    assert salted == broadcast
+    assert sum(1 for r in salted if r["city"] == "Port Ellery") >= 500

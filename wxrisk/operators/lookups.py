@@ -2,9 +2,12 @@
 
 The match is exact text equality: case, padding, Unicode form and any
 path-like prefix matter; a null question finds nothing. The snapshot has
-one row per city, so a frequently asked city is a hot key on the lookup
-side only; adaptive execution broadcasts the snapshot when its measured
-size is small, and otherwise splits the skewed partition of the left side.
+one row per city (per run), so a frequently asked city is a hot key on the
+lookup side only. The snapshot is materialised once and its row count
+checked: up to ``BROADCAST_ROWS`` it is broadcast, so the hot key never
+meets a shuffle; beyond that the lookups are spread over ``SALT_BUCKETS``
+salts (a hash of the lookup id) and each snapshot row is replicated once
+per salt, so one hot city is split over many tasks.
 """
 
 from __future__ import annotations
@@ -13,12 +16,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxrisk.schemas import FLAG_COLUMNS
+from wxrisk.session import checkpoint
 
 
-def answer_lookups(lookups: DataFrame, snapshot: DataFrame) -> DataFrame:
+BROADCAST_ROWS = 2_000_000
+SALT_BUCKETS = 64
+
+
+def skew_safe_left_join(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]],
+                        spread_by: str, broadcast_rows: int = BROADCAST_ROWS,
+                        buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Left join ``left`` to a keyed table ``right`` on ``keys`` (pairs of
+    left, right column names), safe when a few keys carry most left rows.
+
+    ``right`` is checkpointed and counted; a small one is broadcast, a large
+    one is joined on (keys, salt) with the left side salted by a hash of the
+    unique column ``spread_by`` and the right side replicated per salt.
+    """
+    right = checkpoint(right)
+    cond_cols = [(left[lk] == right[rk]) for lk, rk in keys]
+    if right.count() <= broadcast_rows:
+        cond = cond_cols[0]
+        for c in cond_cols[1:]:
+            cond = cond & c
+        return left.join(F.broadcast(right), cond, "left")
+    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)))
+    salted_right = right.withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    cond = salted_left["_salt"] == salted_right["_rsalt"]
+    for lk, rk in keys:
+        cond = cond & (salted_left[lk] == salted_right[rk])
+    return salted_left.join(salted_right, cond, "left").drop("_salt", "_rsalt")
+
+
+def answer_lookups(lookups: DataFrame, snapshot: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """lookup_id, city as asked, found and the four flags (null if not found)."""
     snap = snapshot.select(F.col("city").alias("_city"), F.lit(True).alias("_hit"), *FLAG_COLUMNS)
-    joined = lookups.join(snap, lookups["city"] == snap["_city"], "left")
+    joined = skew_safe_left_join(lookups, snap, [("city", "_city")], "lookup_id", broadcast_rows)
     return joined.select(
         "lookup_id", "city", F.coalesce(F.col("_hit"), F.lit(False)).alias("found"), *FLAG_COLUMNS
     )
@@ -64,18 +97,18 @@ def run_asof(lookups: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
-def answer_lookups_asof(lookups: DataFrame, history: DataFrame, published: DataFrame) -> DataFrame:
+def answer_lookups_asof(lookups: DataFrame, history: DataFrame, published: DataFrame,
+                        broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Each lookup answered with the run snapshot current when it was asked.
 
     ``history`` is (run_id, city, flags); ``published`` is (run_id, published_at).
     """
     chosen = run_asof(lookups, published)
     asks = lookups.select("lookup_id", "city").join(chosen, "lookup_id")
-    snap = history.select("run_id", F.col("city").alias("_city"), F.lit(True).alias("_hit"), *FLAG_COLUMNS)
-    joined = asks.join(
-        snap, (asks["run_id"] == snap["run_id"]) & (asks["city"] == snap["_city"]), "left"
-    )
+    snap = history.select(F.col("run_id").alias("_run"), F.col("city").alias("_city"),
+                          F.lit(True).alias("_hit"), *FLAG_COLUMNS)
+    joined = skew_safe_left_join(asks, snap, [("run_id", "_run"), ("city", "_city")], "lookup_id", broadcast_rows)
     return joined.select(
-        "lookup_id", asks["run_id"].cast("int").alias("run_id"), "city",
+        "lookup_id", F.col("run_id").cast("int").alias("run_id"), "city",
         F.coalesce(F.col("_hit"), F.lit(False)).alias("found"), *FLAG_COLUMNS,
     )
