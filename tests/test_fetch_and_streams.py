@@ -103,3 +103,29 @@ def test_view_batch_replayed_after_partial_failure(spark, small):
     view.process(batch, 0)
     assert sorted(view.read(spark).collect()) == sorted(forecast.risk_table(spark, small).collect())
     assert spark.read.parquet(view.landing).count() == batch.dropDuplicates(["seq", "fetched_at"]).count()
+
+
+def test_views_do_not_depend_on_arrival_order(spark, odd):
+    from pyspark.sql import functions as F
+
+    from wxrisk.streaming import views as V
+
+    src = forecast_responses(spark, odd)
+    bounds = src.selectExpr("percentile_approx(landed_at, array(0.25, 0.5, 0.75))").first()[0]
+    edges = [None, *bounds, None]
+    batches = []
+    for lo, hi in zip(edges, edges[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("landed_at") >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col("landed_at") < F.lit(hi))
+        batches.append(src.where(cond))
+    risk = V.risk_latest_view(tempfile.mkdtemp(prefix="rev-"))
+    days = V.daily_counts_view(tempfile.mkdtemp(prefix="rev-"))
+    for i, b in enumerate(reversed(batches)):
+        risk.process(b, i)
+        days.process(b, i)
+    assert sorted(risk.read(spark).collect()) == sorted(forecast.risk_table(spark, odd).collect())
+    total = sum(r["records"] for r in days.read(spark).collect())
+    assert total == forecast.weather_metrics(spark, odd).count()

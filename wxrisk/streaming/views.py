@@ -1,19 +1,20 @@
 """Continuously maintained views over landed responses: current risk per
 city and hazard counts per day.
 
-Each micro-batch
+Every fetch of a request (seq) belongs to the run of that request, so each
+view is a combination of independent per-run partial results. Each
+micro-batch
 1. lands its rows exactly once (raw landing table, partitioned by run_id),
 2. parses them and appends them, again exactly once, to a narrow parsed
    log (no body; partitioned by run_id),
-3. finds the view keys it can change: the keys of its rows and of every
-   earlier fetch of the same seqs (a refetch may move a seq to another city
-   or day, or make it invalid),
-4. recomputes just those keys from the parsed log, and
-5. stores a new version of the view (the old rows of other keys plus the
-   recomputed ones) through the snapshot store, so readers switch versions
-   atomically.
-Arrival order does not matter: every recomputation starts from all
-fetches of the affected seqs and takes the latest fetch of each.
+3. recomputes the partial results of the runs it touches only, reading
+   just those run partitions of the parsed log (the latest fetch of each
+   seq wins, so refetches and late rows are handled in any arrival order),
+4. stores a new version of the partials table (one row per run and key,
+   bounded by runs x keys, not by data volume), and
+5. stores a new version of the view combined from the partials.
+Both stores switch versions atomically, so readers never see a half
+update, and a replayed batch recomputes the same partials.
 """
 
 from __future__ import annotations
@@ -53,17 +54,40 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def risk_for_cities(log: DataFrame, cities: DataFrame) -> DataFrame:
-    """Current risk of the given cities, from every fetch of their seqs."""
-    seqs = log.join(cities, "city", "left_semi").select("seq").distinct()
-    fetches = log.join(seqs, "seq", "left_semi")
-    valid = latest_valid_per_seq(fetches).join(cities, "city", "left_semi")
-    return K.risk_table(K.last_per_city(valid.select("seq", "city", F.lit(None).cast("string").alias("id"),
-                                                     *R.METRIC_COLUMNS)))
+RISK_PARTIAL = StructType.fromJson({
+    "type": "struct",
+    "fields": [
+        {"name": n, "type": t, "nullable": True, "metadata": {}}
+        for n, t in [("run_id", "integer"), ("city", "string"), ("seq", "long"), ("min_temp", "double"),
+                     ("max_temp", "double"), ("radiations", "string"), ("wind_kmh", "double")]
+    ],
+})
+
+DAY_PARTIAL = StructType.fromJson({
+    "type": "struct",
+    "fields": [
+        {"name": n, "type": t, "nullable": True, "metadata": {}}
+        for n, t in [("run_id", "integer"), ("day", "date"), ("records", "long"), ("frost", "long"),
+                     ("heat", "long"), ("uv", "long"), ("wind", "long")]
+    ],
+})
+
+
+def risk_partials(log_runs: DataFrame) -> DataFrame:
+    """Per (run, city): the valid record with the greatest seq in that run."""
+    valid = latest_valid_per_seq(log_runs)
+    return K.latest_by(valid, ["run_id", "city"], "seq", ["seq", *R.METRIC_COLUMNS])
 
 
-def day_counts(valid: DataFrame) -> DataFrame:
-    return valid.groupBy("day").agg(
+def risk_combine(partials: DataFrame) -> DataFrame:
+    """Current risk per city: the run winners' record with the greatest seq."""
+    return K.risk_table(K.latest_metrics_per_city(partials))
+
+
+def day_partials(log_runs: DataFrame) -> DataFrame:
+    """Per (run, UTC day of fetch): valid current records and their flags."""
+    valid = latest_valid_per_seq(log_runs).withColumn("day", utc_day(F.col("fetched_at")))
+    return valid.groupBy("run_id", "day").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(flags.frost_flag(F.col("min_temp"))).alias("frost"),
         F.sum(flags.heat_flag(F.col("max_temp"))).alias("heat"),
@@ -72,26 +96,22 @@ def day_counts(valid: DataFrame) -> DataFrame:
     )
 
 
-def counts_for_days(log: DataFrame, days: DataFrame) -> DataFrame:
-    """Per-day record and flag counts of the given days, from every fetch of their seqs."""
-    dated = log.withColumn("day", utc_day(F.col("fetched_at")))
-    seqs = dated.join(days, "day", "left_semi").select("seq").distinct()
-    fetches = dated.join(seqs, "seq", "left_semi")
-    valid = latest_valid_per_seq(fetches).join(days, "day", "left_semi")
-    return day_counts(valid)
+def day_combine(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("day").agg(*[F.sum(c).cast("long").alias(c) for c in ("records", "frost", "heat", "uv", "wind")])
 
 
 class IncrementalView:
-    """A keyed view of the parsed log, refreshed per micro-batch."""
+    """A view combined from per-run partial results, refreshed per micro-batch."""
 
-    def __init__(self, root: str, key: str, key_of: Callable[[DataFrame], Column],
-                 compute: Callable[[DataFrame, DataFrame], DataFrame], schema: StructType):
+    def __init__(self, root: str, key: str, partial: Callable[[DataFrame], DataFrame],
+                 combine: Callable[[DataFrame], DataFrame], partial_schema: StructType, schema: StructType):
         self.root = root.rstrip("/")
         self.key = key
-        self.key_of = key_of
-        self.compute = compute
+        self.partial = partial
+        self.combine = combine
+        self.partial_schema = partial_schema
         self.schema = schema
-        self._version = None
+        self._versions: dict[str, str | None] = {}
 
     @property
     def landing(self) -> str:
@@ -104,6 +124,15 @@ class IncrementalView:
     def store(self, spark) -> SnapshotStore:
         return SnapshotStore(spark, f"{self.root}/view", self.schema, self.key, with_jsonl=False, by_range=False)
 
+    def partials_store(self, spark) -> SnapshotStore:
+        return SnapshotStore(spark, f"{self.root}/partials", self.partial_schema, "run_id",
+                             with_jsonl=False, by_range=False)
+
+    def _current(self, name: str, store: SnapshotStore) -> str | None:
+        if name not in self._versions:
+            self._versions[name] = store.current_version()
+        return self._versions[name]
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         key = ["seq", "fetched_at"]
@@ -115,18 +144,16 @@ class IncrementalView:
         # after a failure between the two appends completes both.
         append_new(rows, self.landing, key, runs)
         append_new(R.describe(rows, PARSED), self.parsed_log, key, runs)
-        log = _read_any(spark, self.parsed_log)
-        touched = log.where(F.col("run_id").isin(runs)).join(rows.select("seq").distinct(), "seq", "left_semi")
-        keys = touched.select(self.key_of(touched).alias(self.key)).where(F.col(self.key).isNotNull()).distinct()
-        keys = checkpoint(keys)
-        fresh = self.compute(log, keys)
-        store = self.store(spark)
-        if self._version is None:
-            self._version = store.current_version()
-        kept = store.read(self._version).join(keys, self.key, "left_anti") if self._version else None
-        cols = [f.name for f in self.schema.fields]
-        table = fresh.select(*cols) if kept is None else kept.unionByName(fresh.select(*cols))
-        self._version = store.write(table, label=f"batch {batch_id}")
+        log_runs = _read_any(spark, self.parsed_log).where(F.col("run_id").isin(runs))
+        fresh = self.partial(log_runs).select(*[f.name for f in self.partial_schema.fields])
+        pstore = self.partials_store(spark)
+        old = self._current("partials", pstore)
+        kept = pstore.read(old).where(~F.col("run_id").isin(runs)) if old else None
+        partials = fresh if kept is None else kept.unionByName(fresh)
+        self._versions["partials"] = pstore.write(partials, label=f"batch {batch_id}")
+        view = self.combine(pstore.read(self._versions["partials"]))
+        self._versions["view"] = self.store(spark).write(
+            view.select(*[f.name for f in self.schema.fields]), label=f"batch {batch_id}")
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
@@ -139,9 +166,9 @@ class IncrementalView:
 
 def risk_latest_view(root: str) -> IncrementalView:
     """Current risk per city, kept up to date as responses land."""
-    return IncrementalView(root, "city", lambda df: F.col("city"), risk_for_cities, RISK)
+    return IncrementalView(root, "city", risk_partials, risk_combine, RISK_PARTIAL, RISK)
 
 
 def daily_counts_view(root: str) -> IncrementalView:
     """Valid records and hazard flags per UTC day of fetch, late rows included."""
-    return IncrementalView(root, "day", lambda df: utc_day(F.col("fetched_at")), counts_for_days, DAILY_COUNTS)
+    return IncrementalView(root, "day", day_partials, day_combine, DAY_PARTIAL, DAILY_COUNTS)
