@@ -1,8 +1,6 @@
 import os
 import tempfile
 
-import pytest
-
 from wxrisk.plans import forecast, store
 from wxrisk.sources.fetch import fetch_forecasts
 from wxrisk.sources.tables import forecast_responses, read_table

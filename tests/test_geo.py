@@ -1,7 +1,5 @@
 import math
 
-from pyspark.sql import functions as F
-
 from wxrisk.functions.geo import EARTH_RADIUS_KM
 from wxrisk.operators import geo as G
 from wxrisk.plans import geo

@@ -3,9 +3,6 @@ import json
 import os
 import tempfile
 
-import pytest
-
-from tests import brute
 from wxrisk.operators import lookups as L
 from wxrisk.plans import history, store
 from wxrisk.schemas import RISK
