@@ -278,3 +278,38 @@ run_history AS (
     SELECT *, row_number() OVER (PARTITION BY run_id, city ORDER BY seq DESC) AS rn
     FROM classified WHERE reason IS NULL) WHERE rn = 1
 )"""
+
+PARSED_BODIES_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY seq ORDER BY fetched_at DESC) AS rn
+    FROM forecast_responses) WHERE rn = 1
+), p AS (
+  SELECT seq, id, CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+                       THEN body END AS b
+  FROM cur WHERE status = 200
+)"""
+
+FORECAST_PARSE_SQL = PARSED_BODIES_SQL + """
+SELECT seq, b IS NOT NULL AS parsed,
+       CASE WHEN json_type(b, '$.localita.localita') = 'VARCHAR'
+            THEN json_extract_string(b, '$.localita.localita') END AS city,
+       CASE WHEN json_type(b, '$.localita.previsione_giorno') = 'ARRAY'
+            THEN CAST(json_array_length(b, '$.localita.previsione_giorno') AS INTEGER) END AS n_days
+FROM p"""
+
+CITY_IDENTITY_SQL = PARSED_BODIES_SQL + """
+SELECT seq, id AS requested_id, json_extract_string(b, '$.localita.localita') AS city,
+       json_extract_string(b, '$.localita.id') AS payload_id
+FROM p WHERE json_type(b, '$.localita.localita') = 'VARCHAR'"""
+
+FIRST_FORECAST_DAY_SQL = PARSED_BODIES_SQL + """
+SELECT seq,
+       CASE WHEN json_type(b, '$.localita.previsione_giorno[0].data') = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(b, '$.localita.previsione_giorno[0].data'),
+                                       '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST(json_extract_string(b, '$.localita.previsione_giorno[0].data') AS DATE) END
+         AS forecast_date,
+       CAST(json_array_length(b, '$.localita.previsione_giorno') AS INTEGER) AS n_days
+FROM p WHERE json_type(b, '$.localita.previsione_giorno') = 'ARRAY'
+  AND json_array_length(b, '$.localita.previsione_giorno') > 0"""
