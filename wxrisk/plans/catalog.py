@@ -46,3 +46,35 @@ def catalog_payload_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Catalog entries whose payload names another city or id."""
     valid = run_metrics(spark, base).withColumnRenamed("id", "payload_id")
     return C.catalog_payload_mismatch(catalog_scan(spark, base), valid)
+
+
+# DuckDB SQL over the same tables stating the same results.
+
+CATALOG_RECORDS_SQL = r"""
+WITH l AS (
+  SELECT line_id, file_name, line_no, regexp_replace(line, '\r$', '') AS t FROM catalog_lines
+), f AS (
+  SELECT line_id, file_name,
+    regexp_extract(t, '^("(?:[^"]|"")*"|[^;]*)', 1) AS f1,
+    CASE WHEN regexp_matches(t, '^(?:"(?:[^"]|"")*"|[^;]*);')
+         THEN regexp_extract(t, '^(?:"(?:[^"]|"")*"|[^;]*);("(?:[^"]|"")*"|[^;]*)', 1) END AS f2
+  FROM l WHERE line_no <> 1 AND t <> ''
+), records AS (
+  SELECT line_id, file_name,
+    CASE WHEN regexp_full_match(f1, '"(?:[^"]|"")*"') THEN replace(substr(f1, 2, length(f1) - 2), '""', '"')
+         ELSE f1 END AS id_localita,
+    CASE WHEN regexp_full_match(f2, '"(?:[^"]|"")*"') THEN replace(substr(f2, 2, length(f2) - 2), '""', '"')
+         ELSE f2 END AS localita
+  FROM f
+)"""
+
+CATALOG_SCAN_SQL = CATALOG_RECORDS_SQL + """
+SELECT line_id, id_localita, localita FROM records"""
+
+LOCATION_IDS_SQL = CATALOG_RECORDS_SQL + """
+SELECT line_id AS seq, id_localita AS id FROM records"""
+
+CATALOG_DUPLICATES_SQL = CATALOG_RECORDS_SQL + """
+SELECT id_localita AS id, count(*) AS records, count(DISTINCT file_name) AS files,
+       coalesce(list_sort(list(DISTINCT localita) FILTER (WHERE localita IS NOT NULL)), []::VARCHAR[]) AS names
+FROM records GROUP BY id_localita HAVING count(*) >= 2"""
