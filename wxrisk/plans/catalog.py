@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wxrisk.operators import catalog as C
-from wxrisk.plans.forecast import run_metrics
+from wxrisk.plans.forecast import CLASSIFIED_RESPONSES_SQL, run_metrics
 from wxrisk.sources.tables import catalog_lines, forecast_responses
 
 
@@ -78,3 +78,21 @@ CATALOG_DUPLICATES_SQL = CATALOG_RECORDS_SQL + """
 SELECT id_localita AS id, count(*) AS records, count(DISTINCT file_name) AS files,
        coalesce(list_sort(list(DISTINCT localita) FILTER (WHERE localita IS NOT NULL)), []::VARCHAR[]) AS names
 FROM records GROUP BY id_localita HAVING count(*) >= 2"""
+
+_RECORDS_AND_RESPONSES_SQL = CATALOG_RECORDS_SQL + ",\n" + CLASSIFIED_RESPONSES_SQL.replace("WITH ", "", 1)
+
+CATALOG_IDS_NEVER_VALID_SQL = _RECORDS_AND_RESPONSES_SQL + """
+SELECT r.id_localita AS id, count(*) AS listings, coalesce(any_value(q.requests), 0) AS requests
+FROM records r
+LEFT JOIN (SELECT id, count(DISTINCT seq) AS requests FROM forecast_responses GROUP BY id) q
+  ON r.id_localita = q.id
+WHERE r.id_localita NOT IN (SELECT id FROM classified WHERE reason IS NULL)
+GROUP BY r.id_localita"""
+
+CATALOG_PAYLOAD_MISMATCH_SQL = _RECORDS_AND_RESPONSES_SQL + r"""
+SELECT n.id, n.catalog_name, c.city, c.payload_id, count(DISTINCT c.seq) AS records
+FROM (SELECT DISTINCT id_localita AS id, localita AS catalog_name FROM records) n
+JOIN classified c ON c.id = n.id AND c.reason IS NULL
+WHERE n.catalog_name IS DISTINCT FROM c.city OR c.payload_id IS NULL
+   OR regexp_replace(c.payload_id, '^0+(.)', '\1') <> regexp_replace(n.id, '^0+(.)', '\1')
+GROUP BY n.id, n.catalog_name, c.city, c.payload_id"""
