@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wxrisk.operators import risk as K
-from wxrisk.plans.forecast import run_metrics
+from wxrisk.plans.forecast import CLASSIFIED_RESPONSES_SQL, run_metrics
 from wxrisk.schemas import CITY_METRICS, RISK
 from wxrisk.session import checkpoint, fresh_dir
 from wxrisk.sources.store import SnapshotStore
@@ -92,3 +92,9 @@ def backfill_snapshots(spark: SparkSession, base: str, root: str) -> DataFrame:
 def risk_backfill_history_stored(spark: SparkSession, base: str) -> DataFrame:
     """The per-run snapshots stored under a fresh root and read back."""
     return backfill_snapshots(spark, base, fresh_dir(spark, "backfill"))
+
+
+CITY_METRICS_MERGE_SQL = CLASSIFIED_RESPONSES_SQL + """
+SELECT city, run_id, seq, payload_id AS id, min_temp, max_temp, radiations, wind_kmh FROM (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY seq DESC) AS rn
+  FROM classified WHERE reason IS NULL) WHERE rn = 1"""
