@@ -1,12 +1,11 @@
-"""Connected components of the bipartite graph of requested ids and city names.
-
-Iterative min-label propagation: every id starts with itself as label, each
-city takes the smallest label of its ids, each id the smallest label of its
-cities, until no label changes. Each round is two joins and two
-aggregations over the (distinct) edge list; the number of rounds grows with
-the component diameter, not with the data volume. Lineage is cut every
-round with ``checkpoint()`` into the session's checkpoint directory, so a
-lost executor recomputes at most one round.
+"""Connected components over distributed edge lists.
+
+Each round turns every node's neighbourhood into a star around its smallest
+member, first towards larger neighbours, then towards smaller ones, so the
+number of rounds grows with the logarithm of the longest chain. Rounds go on
+until the edge list no longer changes. Lineage is cut every round with
+``checkpoint()`` into the session's shared checkpoint folder, so a lost
+executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -16,33 +15,59 @@ from pyspark.sql import functions as F
 
 from wxrisk.session import checkpoint
 
-MAX_ROUNDS = 100
 
+def components(edges: DataFrame) -> DataFrame:
+    """``edges`` has two columns of one orderable type, in either order.
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``edges`` has (id, city). Returns id, component (smallest id in its
-    component, code-point order), ids and cities (component sizes)."""
-    edges = checkpoint(edges.select("id", "city").distinct())
-    labels = checkpoint(edges.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        city_label = edges.join(labels, "id").groupBy("city").agg(F.min("label").alias("label"))
-        new = checkpoint(
-            edges.join(city_label, "city").groupBy("id").agg(F.min("label").alias("label"))
+    Returns node and component (the smallest node reachable from it) for every
+    node with an edge to another node. Edges with a null end are ignored.
+    """
+    a, b = edges.columns
+    stars = checkpoint(
+        edges.where(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct()
+    )
+    before = _state(stars)
+    while True:
+        both = stars.union(stars.select("near", "node"))
+        least = both.groupBy("node").agg(F.min("near").alias("least"))
+        larger = (
+            both.join(least, "node").where(F.col("near") > F.col("node"))
+            .select(F.col("near").alias("node"), F.least("node", "least").alias("near")).distinct()
         )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+        least = larger.groupBy("node").agg(F.min("near").alias("least"))
+        stars = checkpoint(
+            larger.join(least, "node").where(F.col("near") != F.col("least"))
+            .select(F.col("near").alias("node"), F.col("least").alias("near"))
+            .union(least).distinct()
+        )
+        after = _state(stars)
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes_ids = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ids"))
-    sizes_cities = (
-        edges.join(labels, "id").select("label", "city").distinct()
-        .groupBy("label").agg(F.count(F.lit(1)).alias("cities"))
-    )
-    return (
-        labels.join(sizes_ids, "label").join(sizes_cities, "label")
-        .select("id", F.col("label").alias("component"), "ids", "cities")
+        before = after
+    centres = stars.select(F.col("near").alias("node"), F.col("near").alias("component")).distinct()
+    return stars.select("node", F.col("near").alias("component")).union(centres)
+
+
+def _state(stars: DataFrame) -> tuple:
+    """Row count and an order-free checksum: equal when the edges are equal."""
+    return tuple(stars.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "near"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``edges`` has (id, city); ids that share a city are linked.
+
+    Returns id, component (smallest id in its component, code-point order),
+    ids and cities (component sizes).
+    """
+    edges = checkpoint(edges.select("id", "city").distinct())
+    first = edges.groupBy("city").agg(F.min("id").alias("first"))
+    found = components(edges.join(first, "city").select("id", "first"))
+    labels = (
+        edges.select("id").distinct().join(found.withColumnRenamed("node", "id"), "id", "left")
+        .select("id", F.coalesce("component", "id").alias("component"))
     )
+    labels = checkpoint(labels)
+    sizes = edges.join(labels, "id").groupBy("component").agg(
+        F.count_distinct("id").alias("ids"), F.count_distinct("city").alias("cities"))
+    return labels.join(sizes, "component").select("id", "component", "ids", "cities")
