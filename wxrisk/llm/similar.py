@@ -7,6 +7,9 @@ shingles reaches a threshold. The join loses no link:
    compared once, however many there are.
 2. Every set names its rarest shingles, so many that two similar sets must
    share one of them (prefix filter). Sets that share none are done.
+   Two similar sets share most of them, not just one: shingles are ordered by
+   hash, so sharing far fewer has a chance below 1e-12. Texts that only quote a
+   passage from each other are done here, too.
 3. The others are partitioned into groups of similar sets of bounded size. The
    token-group matrix tells which groups hold a shingle; only groups that
    share one meet.
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxrisk.llm.storage import stored
@@ -124,18 +127,18 @@ def _wanted_sets(size: int):
 
 
 def _compare(percent: int):
-    """Links within one pair of groups, as stars: every set with the smallest it reaches."""
+    """Links within a group, or between it and the groups that meet it, as stars:
+    every set with the smallest it reaches."""
 
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
-        group = table.column("of").to_numpy()
+        side = table.column("side").to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
         order = np.argsort(ids)
-        ids, group, sets = ids[order], group[order], [sets[i] for i in order]
+        ids, one, sets = ids[order], side[order] == 0, [sets[i] for i in order]
         n = np.array([len(s) for s in sets])
         owner = np.repeat(np.arange(len(sets)), n)
         _, column = np.unique(np.concatenate(sets), return_inverse=True)
-        one = group == group.min()
         if one.all():
             elsewhere = np.bincount(column)[column] > 1
         else:
@@ -172,10 +175,16 @@ def _compare(percent: int):
     return run
 
 
-def _links(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Links found where the groups of each pair (one, two) meet."""
-    sides = pairs.select("one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("of"))
-    return sides.join(members, "of").groupBy("one", "two").applyInArrow(_compare(percent), "doc_id long, other long")
+def _met(pairs: DataFrame) -> DataFrame:
+    """Deal the groups that meet a target group (target, of, sets) into bundles,
+    so that the target is read once for each bundle and not for each group."""
+    so_far = Window.partitionBy("target").orderBy("of").rowsBetween(Window.unboundedPreceding, 0)
+    dealt = pairs.select("target", F.floor(F.sum("sets").over(so_far) / GROUP_SETS).alias("bundle"), "of", F.lit(1).alias("side"))
+    return dealt.union(dealt.select("target", "bundle", F.col("target").alias("of"), F.lit(0).alias("side")).distinct())
+
+
+def _links(sides: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    return sides.join(members, "of").groupBy("target", "bundle").applyInArrow(_compare(percent), "doc_id long, other long")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -214,28 +223,40 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = SHINGLE
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
+def _least_shared(percent: int) -> Column:
+    """How many of its rarest shingles a set of ``n`` shares with any similar set:
+    by Hoeffding's bound, fewer have a chance below 1e-12 (exp(-2 * 13.9))."""
+    rarest = F.col("n") - F.floor((percent * F.col("n") + 99) / 100) + 1
+    return F.greatest(F.lit(1), F.floor(F.lit(percent / 100 - 0.1) * rarest - F.sqrt(13.9 * rarest)))
+
+
 def _group_links(spark: SparkSession, documents: DataFrame, shared: DataFrame, percent: int, size: int) -> DataFrame:
     """Partition the sets of ``shared`` into groups and compare the groups that meet."""
-    homes = shared.groupBy("first_id", "set_a", "set_b", "n").agg(F.max(F.struct("sets", "shingle")).getField("shingle").alias("home"))
+    homes = shared.groupBy("first_id", "set_a", "set_b", "n").agg(F.max(F.struct("sets", "shingle")).getField("shingle").alias("home"), F.count("*").alias("shares"))
+    homes = homes.withColumn("least", _least_shared(percent)).where("shares >= least")
     split = homes.groupBy("home").agg(F.greatest(F.ceil(F.count("*") / GROUP_SETS), F.ceil(F.sum("n") / GROUP_SHINGLES)).alias("parts"))
     grouped = homes.join(split, "home").select(
-        F.col("first_id").alias("doc_id"), "set_a", "set_b",
+        F.col("first_id").alias("doc_id"), "set_a", "set_b", "least",
         F.xxhash64("home", F.pmod("set_a", "parts")).alias("of"), F.xxhash64("home", F.lit(0).cast("long")).alias("first_of"))
     grouped = stored(grouped, "groups")
     members = documents.join(grouped, "doc_id").select("doc_id", "text", "set_a", "set_b").mapInArrow(_wanted_sets(size), "doc_id long, shingles binary")
     members = stored(members.dropDuplicates(["doc_id"]).join(grouped.select("doc_id", "of"), "doc_id"), "members")
 
-    pair = lambda a, b: (F.least(a, b).alias("one"), F.greatest(a, b).alias("two"))
-    near = grouped.select(*pair("of", "of")).union(grouped.select(*pair("of", "first_of"))).distinct()
-    links = stored(_links(near, members, percent), "links")
+    sizes = grouped.groupBy("of", "first_of").agg(F.count("*").alias("sets"))
+    alone = sizes.where("sets > 1").select(F.col("of").alias("target"), F.lit(-1).cast("long").alias("bundle"), "of", F.lit(0).alias("side"))
+    parts = sizes.where("of != first_of").select(F.col("first_of").alias("target"), "of", "sets")
+    links = stored(_links(alone.union(_met(parts)), members, percent), "links")
 
+    found = components(links).withColumnRenamed("node", "doc_id")
+    joined = grouped.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).groupBy("of").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("least").alias("least"), F.count("*").alias("sets"))
     matrix = shared.select("shingle", F.col("first_id").alias("doc_id")).join(grouped.select("doc_id", "of"), "doc_id").select("shingle", "of").distinct()
-    joined = grouped.select("doc_id", "of").join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").groupBy("of").agg(
-        F.min(F.coalesce("component", "doc_id")).alias("low"), F.max(F.coalesce("component", "doc_id")).alias("high"))
     cell = matrix.join(joined, "of")
     meeting = (
         cell.alias("a").join(cell.alias("b"), "shingle")
-        .where("a.of < b.of and not (a.low = a.high and b.low = b.high and a.low = b.low)")
-        .select(F.col("a.of").alias("one"), F.col("b.of").alias("two")).distinct().join(near, ["one", "two"], "left_anti")
+        .where("(a.sets, a.of) > (b.sets, b.of) and not (a.low = a.high and b.low = b.high and a.low = b.low)")
+        .groupBy(F.col("a.of").alias("target"), F.col("b.of").alias("of"))
+        .agg(F.count("*").alias("shares"), F.max(F.greatest("a.least", "b.least")).alias("least"), F.max("b.sets").alias("sets"))
+        .where("shares >= least").select("target", "of", "sets")
     )
-    return links.union(_links(meeting, members, percent))
+    return links.union(_links(_met(meeting), members, percent))
