@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wxrisk.llm import packing, sharding, similar, urls
+from wxrisk.llm import contamination, language, packing, privacy, quality, repeats, sharding, similar, urls
 from wxrisk.llm.tokens import default_ranks
 
 #: Sites to block or allow, with their subdomains; the longest rule that fits wins.
@@ -38,3 +38,28 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of every document on 40 shards, and after one more joins."""
     root = sharding.tree(regions=2, racks=4, shards=5)
     return sharding.shards(_table(spark, tables_dir, "documents"), root, sharding.joined(root, 40))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the documents hold personal data."""
+    return privacy.personal_data(_table(spark, tables_dir, "documents"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document."""
+    return language.identified(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which benchmark items stand in which documents."""
+    return contamination.leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are prose worth training on."""
+    return quality.judged(_table(spark, tables_dir, "documents"), quality.default_model())
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents without the long passages that occur more than once."""
+    return repeats.without_repeats(_table(spark, tables_dir, "documents"))

@@ -4,12 +4,11 @@ Email and IP addresses, payment cards and international phone numbers follow
 strict formats and are always taken. Names, local phone numbers and access
 keys don't: for each candidate, three labelers vote (a strict pattern, a word
 list, the words before it). None is reliable alone. Expectation-maximisation
-estimates from the whole corpus how far to trust each, with the strict kinds
-as known positives, and its beliefs train a logistic classifier that has the
-last word.
+estimates from the candidates of the whole corpus how far to trust each, and its
+beliefs train a logistic classifier that has the last word.
 
 Everything that touches a text is a DataFrame expression. Only vote counts, at
-most one row for each kind and combination of votes, reach the driver.
+most one row for each combination of votes, reach the driver.
 
 All repetitions in the patterns are possessive or single characters, so that a
 long text can neither exhaust the stack nor take quadratic time.
@@ -132,33 +131,34 @@ def _search(kind: str, pattern: str, text: Column) -> tuple[dict[str, Column], d
     return found, {f"_{kind}_steps": step}, {f"_{kind}_blocks": of_blocks}, spans
 
 
-def classifier(votes: list[tuple[bool, tuple[bool, ...], int]], steps: int = 200) -> list[float]:
-    """Weights (bias first) of the span classifier, from (sure, votes, count) rows.
+#: Before any data: how often a labeler votes yes on personal data and on other
+#: candidates, and how many candidates that opinion weighs.
+PRIOR_RATES, PRIOR_WEIGHT = (0.7, 0.2), 10
+
+
+def classifier(votes: list[tuple[tuple[bool, ...], int]], steps: int = 300) -> list[float]:
+    """Weights (bias first) of the span classifier, from (votes, count) rows.
 
     Each labeler votes yes with one chance on personal data and another on the
     rest; both, and every row's chance to be personal, are estimated in turn.
     """
-    if not votes:
-        return [0.0] * 4
-    belief = [1.0 if sure else min(0.9, 0.1 + 0.4 * sum(v)) for sure, v, _ in votes]
+    belief = [min(0.9, 0.1 + 0.4 * sum(v)) for v, _ in votes]
+    total = sum(n for _, n in votes)
     for _ in range(50):
         chance = []
         for j in range(3):
-            rates = []
-            for weight in (belief, [1 - b for b in belief]):
-                total = sum(w * n for w, (_, _, n) in zip(weight, votes))
-                rates.append((1 + sum(w * n for w, (_, v, n) in zip(weight, votes) if v[j])) / (2 + total))
-            chance.append(rates)
-        open_rows = [(b, n) for b, (sure, _, n) in zip(belief, votes) if not sure]
-        prior = (1 + sum(b * n for b, n in open_rows)) / (2 + sum(n for _, n in open_rows))
-        for i, (sure, v, _) in enumerate(votes):
-            if not sure:
-                odds = math.log(prior / (1 - prior)) + sum(math.log((p if x else 1 - p) / (q if x else 1 - q)) for x, (p, q) in zip(v, chance))
-                belief[i] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
-    weights, total = [0.0] * 4, sum(n for _, _, n in votes)
-    for _ in range(steps):
+            chance.append([])
+            for rate, weight in zip(PRIOR_RATES, (belief, [1 - b for b in belief])):
+                yes = sum(w * n for w, (v, n) in zip(weight, votes) if v[j])
+                chance[j].append((rate * PRIOR_WEIGHT + yes) / (PRIOR_WEIGHT + sum(w * n for w, (_, n) in zip(weight, votes))))
+        prior = (1 + sum(b * n for b, (_, n) in zip(belief, votes))) / (2 + total)
+        for i, (v, _) in enumerate(votes):
+            odds = math.log(prior / (1 - prior)) + sum(math.log((p if x else 1 - p) / (q if x else 1 - q)) for x, (p, q) in zip(v, chance))
+            belief[i] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
+    weights = [0.0] * 4
+    for _ in range(steps if votes else 0):
         slope = [0.001 * w for w in weights]
-        for b, (_, v, n) in zip(belief, votes):
+        for b, (v, n) in zip(belief, votes):
             x = (1.0, *map(float, v))
             error = 1 / (1 + math.exp(-sum(w * f for w, f in zip(weights, x)))) - b
             slope = [s + error * f * n / total for s, f in zip(slope, x)]
@@ -167,8 +167,8 @@ def classifier(votes: list[tuple[bool, tuple[bool, ...], int]], steps: int = 200
 
 
 def _taught(rows: DataFrame) -> list[float]:
-    counted = rows.select(F.explode("spans").alias("s")).groupBy("s.kind", "s.sure", "s.votes").agg(F.count("*").alias("n")).orderBy("kind", "sure", "votes").collect()
-    return classifier([(r["sure"], tuple(r["votes"]), r["n"]) for r in counted])
+    counted = rows.select(F.explode("spans").alias("s")).where("not s.sure").groupBy("s.votes").agg(F.count("*").alias("n")).orderBy("votes").collect()
+    return classifier([(tuple(r["votes"]), r["n"]) for r in counted])
 
 
 def _taken(weights: list[float]) -> Column:
