@@ -92,3 +92,15 @@ def test_catalog_duplicates(lines):
     got = {r["id"]: (r["records"], r["files"], list(r["names"]))
            for r in C.catalog_duplicates(C.catalog_scan(lines), lines).collect()}
     assert got == want
+
+
+def test_long_quoted_names_and_carriage_returns(spark):
+    from pyspark.sql import functions as F
+
+    from wxrisk.functions.text import csv_field, has_exactly_two_fields, strip_cr
+
+    name = "a;" * 50_000
+    lines = [f'1;"{name}"', '2;"say ""hi"""', "3;abc\r\r", "4;abc\r"]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select(strip_cr(F.col("line")).alias("line"))
+    got = rows.select(csv_field(F.col("line"), 1), has_exactly_two_fields(F.col("line"))).collect()
+    assert [tuple(r) for r in got] == [(name, True), ('say "hi"', True), ("abc\r", True), ("abc", True)]

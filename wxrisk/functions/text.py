@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A double-quoted CSV field ('""' escapes a quote) or an unquoted one.
-_QUOTED = r'"(?:[^"]|"")*"'
+# A double-quoted CSV field ('""' escapes a quote) or an unquoted one. The
+# repetitions are possessive: matching needs no stack, however long the field.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf'(?:{_QUOTED}|[^;]*)'
 BYTE_ORDER_MARK = "﻿"
 CATALOG_HEADER = "id_localita;localita"
@@ -14,7 +15,7 @@ CATALOG_HEADER = "id_localita;localita"
 
 def strip_cr(line: Column) -> Column:
     """Remove one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def unquote(field: Column) -> Column:

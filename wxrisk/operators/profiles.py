@@ -1,10 +1,8 @@
 """Risk under alternative threshold profiles.
 
-Profiles are configuration: a handful of rows. Their count is checked
-against ``PROFILE_LIMIT`` and they are read to the driver once; each
-profile then becomes literal thresholds in one projection, and an explode
-yields one row per (profile, city). The city table is never shuffled or
-joined, and no pairwise join is planned.
+Every city is assessed under every profile, so the result has their product by
+definition. The tables are joined as they are; Spark sends the smaller one to
+the tasks of the other.
 """
 
 from __future__ import annotations
@@ -12,35 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxrisk.functions.flags import Thresholds, risk_flags
 from wxrisk.operators.risk import flag_counts
-from wxrisk.schemas import FLAG_COLUMNS
-
-PROFILE_LIMIT = 1_000
-
-
-def load_profiles(profiles: DataFrame, limit: int = PROFILE_LIMIT) -> list[tuple[int, Thresholds]]:
-    rows = profiles.select("profile_id", "frost_max", "heat_min", "wind_min", "uv_labels").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} threshold profiles")
-    out = []
-    for r in rows:
-        labels = None if r["uv_labels"] is None else tuple(r["uv_labels"])
-        out.append((r["profile_id"], Thresholds(r["frost_max"], r["heat_min"], r["wind_min"], labels)))
-    return out
-
-
-def risk_table_custom(city_metrics: DataFrame, profiles: list[tuple[int, Thresholds]]) -> DataFrame:
-    """One row per (profile_id, city) with that profile's four flags."""
-    if not profiles:
-        return city_metrics.sparkSession.createDataFrame(
-            [], "profile_id bigint, city string, min_temp bigint, max_temp bigint, radiations bigint, wind_kmh bigint"
-        )
-    per_profile = F.array(*[
-        F.struct(F.lit(pid).cast("long").alias("profile_id"), *risk_flags(t)) for pid, t in profiles
-    ])
-    return city_metrics.select("city", F.explode(per_profile).alias("_p")).select(
-        "_p.profile_id", "city", *[F.col(f"_p.{c}").alias(c) for c in FLAG_COLUMNS]
+
+
+def risk_table_custom(city_metrics: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per (profile_id, city) with that profile's four flags; null where
+    the profile does not assess the hazard. ``NaN`` metrics carry no risk."""
+    below = lambda metric, most: (~F.isnan(metric) & (F.col(metric) <= F.col(most))).cast("long")
+    above = lambda metric, least: (~F.isnan(metric) & (F.col(metric) >= F.col(least))).cast("long")
+    uv = F.coalesce(F.array_contains("uv_labels", F.col("radiations")), F.lit(False)).cast("long")
+    thresholds = profiles.select("profile_id", "frost_max", "heat_min", "wind_min", "uv_labels")
+    return city_metrics.crossJoin(thresholds).select(
+        "profile_id", "city",
+        F.when(F.col("frost_max").isNotNull(), below("min_temp", "frost_max")).alias("min_temp"),
+        F.when(F.col("heat_min").isNotNull(), above("max_temp", "heat_min")).alias("max_temp"),
+        F.when(F.col("uv_labels").isNotNull(), uv).alias("radiations"),
+        F.when(F.col("wind_min").isNotNull(), above("wind_kmh", "wind_min")).alias("wind_kmh"),
     )
 
 

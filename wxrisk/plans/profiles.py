@@ -12,7 +12,7 @@ from wxrisk.sources.tables import forecast_responses, risk_profiles
 
 def risk_table_custom(spark: SparkSession, base: str) -> DataFrame:
     """Risk per city under every threshold profile."""
-    return P.risk_table_custom(last_per_city(spark, base), P.load_profiles(risk_profiles(spark, base)))
+    return P.risk_table_custom(last_per_city(spark, base), risk_profiles(spark, base))
 
 
 def profile_flag_counts(spark: SparkSession, base: str) -> DataFrame:

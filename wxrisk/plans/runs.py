@@ -72,7 +72,9 @@ def backfill_snapshots(spark: SparkSession, base: str, root: str) -> DataFrame:
     data, log = f"{root}/snapshots", f"{root}/_done"
     try:
         done = {r["run_id"] for r in spark.read.schema(DONE).json(log).collect()}
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         done = set()
     metrics = run_metrics(spark, base)
     if done:
@@ -85,7 +87,9 @@ def backfill_snapshots(spark: SparkSession, base: str, root: str) -> DataFrame:
         spark.createDataFrame([(r,) for r in pending], DONE).coalesce(1).write.mode("append").json(log)
     try:
         return spark.read.schema(HISTORY).parquet(data).select(*[f.name for f in HISTORY.fields])
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], HISTORY)
 
 
