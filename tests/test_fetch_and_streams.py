@@ -41,8 +41,8 @@ def _replay(spark, base, files):
 def test_landing_stream_is_exactly_once_across_restarts(spark, small):
     source = _replay(spark, small, 4)
     root = tempfile.mkdtemp(prefix="landing-")
-    first = jobs.run_landing(spark, source, root)
-    again = jobs.run_landing(spark, source, root)
+    first = jobs.run_landing(spark, source, root, max_files=1)
+    again = jobs.run_landing(spark, source, root, max_files=1)
     src = forecast_responses(spark, small)
     want = src.dropDuplicates(["seq", "fetched_at"])
     assert first.count() == again.count() == want.count()
@@ -60,13 +60,13 @@ def test_landing_replayed_batch_appends_nothing(spark, small):
 
 def test_risk_stream_equals_risk_table(spark, small):
     source = _replay(spark, small, 3)
-    got = jobs.run_risk_latest(spark, source, tempfile.mkdtemp(prefix="risk-stream-"))
+    got = jobs.run_risk_latest(spark, source, tempfile.mkdtemp(prefix="risk-stream-"), max_files=1)
     assert sorted(got.collect()) == sorted(forecast.risk_table(spark, small).collect())
 
 
 def test_daily_counts_stream_counts_each_record_once(spark, small):
     source = _replay(spark, small, 3)
-    got = {r["day"]: r for r in jobs.run_daily_counts(spark, source, tempfile.mkdtemp(prefix="daily-")).collect()}
+    got = {r["day"]: r for r in jobs.run_daily_counts(spark, source, tempfile.mkdtemp(prefix="daily-"), max_files=1).collect()}
     metrics = forecast.weather_metrics(spark, small)
     times = {r["seq"]: r["fetched_at"] for r in forecast.landed_dedup(spark, small).collect()}
     total = metrics.count()
@@ -81,8 +81,8 @@ def test_lookup_stream_equals_batch(spark, small):
     read_table(spark, small, "city_lookups").repartitionByRange(3, "asked_at").write.parquet(src)
     root = tempfile.mkdtemp(prefix="lookups-")
     snap = store.current_snapshot(spark, small)
-    got = jobs.run_lookup_answers(spark, src, snap, root)
-    again = jobs.run_lookup_answers(spark, src, snap, root)
+    got = jobs.run_lookup_answers(spark, src, snap, root, max_files=1)
+    again = jobs.run_lookup_answers(spark, src, snap, root, max_files=1)
     want = sorted(store.risk_lookup_batch(spark, small).collect())
     assert sorted(got.collect()) == want
     assert sorted(again.collect()) == want

@@ -1,5 +1,7 @@
 import math
 
+from pyspark.sql import functions as F
+
 from wxrisk.functions.geo import EARTH_RADIUS_KM
 from wxrisk.operators import geo as G
 from wxrisk.plans import geo
@@ -12,12 +14,17 @@ def _hav(a, b, c, d):
     return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(x)))
 
 
-def test_band_join_bucket_path_equals_broadcast_path(spark, odd):
-    cities = geo.geo_attributes(spark, odd)
-    bands = altitude_bands(spark, odd)
-    small = sorted(G.altitude_band_join(cities, bands).collect())
-    bucketed = sorted(G.altitude_band_join(cities, bands, broadcast_limit=0, bucket_m=37.0).collect())
-    assert small == bucketed
+def test_band_join_equals_comparing_every_pair(spark, odd):
+    # Made-up bands and altitudes: overlaps, open ends, edges and values far outside.
+    more_bands = [(901, -5000.0, 12.5), (902, 12.5, 12.5), (903, 20000.0, None), (904, 350.0, 9000.0)]
+    more_cities = [("Deep", -4000.0), ("Edge", 12.5), ("Orbit", 400000.0), ("None", None), ("NaN", float("nan"))]
+    bands = altitude_bands(spark, odd).select("band_id", "lo", "hi").unionByName(
+        spark.createDataFrame(more_bands, "band_id long, lo double, hi double"))
+    cities = geo.geo_attributes(spark, odd).select("city", "altitude").unionByName(
+        spark.createDataFrame(more_cities, "city string, altitude double"))
+    plain = cities.join(bands, F.expr("altitude >= lo and (hi is null or altitude < hi)"), "left").select("city", "altitude", "band_id")
+    got = G.altitude_band_join(cities, bands)
+    assert sorted(map(str, got.collect())) == sorted(map(str, plain.collect()))
 
 
 def test_pairs_across_the_date_line_and_poles(spark):

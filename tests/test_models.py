@@ -29,3 +29,10 @@ def test_uv_imputation_fills_from_the_vocabulary(spark, small):
     for r in rows:
         if r["method"] == "normalised":
             assert " ".join(r["radiations"].split()).lower() == r["filled"]
+
+
+def test_every_city_gets_a_prediction_for_the_next_run(spark, small):
+    metrics = forecast.run_metrics(spark, small)
+    got = M.next_run_frost(metrics).collect()
+    assert sorted(r["city"] for r in got) == sorted(r["city"] for r in metrics.select("city").distinct().collect())
+    assert {r["predict_run"] for r in got} == {metrics.agg(F.max("run_id")).first()[0] + 1}

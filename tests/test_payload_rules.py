@@ -55,6 +55,13 @@ CASES = [
     (30, 200, None, "malformed", None),
     (31, 200, body('"Quoted null city"', t_min='"NaN"'), "malformed", None),
     (32, 200, body('"Caf\\u00e9"'), None, (0, 0, 0, 0)),
+    (33, 200, body('"Trailing"') + " xyz", "malformed", None),
+    (34, 200, body('"Two"') + " {}", "malformed", None),
+    (35, 200, body('"Closed twice"') + "}", "malformed", None),
+    (36, 200, body('"Endless"', t_max="Infinity"), "malformed", None),
+    (37, 200, body('"Endless"', t_min="-INF"), "malformed", None),
+    (38, 200, body('"To \\"Infinity\\" and INF"'), None, (0, 0, 0, 0)),
+    (39, 200, " " + body('"Padded"') + "\n", None, (0, 0, 0, 0)),
 ]
 
 
@@ -102,3 +109,12 @@ def test_flags_are_monotone(spark, a, b):
     assert r["fl"] >= r["fh"]
     assert r["hh"] >= r["hl"]
     assert {r["fl"], r["fh"], r["hl"], r["hh"]} <= {0, 1}
+
+
+def test_ids_have_plain_digits(spark):
+    # Made-up ids in several notations.
+    ids = {"1e3": "1000", "12": "12", '"1e3"': "1e3", "1.5": "1.5", "123456789012345678901": "123456789012345678901"}
+    rows = [(i, 200, '{"localita":{"localita":"X","id":' + text + "}}") for i, text in enumerate(ids)]
+    df = spark.createDataFrame(rows, "seq long, status int, body string")
+    got = {r["seq"]: r["payload_id"] for r in describe_bodies(df, ["seq"], ["payload_id"]).collect()}
+    assert [got[i] for i in range(len(ids))] == list(ids.values())

@@ -83,13 +83,12 @@ def test_asof_with_runs_published_out_of_order(spark):
     assert got == {1: None, 2: 2, 3: 2, 4: 3}
 
 
-def test_salted_lookup_join_equals_broadcast_join(spark, small):
+def test_a_city_asked_many_times_is_answered_each_time(spark, small):
     snap = store.current_snapshot(spark, small)
-    asks = city_lookups(spark, small)
-    # Made-up extra questions: one city asked many times.
-    hot = spark.range(500).selectExpr("id + 90000000 AS lookup_id", "'Port Ellery' AS city")
-    asks = asks.select("lookup_id", "city").unionByName(hot)
-    broadcast = sorted(L.answer_lookups(asks, snap).collect())
-    salted = sorted(L.answer_lookups(asks, snap, broadcast_rows=0).collect())
-    assert salted == broadcast
-    assert sum(1 for r in salted if r["city"] == "Port Ellery") >= 500
+    # Made-up questions: one city asked many times, and a null one.
+    hot = spark.range(500).selectExpr("id AS lookup_id", "'Port Ellery' AS city")
+    asks = hot.unionByName(spark.createDataFrame([(900, None)], "lookup_id long, city string"))
+    got = L.answer_lookups(asks, snap).collect()
+    assert sorted(r["lookup_id"] for r in got) == [*range(500), 900]
+    known = {r["city"] for r in snap.collect()}
+    assert all(r["found"] == (r["city"] in known) for r in got)

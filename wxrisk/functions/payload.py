@@ -24,13 +24,16 @@ there is no Python in the parse path.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, VariantType
 
 CORRUPT_FIELD = "_corrupt_body"
 
+# The body is read as a member of an object of our own, so that text after it
+# breaks the whole; ``end`` is lost when the body closes that object early.
 BODY_SCHEMA = StructType(
     [
-        StructField("localita", VariantType(), True),
+        StructField("body", StructType([StructField("localita", VariantType(), True)]), True),
+        StructField("end", IntegerType(), True),
         StructField(CORRUPT_FIELD, StringType(), True),
     ]
 )
@@ -82,9 +85,23 @@ def _sql_decimal(v: str) -> str:
 _OPTIONS_SQL = ", ".join(f"'{k}', '{v}'" for k, v in JSON_OPTIONS.items())
 _BODY_DDL = BODY_SCHEMA.simpleString()
 
+
+def enclosed(text: str) -> str:
+    """SQL for ``text`` as member ``body`` of an object."""
+    return f"""concat('{{"body":', {text}, ',"end":1}}')"""
+
+
+def names_infinity(text: str) -> str:
+    """SQL: an infinite number, which the parser takes but JSON lacks, stands outside of all strings."""
+    strings = r"""r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'"""
+    return (f"CASE WHEN contains({text}, 'INF') OR contains({text}, 'Infinity') "
+            f"THEN regexp_replace({text}, {strings}, '') RLIKE 'INF|Infinity' ELSE false END")
+
+
 _STAGES = [
-    [f"from_json(body, '{_BODY_DDL}', map({_OPTIONS_SQL})) AS _p", "body IS NULL AS _nobody"],
-    [f"(NOT _nobody AND _p IS NOT NULL AND _p.{CORRUPT_FIELD} IS NULL) AS _parsed", "_p.localita AS _loc"],
+    [f"from_json({enclosed('body')}, '{_BODY_DDL}', map({_OPTIONS_SQL})) AS _p", f"{names_infinity('body')} AS _infinite"],
+    [f"coalesce(_p.body IS NOT NULL AND _p.end = 1 AND _p.{CORRUPT_FIELD} IS NULL AND NOT _infinite, false) AS _parsed",
+     "_p.body.localita AS _loc"],
     ["_parsed", "_loc",
      "variant_get(_loc, '$.localita', 'variant') AS _city_v",
      "variant_get(_loc, '$.id', 'variant') AS _id_v",
@@ -140,7 +157,12 @@ _MISSING_METRIC = "NOT (" + " AND ".join(
 DERIVED_SQL = {
     "parsed": "_parsed",
     "city": f"CASE WHEN _parsed AND {_IS_CITY} THEN variant_get(_city_v, '$', 'string') END",
-    "payload_id": "CASE WHEN _parsed THEN variant_get(_id_v, '$', 'string') END",
+    "payload_id": (
+        "CASE WHEN NOT _parsed THEN NULL "
+        "WHEN schema_of_variant(_id_v) = 'DOUBLE' AND variant_get(_id_v, '$', 'double') % 1 = 0 "
+        "THEN coalesce(CAST(try_variant_get(_id_v, '$', 'decimal(38,0)') AS STRING), variant_get(_id_v, '$', 'string')) "
+        "ELSE variant_get(_id_v, '$', 'string') END"
+    ),
     "n_days": "CASE WHEN _parsed THEN _n_days END",
     "forecast_date": "try_to_date(variant_get(variant_get(_day0, '$.data', 'variant'), '$', 'string'), 'yyyy-MM-dd')",
     "min_temp": "variant_get(_tmin_v, '$', 'double')",

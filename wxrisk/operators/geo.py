@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from wxrisk.functions.geo import grid_cell, haversine_km, neighbour_cells, valid_position
 
-BROADCAST_BAND_LIMIT = 10_000
 BAND_BUCKET_M = 100.0
+EDGE_BUCKETS = (-10, 100)
 
 
 def pairs_within(left: DataFrame, right: DataFrame, radius_km: float,
@@ -108,32 +108,24 @@ def _band_match(alt, lo, hi):
     return (alt >= lo) & (hi.isNull() | (alt < hi))
 
 
-def altitude_band_join(cities: DataFrame, bands: DataFrame,
-                       broadcast_limit: int = BROADCAST_BAND_LIMIT,
-                       bucket_m: float = BAND_BUCKET_M,
-                       carry: list[str] | None = None) -> DataFrame:
+def _altitude_bucket(altitude):
+    """Bucket of BAND_BUCKET_M metres; all beyond EDGE_BUCKETS share the edge ones."""
+    low, high = EDGE_BUCKETS
+    return F.floor(F.least(F.greatest(altitude / BAND_BUCKET_M, F.lit(float(low))), F.lit(float(high)))).cast("int")
+
+
+def altitude_band_join(cities: DataFrame, bands: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One row per (city, band with lo <= altitude < hi); null hi is open.
     Cities matching no band keep one row with a null band_id (a left join).
 
-    The band table is broadcast only after its row count is checked against
-    ``broadcast_limit``; a larger table is joined by altitude buckets of
-    ``bucket_m`` metres (each band listed in the buckets it overlaps), an
-    equi-join plus the exact range condition. ``carry`` names further city
-    columns to keep.
+    Both sides meet on altitude buckets: each band is listed in the buckets it
+    overlaps, an equi-join plus the exact range condition. ``carry`` names
+    further city columns to keep.
     """
     carry = list(carry or [])
-    b = bands.select("band_id", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"))
-    c = cities.select("city", "altitude", *carry)
-    match = _band_match(F.col("altitude"), F.col("_lo"), F.col("_hi"))
-    if b.count() <= broadcast_limit:
-        joined = c.join(F.broadcast(b), match, "left")
-    else:
-        top = b.agg(F.max(F.coalesce("_hi", "_lo"))).first()[0] or 0.0
-        top_bucket = int(top // bucket_m) + 1
-        lo_b = F.floor(F.col("_lo") / bucket_m).cast("long")
-        hi_b = F.when(F.col("_hi").isNull(), F.lit(top_bucket)).otherwise(F.floor(F.col("_hi") / bucket_m)).cast("long")
-        bb = b.select("*", F.explode(F.sequence(lo_b, F.greatest(lo_b, hi_b))).alias("_bucket"))
-        # Altitudes above every finite band edge fall in the open band's last bucket.
-        cb = c.withColumn("_bucket", F.least(F.floor(F.col("altitude") / bucket_m).cast("long"), F.lit(top_bucket)))
-        joined = cb.join(bb, (cb["_bucket"] == bb["_bucket"]) & match, "left")
-    return joined.select("city", "altitude", "band_id", *carry)
+    first, last = _altitude_bucket(F.col("lo")), F.when(F.col("hi").isNull(), EDGE_BUCKETS[1]).otherwise(_altitude_bucket(F.col("hi")))
+    b = bands.where("lo is not null and (hi is null or lo < hi)").select(
+        "band_id", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), F.explode(F.sequence(first, last)).alias("_band_bucket"))
+    c = cities.select("city", "altitude", *carry, F.when(F.col("altitude").isNotNull(), _altitude_bucket(F.col("altitude"))).alias("_bucket"))
+    match = (F.col("_bucket") == F.col("_band_bucket")) & _band_match(F.col("altitude"), F.col("_lo"), F.col("_hi"))
+    return c.join(b, match, "left").select("city", "altitude", "band_id", *carry)

@@ -3,11 +3,9 @@
 The match is exact text equality: case, padding, Unicode form and any
 path-like prefix matter; a null question finds nothing. The snapshot has
 one row per city (per run), so a frequently asked city is a hot key on the
-lookup side only. The snapshot is materialised once and its row count
-checked: up to ``BROADCAST_ROWS`` it is broadcast, so the hot key never
-meets a shuffle; beyond that the lookups are spread over ``SALT_BUCKETS``
-salts (a hash of the lookup id) and each snapshot row is replicated once
-per salt, so one hot city is split over many tasks.
+lookup side only: a plain left join, which adaptive execution turns into a
+broadcast where the snapshot is small in bytes and whose hot partitions it
+splits otherwise.
 """
 
 from __future__ import annotations
@@ -16,43 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxrisk.schemas import FLAG_COLUMNS
-from wxrisk.session import checkpoint
 
 
-BROADCAST_ROWS = 2_000_000
-SALT_BUCKETS = 64
-
-
-def skew_safe_left_join(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]],
-                        spread_by: str, broadcast_rows: int = BROADCAST_ROWS,
-                        buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Left join ``left`` to a keyed table ``right`` on ``keys`` (pairs of
-    left, right column names), safe when a few keys carry most left rows.
-
-    ``right`` is checkpointed and counted; a small one is broadcast, a large
-    one is joined on (keys, salt) with the left side salted by a hash of the
-    unique column ``spread_by`` and the right side replicated per salt.
-    """
-    right = checkpoint(right)
-    cond_cols = [(left[lk] == right[rk]) for lk, rk in keys]
-    if right.count() <= broadcast_rows:
-        cond = cond_cols[0]
-        for c in cond_cols[1:]:
-            cond = cond & c
-        return left.join(F.broadcast(right), cond, "left")
-    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)))
-    salted_right = right.withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    cond = salted_left["_salt"] == salted_right["_rsalt"]
-    for lk, rk in keys:
-        cond = cond & (salted_left[lk] == salted_right[rk])
-    return salted_left.join(salted_right, cond, "left").drop("_salt", "_rsalt")
-
-
-def answer_lookups(lookups: DataFrame, snapshot: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def answer_lookups(lookups: DataFrame, snapshot: DataFrame) -> DataFrame:
     """lookup_id, city as asked, found and the four flags (null if not found)."""
     snap = snapshot.select(F.col("city").alias("_city"), F.lit(True).alias("_hit"), *FLAG_COLUMNS)
-    joined = skew_safe_left_join(lookups, snap, [("city", "_city")], "lookup_id", broadcast_rows)
-    return joined.select(
+    return lookups.join(snap, F.col("city") == F.col("_city"), "left").select(
         "lookup_id", "city", F.coalesce(F.col("_hit"), F.lit(False)).alias("found"), *FLAG_COLUMNS
     )
 
@@ -63,52 +30,36 @@ def _day(ts):
 
 
 def run_asof(lookups: DataFrame, published: DataFrame) -> DataFrame:
-    """(lookup_id, run_id): the greatest run published at or before asked_at.
+    """``lookups`` with run_id: the greatest run published at or before asked_at.
 
     An as-of join without pairing every lookup with every run: runs are
     reduced to a step function "best run published so far" (running max of
-    run_id in publication order, one row per run), then bucketed by UTC day.
-    A lookup meets only the publications of its own day (an equi-join on
-    the day) plus the state carried in from earlier days.
+    run_id in publication order, one row per run), then gathered by UTC day.
+    A lookup meets one row, that of its day, with the day's publications and
+    the state carried in from earlier days.
     """
-    steps = published.select(
-        "published_at",
-        F.max("run_id").over(
-            Window.orderBy("published_at", "run_id").rowsBetween(Window.unboundedPreceding, 0)
-        ).alias("best"),
-    ).withColumn("day", _day(F.col("published_at")))
-    day_end = steps.groupBy("day").agg(F.max("best").alias("day_best"))
-    asks = lookups.select("lookup_id", "asked_at", _day(F.col("asked_at")).alias("day"))
-    days = asks.select("day").distinct().join(day_end, "day", "full_outer")
-    carried = days.select(
-        "day",
-        F.max("day_best").over(
-            Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("carried"),
-    )
-    same_day = (
-        asks.join(steps.select("day", "published_at", "best"), "day")
-        .where(F.col("published_at") <= F.col("asked_at"))
-        .groupBy("lookup_id").agg(F.max("best").alias("today"))
-    )
-    return (
-        asks.join(carried, "day", "left").join(same_day, "lookup_id", "left")
-        .select("lookup_id", F.greatest("today", "carried").alias("run_id"))
-    )
-
-
-def answer_lookups_asof(lookups: DataFrame, history: DataFrame, published: DataFrame,
-                        broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    so_far = Window.orderBy("published_at", "run_id").rowsBetween(Window.unboundedPreceding, 0)
+    steps = published.where("published_at is not null").select("published_at", F.max("run_id").over(so_far).alias("best"))
+    by_day = steps.groupBy(_day(F.col("published_at")).alias("day")).agg(
+        F.max("best").alias("day_best"), F.collect_list(F.struct("published_at", "best")).alias("steps"))
+    asks = lookups.withColumn("day", _day(F.col("asked_at")))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = asks.select("day").distinct().join(by_day, "day", "full_outer").select(
+        "day", "steps", F.max("day_best").over(earlier).alias("carried"))
+    today = F.array_max(F.transform(
+        F.filter("steps", lambda s: s["published_at"] <= F.col("asked_at")), lambda s: s["best"]))
+    return asks.join(days, "day", "left").select(*lookups.columns, F.greatest(today, "carried").alias("run_id"))
+
+
+def answer_lookups_asof(lookups: DataFrame, history: DataFrame, published: DataFrame) -> DataFrame:
     """Each lookup answered with the run snapshot current when it was asked.
 
     ``history`` is (run_id, city, flags); ``published`` is (run_id, published_at).
     """
-    chosen = run_asof(lookups, published)
-    asks = lookups.select("lookup_id", "city").join(chosen, "lookup_id")
+    asks = run_asof(lookups.select("lookup_id", "city", "asked_at"), published)
     snap = history.select(F.col("run_id").alias("_run"), F.col("city").alias("_city"),
                           F.lit(True).alias("_hit"), *FLAG_COLUMNS)
-    joined = skew_safe_left_join(asks, snap, [("run_id", "_run"), ("city", "_city")], "lookup_id", broadcast_rows)
-    return joined.select(
+    return asks.join(snap, (F.col("run_id") == F.col("_run")) & (F.col("city") == F.col("_city")), "left").select(
         "lookup_id", F.col("run_id").cast("int").alias("run_id"), "city",
         F.coalesce(F.col("_hit"), F.lit(False)).alias("found"), *FLAG_COLUMNS,
     )

@@ -74,11 +74,13 @@ def predict_next_frost(model, features: DataFrame) -> DataFrame:
 
 
 def next_run_frost(run_metrics: DataFrame) -> DataFrame:
-    """Train on every pair of consecutive runs and predict the run after the latest."""
+    """Train on every pair of consecutive runs; predict the run after the latest
+    for every city, from the last run that has it."""
     feats = checkpoint(frost_features(run_metrics))
     latest = feats.agg(F.max("run_id")).first()[0]
     model = fit_frost_model(frost_training_rows(feats))
-    return predict_next_frost(model, feats.where(F.col("run_id") == latest))
+    last = feats.groupBy("city").agg(F.max_by(F.struct(*feats.columns), "run_id").alias("_r")).select("_r.*")
+    return predict_next_frost(model, last).withColumn("predict_run", F.lit(latest + 1).cast(feats.schema["run_id"].dataType))
 
 
 def normalise_label(c):

@@ -61,13 +61,14 @@ def city_metrics_merge(spark: SparkSession, base: str) -> DataFrame:
     return merge_city_metrics(spark, base, fresh_dir(spark, "city-metrics"))
 
 
-def backfill_snapshots(spark: SparkSession, base: str, root: str) -> DataFrame:
+def backfill_snapshots(spark: SparkSession, base: str, root: str, runs: list[int] | None = None) -> DataFrame:
     """Store one risk snapshot per run under ``root`` (partitioned by run_id).
 
     All pending runs are scored in one pass over the landed history; the
     write replaces only their run partitions (dynamic partition overwrite),
     and the runs are then appended to a completion log. A restart resumes
-    with the runs not yet logged; redoing a run replaces only that run.
+    with the runs not yet logged. ``runs`` names runs to do, or do again,
+    instead; only their snapshots are replaced.
     """
     data, log = f"{root}/snapshots", f"{root}/_done"
     try:
@@ -77,12 +78,14 @@ def backfill_snapshots(spark: SparkSession, base: str, root: str) -> DataFrame:
             raise
         done = set()
     metrics = run_metrics(spark, base)
-    if done:
+    if runs is not None:
+        metrics = metrics.where(F.col("run_id").isin(list(runs)))
+    elif done:
         metrics = metrics.where(~F.col("run_id").isin(sorted(done)))
     history = checkpoint(K.risk_per_run(metrics).select(*[f.name for f in HISTORY.fields]))
     pending = sorted(r["run_id"] for r in history.select("run_id").distinct().collect())
     if pending:
-        (history.repartition("run_id").sortWithinPartitions("city").write.mode("overwrite")
+        (history.repartitionByRange("run_id", "city").sortWithinPartitions("run_id", "city").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(data))
         spark.createDataFrame([(r,) for r in pending], DONE).coalesce(1).write.mode("append").json(log)
     try:

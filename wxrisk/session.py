@@ -49,8 +49,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for job output, from ``spark.checkpoint.dir``.
 
     When the session names no such folder, a fresh local scratch folder is
-    created and registered as the checkpoint directory, which is only
-    suitable for single-machine sessions.
+    created and registered as the checkpoint directory; only a session on
+    one machine may do so.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -58,6 +58,8 @@ def work_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all machines of the cluster share.")
     if not root:
         root = tempfile.mkdtemp(prefix="wxrisk-")
         spark.sparkContext.setCheckpointDir(root)

@@ -13,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wxrisk.operators.lookups import answer_lookups
 from wxrisk.schemas import CITY_LOOKUPS, LOOKUP_ANSWER
+from wxrisk.streaming.landing import file_stream
 
 
-def lookup_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(CITY_LOOKUPS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+def lookup_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    return file_stream(spark, CITY_LOOKUPS, source, max_files)
 
 
 def start_lookup_answers(lookups: DataFrame, snapshot: DataFrame, output: str, checkpoint: str,
