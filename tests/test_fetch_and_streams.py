@@ -2,6 +2,7 @@ import os
 import tempfile
 
 from wxrisk.plans import forecast, store
+from wxrisk.schemas import FORECAST_RESPONSES
 from wxrisk.sources.fetch import fetch_forecasts
 from wxrisk.sources.tables import forecast_responses, read_table
 from wxrisk.streaming import jobs
@@ -127,3 +128,25 @@ def test_views_do_not_depend_on_arrival_order(spark, odd):
     assert sorted(risk.read(spark).collect()) == sorted(forecast.risk_table(spark, odd).collect())
     total = sum(r["records"] for r in days.read(spark).collect())
     assert total == forecast.weather_metrics(spark, odd).count()
+
+
+def test_hourly_counts_take_each_request_once_and_drop_late_ones(spark):
+    import datetime as dt
+
+    from tests.test_payload_rules import body
+
+    # Made-up responses: (seq, hour fetched, t_min), landing in three batches.
+    day = dt.datetime(2026, 10, 1)
+    frost, mild = body('"A"', "-1"), body('"A"', "5")
+    batches = [
+        [(1, 0.5, frost), (1, 0.5, frost), (2, 0.6, mild), (3, 1.5, frost)],
+        [(2, 0.9, mild), (4, 0.7, frost), (5, 10.0, mild)],
+        [(6, 1.7, frost), (7, 30.0, mild), (8, 10.5, "{bad")],
+    ]
+    source, out = tempfile.mkdtemp(prefix="hours-in-"), tempfile.mkdtemp(prefix="hours-")
+    for rows in batches:
+        landed = [(seq, 1, "x", 200, text, 1, day + dt.timedelta(hours=h), day + dt.timedelta(hours=h)) for seq, h, text in rows]
+        spark.createDataFrame(landed, FORECAST_RESPONSES).write.mode("append").parquet(source)
+        got = jobs.run_hourly_counts(spark, source, out)
+    counts = {(r["window_start"] - day).total_seconds() / 3600: (r["records"], r["frost"]) for r in got.collect()}
+    assert counts == {0: (3, 2), 1: (1, 1), 10: (1, 0)}
