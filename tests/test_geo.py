@@ -52,3 +52,17 @@ def test_nearest_ties_pick_the_smaller_site(spark):
     sites = spark.createDataFrame([(9, 50.1, 1.0), (3, 50.1, 1.0), (5, 52.0, 1.0)], "site_id long, latitude double, longitude double")
     row = G.geo_nearest_join(cities, sites, 100.0).first()
     assert row["site_id"] == 3
+
+
+def test_nearest_equals_comparing_every_pair(spark):
+    # Made-up positions: a dense cluster, far ones, one out of range and a broken one.
+    cities = [(f"C{i}", 0.0, 50 + (i * 37 % 101) / 400, 1 + (i * 53 % 97) / 300) for i in range(60)]
+    cities += [("Far", 0.0, 50.8, 1.2), ("Alone", 0.0, -30.0, 1.0), ("Broken", 0.0, None, 1.0)]
+    sites = [(i, 50 + (i * 29 % 89) / 350, 1 + (i * 31 % 83) / 280) for i in range(50)]
+    got = {r["city"]: (r["site_id"], r["distance_km"]) for r in G.geo_nearest_join(
+        spark.createDataFrame(cities, "city string, altitude double, latitude double, longitude double"),
+        spark.createDataFrame(sites, "site_id long, latitude double, longitude double"), 100.0).collect()}
+    assert len(got) == len(cities)
+    for city, _, lat, lon in cities:
+        near = [] if lat is None else [(d, i) for i, a, b in sites if (d := _hav(lat, lon, a, b)) <= 100.0]
+        assert got[city][0] == (min(near)[1] if near else None)
