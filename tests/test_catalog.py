@@ -90,7 +90,7 @@ def test_catalog_duplicates(lines):
     want = {i: (len(v), len({f for f, _ in v}), sorted({n for _, n in v if n is not None}))
             for i, v in by_id.items() if len(v) >= 2}
     got = {r["id"]: (r["records"], r["files"], list(r["names"]))
-           for r in C.catalog_duplicates(C.catalog_scan(lines), lines).collect()}
+           for r in C.catalog_duplicates(C.catalog_scan(lines, ["file_name"])).collect()}
     assert got == want
 
 

@@ -3,8 +3,9 @@ import os
 import tempfile
 
 from wxrisk.operators import catalog as C
-from wxrisk.sources.catalog_files import read_catalog_files
-from wxrisk.sources.tables import catalog_lines
+from wxrisk.plans import catalog, daily, forecast
+from wxrisk.sources.catalog_files import read_catalog_lines
+from wxrisk.sources.tables import catalog_lines, city_lookups, forecast_responses, request_log
 
 
 def test_reader_matches_line_scan(spark, odd):
@@ -17,12 +18,10 @@ def test_reader_matches_line_scan(spark, odd):
     for name, content in by_file.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
             fh.write("\n".join(content) + "\n")
-    got = collections.Counter((r["file_name"], r["id_localita"], r["localita"])
-                              for r in read_catalog_files(spark, folder).collect())
-    files = {r["line_id"]: r["file_name"] for r in rows}
-    want = collections.Counter((files[r["line_id"]], r["id_localita"], r["localita"])
-                               for r in C.catalog_scan(lines).collect())
-    assert got == want
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")  # several splits for each file
+    got = read_catalog_lines(spark, folder).collect()
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(tuple(r) for r in got) == [(r["line_id"], r["file_name"], r["line_no"], r["line"]) for r in rows]
 
 
 def test_reader_on_made_up_files(spark):
@@ -32,9 +31,42 @@ def test_reader_on_made_up_files(spark):
         fh.write("﻿id_localita;localita\r\n0000007;Old Mill Field\r\n\r\n1000004;\"Hill; Upper\"\r\n1000005;\"Say \"\"Hi\"\"\"\r\n")
     with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8", newline="") as fh:
         fh.write("1000001;Skipped First\n1000002;Kept;extra\n1000003\n")
-    got = sorted((r["file_name"], r["id_localita"], r["localita"]) for r in read_catalog_files(spark, folder).collect())
+    got = sorted((r["file_name"], r["id_localita"], r["localita"]) for r in C.catalog_scan(read_catalog_lines(spark, folder), ["file_name"]).collect())
     assert got == sorted([
         ("a.csv", "0000007", "Old Mill Field"), ("a.csv", "1000004", "Hill; Upper"),
         ("a.csv", "1000005", 'Say "Hi"'),
         ("b.csv", "1000002", "Kept"), ("b.csv", "1000003", None),
     ])
+
+
+def test_answers_name_the_catalog_line_they_were_requested_for(spark, small):
+    folder, lines = tempfile.mkdtemp(prefix="catalog-files-"), catalog_lines(spark, small).orderBy("line_id").collect()
+    kept = lines[: len(lines) // 2]  # only the first half of the catalog is in the files
+    for name in {r["file_name"] for r in kept}:
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as out:
+            out.writelines(r["line"] + "\n" for r in kept if r["file_name"] == name)
+    answers = daily.traced_answers(spark, small, folder, tempfile.mkdtemp(prefix="answers-")).collect()
+
+    run = forecast.latest_run_id(spark, small)
+    places = {r["line_id"]: (r["file_name"], r["line_no"]) for r in kept if r["line_no"] > 1 and r["line"]}
+    sent = {r["seq"]: places[r["line_id"]] for r in request_log(spark, small).collect()
+            if r["run_id"] == run and r["line_id"] in places}
+    won = {}
+    for r in sorted(forecast.weather_metrics(spark, small).collect(), key=lambda r: r["seq"]):
+        if r["seq"] in sent:
+            won[r["city"]] = sent[r["seq"]]
+    asked = city_lookups(spark, small).collect()
+    assert {r["lookup_id"]: (r["found"], r["file_name"], r["line_no"]) for r in answers} == {
+        r["lookup_id"]: (r["city"] in won, *won.get(r["city"], (None, None))) for r in asked}
+    assert any(r["found"] for r in answers) and len(answers) == len(asked)
+
+
+def test_unanswered_listings_equal_plain_python(spark, small):
+    landed = {r["seq"] for r in forecast_responses(spark, small).select("seq").collect()}
+    listings = collections.defaultdict(list)
+    for r in request_log(spark, small).collect():
+        listings[r["run_id"], r["line_id"]].append(r)
+    want = {key: (max(rs, key=lambda r: r["seq"])["id"], len(rs), max(r["requested_at"] for r in rs))
+            for key, rs in listings.items() if not any(r["seq"] in landed for r in rs)}
+    got = {(r["run_id"], r["line_id"]): tuple(r)[2:] for r in catalog.run_completeness(spark, small).collect()}
+    assert want and got == want

@@ -1,5 +1,6 @@
 import os
 import tempfile
+import time
 
 from wxrisk.plans import forecast, store
 from wxrisk.schemas import FORECAST_RESPONSES
@@ -27,11 +28,25 @@ class FlakyTransport:
 
 def test_fetch_retries_and_reports_transport_errors(spark):
     req = spark.createDataFrame([(1, "a", "http://x/a"), (2, "b", "http://x/down")], "seq long, id string, url string")
-    got = {r["seq"]: r for r in fetch_forecasts(req, FlakyTransport, max_attempts=3, parallelism=2).collect()}
+    got = {r["seq"]: r for r in fetch_forecasts(req, FlakyTransport, max_attempts=3, parallelism=2, wait_seconds=0.1).collect()}
     assert got[1]["status"] == 200 and got[1]["attempt"] == 2
     assert got[2]["status"] is None and got[2]["body"] is None and got[2]["attempt"] == 3
 
 
+def test_a_call_that_hangs_is_given_up(spark):
+    class HangingTransport:
+        """Made-up service that answers one address only after a long time."""
+
+        def __call__(self, request):
+            if request["id"] == "slow":
+                time.sleep(30)
+            return 200, "{}"
+
+    asked = spark.createDataFrame([(1, "slow", "u"), (2, "fast", "u")], "seq long, id string, url string")
+    fetched = fetch_forecasts(asked, HangingTransport, max_attempts=2, parallelism=1, call_seconds=0.3, wait_seconds=0.1)
+    assert sorted((r["seq"], r["status"], r["attempt"]) for r in fetched.collect()) == [(1, None, 2), (2, 200, 1)]
+
+
 def _replay(spark, base, files):
     out = os.path.join(tempfile.mkdtemp(prefix="arrivals-"), "in")
     df = read_table(spark, base, "forecast_responses")

@@ -2,15 +2,31 @@ import datetime as dt
 import json
 import os
 import tempfile
+import uuid
 
 from wxrisk.operators import lookups as L
 from wxrisk.plans import history, store
 from wxrisk.schemas import RISK
-from wxrisk.sources.publish import DirectoryKeyValueClient, publish_documents
+from wxrisk.sources.publish import publish_documents
 from wxrisk.sources.store import SnapshotStore, export_jsonl
 from wxrisk.sources.tables import city_lookups, forecast_responses
 
 
+class FolderClient:
+    """A made-up store: each batch is a file of JSON Lines."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def put_many(self, items: list[tuple[str, str]]) -> None:
+        os.makedirs(self.folder, exist_ok=True)
+        with open(os.path.join(self.folder, f"{uuid.uuid4().hex}.json"), "w", encoding="utf-8") as out:
+            out.writelines(json.dumps({"key": key, "value": value}) + "\n" for key, value in items)
+
+    def close(self) -> None:
+        pass
+
+
 def _risk(spark, rows):
     return spark.createDataFrame(rows, RISK)
 
@@ -44,8 +60,8 @@ def test_jsonl_export_round_trip(spark, small):
 def test_publish_is_keyed_by_snapshot_and_city(spark):
     folder = tempfile.mkdtemp(prefix="kv-test-")
     docs = spark.createDataFrame([("A", '{"city":"A"}'), ("B", '{"city":"B"}')], "city string, doc string")
-    publish_documents(docs, "v1", lambda: DirectoryKeyValueClient(folder))
-    publish_documents(docs, "v1", lambda: DirectoryKeyValueClient(folder))
+    publish_documents(docs, "v1", lambda: FolderClient(folder))
+    publish_documents(docs, "v1", lambda: FolderClient(folder))
     kv = {r["key"]: r["value"] for r in spark.read.schema("key string, value string").json(folder).collect()}
     assert kv == {"risk:v1:A": '{"city":"A"}', "risk:v1:B": '{"city":"B"}', "risk:current": "v1"}
 

@@ -8,6 +8,8 @@ catalog order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,17 +27,18 @@ DEFAULT_FORECAST_BASE = "https://forecast.invalid/previsioni_localita"
 FORECAST_PATH_SUFFIX = "/1/en/daily/1?format=json2"
 
 
-def catalog_scan(lines: DataFrame) -> DataFrame:
+def catalog_scan(lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Catalog records: the first line of every file is skipped whatever it
     holds, empty lines are skipped, and each other line gives its first two
-    fields exactly as written (quotes removed)."""
+    fields exactly as written (quotes removed). Columns of ``lines`` named in
+    ``carried`` are kept."""
     text = strip_cr(F.col("line"))
     return (
         lines.where((F.col("line_no") != 1))
-        .select("line_id", text.alias("_text"))
+        .select("line_id", *carried, text.alias("_text"))
         .where(F.col("_text") != "")
         .select(
-            "line_id",
+            "line_id", *carried,
             csv_field(F.col("_text"), 0).alias("id_localita"),
             csv_field(F.col("_text"), 1).alias("localita"),
         )
@@ -78,11 +81,10 @@ def catalog_validation(lines: DataFrame) -> DataFrame:
     )
 
 
-def catalog_duplicates(records: DataFrame, lines: DataFrame) -> DataFrame:
+def catalog_duplicates(records: DataFrame) -> DataFrame:
     """Ids listed at least twice: listings, distinct files and distinct names."""
-    recs = records.join(lines.select("line_id", "file_name"), "line_id")
     return (
-        recs.groupBy(F.col("id_localita").alias("id"))
+        records.groupBy(F.col("id_localita").alias("id"))
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.count_distinct("file_name").alias("files"),
@@ -112,6 +114,24 @@ def catalog_ids_never_valid(records: DataFrame, valid: DataFrame, requests: Data
     )
 
 
+def unanswered_listings(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Listings (run_id, line_id) of which no request landed, with the id last
+    asked for, the number of requests and the time of the last."""
+    landed = responses.select("seq").distinct().withColumn("landed", F.lit(True))
+    return (
+        requests.join(landed, "seq", "left")
+        .groupBy("run_id", "line_id")
+        .agg(
+            F.max_by("id", "seq").alias("id"),
+            F.count(F.lit(1)).alias("requests"),
+            F.max("requested_at").alias("last_requested_at"),
+            F.max("landed").alias("landed"),
+        )
+        .where("landed IS NULL")
+        .drop("landed")
+    )
+
+
 def catalog_payload_mismatch(records: DataFrame, valid: DataFrame) -> DataFrame:
     """Catalog (id, name) pairs whose valid payloads name another city or id.
 

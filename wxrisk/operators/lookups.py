@@ -17,10 +17,13 @@ from wxrisk.schemas import FLAG_COLUMNS
 
 
 def answer_lookups(lookups: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """lookup_id, city as asked, found and the four flags (null if not found)."""
-    snap = snapshot.select(F.col("city").alias("_city"), F.lit(True).alias("_hit"), *FLAG_COLUMNS)
+    """lookup_id, city as asked, found, the four flags and any further columns
+    of the snapshot (null if not found)."""
+    told = [c for c in snapshot.columns if c != "city"]
+    snap = snapshot.select(F.col("city").alias("_city"), F.lit(True).alias("_hit"), *told)
+    lookups = lookups.select("lookup_id", "city")
     return lookups.join(snap, F.col("city") == F.col("_city"), "left").select(
-        "lookup_id", "city", F.coalesce(F.col("_hit"), F.lit(False)).alias("found"), *FLAG_COLUMNS
+        "lookup_id", "city", F.coalesce(F.col("_hit"), F.lit(False)).alias("found"), *told
     )
 
 

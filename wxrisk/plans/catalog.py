@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wxrisk.operators import catalog as C
 from wxrisk.plans.forecast import CLASSIFIED_RESPONSES_SQL, run_metrics
-from wxrisk.sources.tables import catalog_lines, forecast_responses
+from wxrisk.sources.tables import catalog_lines, forecast_responses, request_log
 
 
 def catalog_scan(spark: SparkSession, base: str) -> DataFrame:
@@ -31,8 +31,7 @@ def catalog_validation(spark: SparkSession, base: str) -> DataFrame:
 
 def catalog_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Ids listed more than once, with their files and names."""
-    lines = catalog_lines(spark, base)
-    return C.catalog_duplicates(C.catalog_scan(lines), lines)
+    return C.catalog_duplicates(C.catalog_scan(catalog_lines(spark, base), ["file_name"]))
 
 
 def catalog_ids_never_valid(spark: SparkSession, base: str) -> DataFrame:
@@ -42,6 +41,11 @@ def catalog_ids_never_valid(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def run_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Per run, the catalog listings none of whose requests got a landed response."""
+    return C.unanswered_listings(request_log(spark, base), forecast_responses(spark, base))
+
+
 def catalog_payload_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Catalog entries whose payload names another city or id."""
     valid = run_metrics(spark, base).withColumnRenamed("id", "payload_id")

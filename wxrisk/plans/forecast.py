@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxrisk.functions import flags
@@ -89,9 +89,11 @@ def risk_table(spark: SparkSession, base: str) -> DataFrame:
     return K.risk_table(K.latest_metrics_per_city(weather_metrics(spark, base)))
 
 
-def run_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Valid records with their run and requested id."""
-    cur = current(spark, base, VALIDATION)
+def run_metrics(spark: SparkSession, base: str, runs: Column | None = None) -> DataFrame:
+    """Valid records with their run and requested id. Only responses for which
+    the condition ``runs`` holds are read; it must take or leave whole runs."""
+    responses = forecast_responses(spark, base)
+    cur = R.current_described(responses if runs is None else responses.where(runs), VALIDATION)
     return R.valid_records(cur).select(
         "run_id", "seq", F.col("id").alias("requested_id"), "city",
         F.col("payload_id").alias("id"), *R.METRIC_COLUMNS,

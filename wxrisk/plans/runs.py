@@ -33,18 +33,16 @@ def merge_city_metrics(spark: SparkSession, base: str, table_root: str) -> DataF
 
     Every merged run is committed as a new table version labelled with the
     run, so a restart continues at the first run not yet merged and merging
-    a run again is a no-op. The landed history is parsed once; each round
-    then touches only that run's (run, city) rows and the current table.
+    a run again is a no-op. Only runs not yet merged are parsed, all in one
+    pass; each round then touches that run's rows and the current table.
     """
     store = SnapshotStore(spark, table_root, MERGED, with_jsonl=False, by_range=False)
     done = {int(x) for x in store.labels()}
-    updates = checkpoint(per_run_latest(run_metrics(spark, base)))
+    updates = checkpoint(per_run_latest(run_metrics(spark, base, ~F.col("run_id").isin(sorted(done)) if done else None)))
     runs = sorted(r["run_id"] for r in updates.select("run_id").distinct().collect())
     version = store.current_version()
     cols = [f.name for f in MERGED.fields]
     for run in runs:
-        if run in done:
-            continue
         upd = updates.where(F.col("run_id") == run).select(*cols)
         # Upsert as one aggregation: per city, the row of the newest run wins
         # (the stored row comes from an earlier run than the update).
@@ -77,11 +75,8 @@ def backfill_snapshots(spark: SparkSession, base: str, root: str, runs: list[int
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         done = set()
-    metrics = run_metrics(spark, base)
-    if runs is not None:
-        metrics = metrics.where(F.col("run_id").isin(list(runs)))
-    elif done:
-        metrics = metrics.where(~F.col("run_id").isin(sorted(done)))
+    wanted = F.col("run_id").isin(list(runs)) if runs is not None else ~F.col("run_id").isin(sorted(done)) if done else None
+    metrics = run_metrics(spark, base, wanted)
     history = checkpoint(K.risk_per_run(metrics).select(*[f.name for f in HISTORY.fields]))
     pending = sorted(r["run_id"] for r in history.select("run_id").distinct().collect())
     if pending:

@@ -3,9 +3,13 @@ exports, publishing and lookups against snapshots."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wxrisk.functions.flags import STANDARD, risk_flags
 from wxrisk.operators import documents as D
 from wxrisk.operators import lookups as L
 from wxrisk.operators import responses as R
@@ -17,8 +21,9 @@ from wxrisk.plans.forecast import (
     latest_run_id,
     weather_risk_for_run,
 )
+from wxrisk.schemas import ORIGIN, RISK
 from wxrisk.session import checkpoint, fresh_dir
-from wxrisk.sources.publish import DirectoryKeyValueClient, publish_documents
+from wxrisk.sources.publish import KeyValueClient, publish_documents
 from wxrisk.sources.store import SnapshotStore, export_jsonl
 from wxrisk.sources.tables import city_lookups, forecast_responses
 
@@ -26,7 +31,7 @@ DEFAULT_LOOKUP_CITY = "Port Ellery"
 
 
 def run_daily_job(spark: SparkSession, base: str, store_root: str, quarantine_root: str,
-                  run: int | None = None) -> tuple[str, DataFrame]:
+                  run: int | None = None, origins: DataFrame | None = None) -> tuple[str, DataFrame]:
     """The daily job for one run: quarantine the run's rejects with their
     reasons, and store the run's risk as the current snapshot (Parquet sorted
     by city, plus one JSON document per city). Returns (version, snapshot).
@@ -34,16 +39,22 @@ def run_daily_job(spark: SparkSession, base: str, store_root: str, quarantine_ro
     The run's responses are parsed once and reused for rejects and risk via
     a checkpoint in the session's checkpoint directory, which also cuts the
     lineage before the writes. Re-running a run yields the same snapshot.
+
+    ``origins`` names requests (seq) and the catalog lines they were made for
+    (file_name, line_no): only these count then, and each city keeps its line.
     """
     if run is None:
         run = latest_run_id(spark, base)
     src = forecast_responses(spark, base).where(F.col("run_id") == F.lit(run).cast("int"))
-    cur = checkpoint(R.current_described(src, VALIDATION))
+    cur, traced = R.current_described(src, VALIDATION), []
+    if origins is not None:
+        cur, traced = cur.join(origins, "seq"), ORIGIN.names
+    cur = checkpoint(cur)
     rejects = R.rejected_responses(cur).withColumn("run_id", F.lit(run).cast("int"))
     rejects.write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/run_id={run}")
-    metrics = R.valid_records(cur).select("seq", "city", F.col("payload_id").alias("id"), *R.METRIC_COLUMNS)
-    risk = K.risk_table(K.last_per_city(metrics))
-    store = SnapshotStore(spark, store_root)
+    won = K.latest_by(R.valid_records(cur), ["city"], "seq", [*R.METRIC_COLUMNS, *traced])
+    risk = won.select("city", *risk_flags(STANDARD), *traced)
+    store = SnapshotStore(spark, store_root, StructType(RISK.fields + [ORIGIN[c] for c in traced]))
     version = store.write(risk, label=f"run {run}")
     return version, store.read(version)
 
@@ -82,18 +93,12 @@ def risk_jsonl_export(spark: SparkSession, base: str) -> DataFrame:
     return export_jsonl(risk, fresh_dir(spark, "risk-jsonl"))
 
 
-def risk_store_publish(spark: SparkSession, base: str) -> DataFrame:
-    """Publish the snapshot's city documents to a key-value store.
-
-    With no store reachable, documents go to a folder-backed client; the
-    published keys and values are read back from it.
-    """
+def publish_snapshot(spark: SparkSession, base: str, client_factory: Callable[[], KeyValueClient]) -> int:
+    """Store the latest run's snapshot and publish its city documents to a
+    key-value store; returns their number."""
     store = _stored_latest(spark, base)
     version = store.current_version()
-    folder = fresh_dir(spark, "kv")
-    docs = D.risk_to_json(store.read(version))
-    publish_documents(docs, version, lambda: DirectoryKeyValueClient(folder))
-    return spark.read.schema("key string, value string").json(folder).dropDuplicates(["key"])
+    return publish_documents(D.risk_to_json(store.read(version)), version, client_factory)
 
 
 def current_snapshot(spark: SparkSession, base: str) -> DataFrame:

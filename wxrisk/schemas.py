@@ -79,7 +79,16 @@ RISK_PROFILES = _struct(
     ("updated_at", TimestampType()),
 )
 
+REQUEST_LOG = _struct(
+    ("seq", LongType()),
+    ("run_id", IntegerType()),
+    ("line_id", LongType()),
+    ("id", StringType()),
+    ("requested_at", TimestampType()),
+)
+
 TABLES = {
+    "request_log": REQUEST_LOG,
     "catalog_lines": CATALOG_LINES,
     "forecast_responses": FORECAST_RESPONSES,
     "metric_docs": METRIC_DOCS,
@@ -89,9 +98,6 @@ TABLES = {
     "risk_profiles": RISK_PROFILES,
 }
 
-# The catalog as records: id and name, both text.
-CATALOG_RECORD = _struct(("id_localita", StringType()), ("localita", StringType()))
-
 # One metric record per city, as extracted from a valid forecast.
 CITY_METRICS = _struct(
     ("city", StringType()),
@@ -112,6 +118,9 @@ RISK = _struct(
     ("wind_kmh", LongType()),
 )
 
+# The catalog line that a record was requested for.
+ORIGIN = _struct(("file_name", StringType()), ("line_no", IntegerType()))
+
 RISK_COLUMNS = ["city", "min_temp", "max_temp", "radiations", "wind_kmh"]
 FLAG_COLUMNS = ["min_temp", "max_temp", "radiations", "wind_kmh"]
 HAZARD_NAMES = {"min_temp": "frost", "max_temp": "heat", "radiations": "uv", "wind_kmh": "wind"}

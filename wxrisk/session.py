@@ -17,34 +17,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(
-    master: str = "local[*]",
-    app_name: str = "wxrisk",
-    shuffle_partitions: int = 8,
-    extra: dict[str, str] | None = None,
-) -> SparkSession:
-    """A session with the settings the jobs are tuned for.
-
-    AQE re-plans joins and coalesces partitions at runtime; skew-join
-    splitting guards the hot city and hot location id. Sessions created
-    elsewhere work too; these settings are recommendations, not requirements.
-    """
-    builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.ui.enabled", "false")
-    )
-    for key, value in (extra or {}).items():
-        builder = builder.config(key, value)
-    return builder.getOrCreate()
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job output, from ``spark.checkpoint.dir``.
 

@@ -3,9 +3,9 @@
 The transport is a caller-supplied factory returning a callable
 ``transport(request) -> (status, body)``; ``request`` is the request row as
 a dict (``seq``, ``id``, ``url`` and any extra columns). Credentials live in
-the transport, never in columns or plans. A transport error gives a null
-status after the retries; 429 and 5xx answers are retried up to
-``max_attempts`` times.
+the transport, never in columns or plans. Failed calls and 429 or 5xx answers
+are tried again, up to ``max_attempts`` times; a request that fails to the end
+has a null status.
 
 Lazy plans re-run side effects, so the fetched rows are landed once
 (``land_responses``) and every later step reads the landed table.
@@ -13,6 +13,9 @@ Lazy plans re-run side effects, so the fetched rows are landed once
 
 from __future__ import annotations
 
+import queue
+import threading
+import time
 from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
@@ -28,16 +31,37 @@ FETCHED_SCHEMA = "seq long, id string, url string, status int, body string, atte
 Transport = Callable[[Mapping], tuple]
 
 
+def answer_within(transport: Transport, request: Mapping, seconds: float) -> tuple:
+    """The transport's (status, body); both null when it fails or takes longer."""
+    answers: queue.SimpleQueue = queue.SimpleQueue()
+
+    def call() -> None:
+        try:
+            answers.put(transport(request))
+        except Exception:
+            answers.put((None, None))
+
+    threading.Thread(target=call, daemon=True).start()
+    try:
+        return answers.get(timeout=seconds)
+    except queue.Empty:
+        return None, None
+
+
 def fetch_forecasts(
     requests: DataFrame,
     transport_factory: Callable[[], Transport],
     max_attempts: int = 3,
     parallelism: int | None = None,
+    call_seconds: float = 60.0,
+    wait_seconds: float = 1.0,
 ) -> DataFrame:
     """One fetched row per request: status, body, attempts used, fetch time.
 
     ``parallelism`` (default: the session's cores) caps the number of
-    concurrent connections; requests are spread round-robin over them.
+    concurrent connections; requests are spread round-robin over them. A call
+    may take ``call_seconds``. The requests of a batch that failed are tried
+    again together, after a wait that starts at ``wait_seconds`` and doubles.
     """
     parallelism = parallelism or requests.sparkSession.sparkContext.defaultParallelism
     ship_local_code()
@@ -45,24 +69,21 @@ def fetch_forecasts(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
         for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                status, body, used = None, None, 0
-                for used in range(1, max_attempts + 1):
-                    try:
-                        status, body = transport(rec)
-                    except Exception:
-                        status, body = None, None
-                        continue
-                    if status in RETRY_STATUSES and used < max_attempts:
-                        continue
+            pending, fetched = pdf.to_dict("records"), []
+            for attempt in range(1, max_attempts + 1):
+                failed = []
+                for request in pending:
+                    status, body = answer_within(transport, request, call_seconds)
+                    if attempt < max_attempts and (status is None or status in RETRY_STATUSES):
+                        failed.append(request)
+                    else:
+                        fetched.append((request["seq"], request["id"], request["url"], status, body, attempt,
+                                        pd.Timestamp.now(tz="UTC")))
+                pending = failed
+                if not pending:
                     break
-                out.append({
-                    "seq": rec["seq"], "id": rec["id"], "url": rec["url"],
-                    "status": status, "body": body, "attempt": used,
-                    "fetched_at": pd.Timestamp.now(tz="UTC"),
-                })
-            yield pd.DataFrame(out, columns=["seq", "id", "url", "status", "body", "attempt", "fetched_at"])
+                time.sleep(wait_seconds * 2 ** (attempt - 1))
+            yield pd.DataFrame(fetched, columns=["seq", "id", "url", "status", "body", "attempt", "fetched_at"])
 
     return requests.repartition(parallelism).mapInPandas(run, FETCHED_SCHEMA)
 

@@ -9,9 +9,6 @@ every partition succeeded, so readers never follow a half-published snapshot.
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
 from collections.abc import Callable, Iterable
 from typing import Protocol
 
@@ -63,24 +60,3 @@ def publish_documents(
     finally:
         pointer.close()
     return docs.count()
-
-
-class DirectoryKeyValueClient:
-    """A key-value client that appends each batch as one JSON Lines file in a
-    shared folder; for offline runs and tests where no store is reachable.
-    The folder's contents read back with ``spark.read.json``."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def put_many(self, items: list[tuple[str, str]]) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        name = os.path.join(self.folder, f"batch-{uuid.uuid4().hex}.json")
-        tmp = name + ".tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for key, value in items:
-                fh.write(json.dumps({"key": key, "value": value}, ensure_ascii=False) + "\n")
-        os.replace(tmp, name)
-
-    def close(self) -> None:
-        pass

@@ -46,3 +46,7 @@ def altitude_bands(spark: SparkSession, base: str) -> DataFrame:
 
 def risk_profiles(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "risk_profiles")
+
+
+def request_log(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "request_log")

@@ -10,11 +10,11 @@ micro-batch
 3. recomputes the partial results of the runs it touches only, reading
    just those run partitions of the parsed log (the latest fetch of each
    seq wins, so refetches and late rows are handled in any arrival order),
-4. stores a new version of the partials table (one row per run and key,
-   bounded by runs x keys, not by data volume), and
-5. stores a new version of the view combined from the partials.
-Both stores switch versions atomically, so readers never see a half
-update, and a replayed batch recomputes the same partials.
+4. replaces the partial results of those runs (one row per run and key,
+   partitioned by run_id), and
+5. stores a new version of the view combined from all partials.
+Readers see whole versions of the view only, and a replayed batch replaces
+the same partials again.
 """
 
 from __future__ import annotations
@@ -111,7 +111,6 @@ class IncrementalView:
         self.combine = combine
         self.partial_schema = partial_schema
         self.schema = schema
-        self._versions: dict[str, str | None] = {}
 
     @property
     def landing(self) -> str:
@@ -124,14 +123,17 @@ class IncrementalView:
     def store(self, spark) -> SnapshotStore:
         return SnapshotStore(spark, f"{self.root}/view", self.schema, self.key, with_jsonl=False, by_range=False)
 
-    def partials_store(self, spark) -> SnapshotStore:
-        return SnapshotStore(spark, f"{self.root}/partials", self.partial_schema, "run_id",
-                             with_jsonl=False, by_range=False)
+    def replace_partials(self, log_runs: DataFrame, runs: list[int]) -> DataFrame:
+        """Replace the partial results of ``runs``; returns those of all runs.
 
-    def _current(self, name: str, store: SnapshotStore) -> str | None:
-        if name not in self._versions:
-            self._versions[name] = store.current_version()
-        return self._versions[name]
+        One row without a key stands for each run, so that a run left with
+        no valid record replaces its earlier results too."""
+        spark, path = log_runs.sparkSession, f"{self.root}/partials"
+        marks = spark.createDataFrame([(run,) for run in runs], "run_id int").coalesce(1)
+        fresh = self.partial(log_runs).unionByName(marks, allowMissingColumns=True)
+        (fresh.select(*self.partial_schema.names).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
+        return spark.read.schema(self.partial_schema).parquet(path).where(F.col(self.key).isNotNull())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -145,15 +147,8 @@ class IncrementalView:
         append_new(rows, self.landing, key, runs)
         append_new(R.describe(rows, PARSED), self.parsed_log, key, runs)
         log_runs = _read_any(spark, self.parsed_log).where(F.col("run_id").isin(runs))
-        fresh = self.partial(log_runs).select(*[f.name for f in self.partial_schema.fields])
-        pstore = self.partials_store(spark)
-        old = self._current("partials", pstore)
-        kept = pstore.read(old).where(~F.col("run_id").isin(runs)) if old else None
-        partials = fresh if kept is None else kept.unionByName(fresh)
-        self._versions["partials"] = pstore.write(partials, label=f"batch {batch_id}")
-        view = self.combine(pstore.read(self._versions["partials"]))
-        self._versions["view"] = self.store(spark).write(
-            view.select(*[f.name for f in self.schema.fields]), label=f"batch {batch_id}")
+        view = self.combine(self.replace_partials(log_runs, runs))
+        self.store(spark).write(view.select(*self.schema.names), label=f"batch {batch_id}")
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
