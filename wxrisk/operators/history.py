@@ -79,3 +79,16 @@ def ongoing_streaks(episodes: DataFrame, latest_run: int | None) -> DataFrame:
             "city", "hazard", F.col("first_run").alias("since_run"), "runs")
     return episodes.where(F.col("last_run") == F.lit(latest_run)).select(
         "city", "hazard", F.col("first_run").alias("since_run"), "runs")
+
+
+def differences(before: DataFrame, after: DataFrame, keys: list[str], names: tuple[str, str]) -> DataFrame:
+    """How ``after`` differs from ``before``, two risk tables with unique
+    ``keys``: rows 'added', 'removed' or 'changed' (at least one flag), with the
+    flags of both under the two ``names``. Equal rows are absent."""
+    sides = [risk.select(*keys, F.lit(True).alias(name), *[F.col(c).alias(f"{name}_{c}") for c in FLAG_COLUMNS])
+             for name, risk in zip(names, (before, after))]
+    old, new = names
+    differs = ~F.struct(*[f"{old}_{c}" for c in FLAG_COLUMNS]).eqNullSafe(F.struct(*[f"{new}_{c}" for c in FLAG_COLUMNS]))
+    change = F.when(F.col(old).isNull(), "added").when(F.col(new).isNull(), "removed").when(differs, "changed")
+    return (sides[0].join(sides[1], keys, "full_outer").withColumn("change", change).where("change IS NOT NULL")
+            .select(*keys, "change", *[f"{name}_{c}" for name in names for c in FLAG_COLUMNS]))

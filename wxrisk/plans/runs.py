@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from wxrisk.operators import responses as R
 from wxrisk.operators import risk as K
-from wxrisk.plans.forecast import CLASSIFIED_RESPONSES_SQL, run_metrics
+from wxrisk.operators.history import differences
+from wxrisk.plans.forecast import CLASSIFIED_RESPONSES_SQL, VALIDATION, latest_run_id, run_metrics
 from wxrisk.schemas import CITY_METRICS, RISK
 from wxrisk.session import checkpoint, fresh_dir
 from wxrisk.sources.store import SnapshotStore
+from wxrisk.sources.tables import forecast_responses
 
 MERGED = StructType(
     [CITY_METRICS["city"], StructField("run_id", IntegerType(), True)]
@@ -96,6 +99,28 @@ def risk_backfill_history_stored(spark: SparkSession, base: str) -> DataFrame:
     return backfill_snapshots(spark, base, fresh_dir(spark, "backfill"))
 
 
+def late_landing_corrections(spark: SparkSession, base: str, hours: int = 6) -> DataFrame:
+    """Per run, the cities whose risk changed through responses that landed more
+    than ``hours`` after the run's first fetch, when its snapshot was due."""
+    responses = forecast_responses(spark, base)
+    due = responses.groupBy("run_id").agg((F.min("fetched_at") + F.make_dt_interval(hours=F.lit(hours))).alias("due"))
+    landed = checkpoint(R.describe(responses, VALIDATION))
+    first, final = (K.risk_per_run(R.valid_records(R.latest_per_seq(rows)))
+                    for rows in (landed.join(due, "run_id").where("landed_at <= due").drop("due"), landed))
+    return differences(first, final, ["run_id", "city"], ("first", "final"))
+
+
+def stored_snapshot_changes(spark: SparkSession, base: str, old: int | None = None, new: int | None = None) -> DataFrame:
+    """How the stored snapshot of run ``new`` differs from that of run ``old``;
+    by default the latest run and the one before it."""
+    runs = forecast_responses(spark, base)
+    new = latest_run_id(spark, base) if new is None else new
+    old = runs.where(F.col("run_id") < F.lit(new).cast("int")).agg(F.max("run_id")).first()[0] if old is None else old
+    stored = backfill_snapshots(spark, base, fresh_dir(spark, "snapshots"), [r for r in (old, new) if r is not None])
+    before, after = (stored.where(F.col("run_id") == F.lit(r).cast("int")) for r in (old, new))
+    return differences(before, after, ["city"], ("old", "new"))
+
+
 CITY_METRICS_MERGE_SQL = CLASSIFIED_RESPONSES_SQL + """
 SELECT city, run_id, seq, payload_id AS id, min_temp, max_temp, radiations, wind_kmh FROM (
   SELECT *, row_number() OVER (PARTITION BY city ORDER BY seq DESC) AS rn
