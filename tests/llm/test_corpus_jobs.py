@@ -56,6 +56,16 @@ def test_near_duplicates(documents, nothing):
     assert similar.near_duplicates(nothing).count() == 0
 
 
+def test_longer_variant_of_a_text_with_copies(spark):
+    """The copies make the text's own shingles frequent, so the variant's rarest are those it has alone."""
+    for words in (500, 1000, 3000):
+        text = " ".join(f"w{n}" for n in range(words))
+        longer = text + "".join(f" more{n}" for n in range(words * 18 // 100))
+        rows = [(i, text) for i in range(12)] + [(12, longer), (13, longer.replace("w", "v"))]
+        got = similar.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+        assert {r["doc_id"]: r["component_id"] for r in got} == dict.fromkeys(range(13), 0) | {13: 13}
+
+
 def test_url_rules(spark):
     rules = urls.site_rules(spark, [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/")])
     cases = {

@@ -6,10 +6,9 @@ shingles reaches a threshold. The join loses no link:
 1. Texts with equal shingle sets become one class, so exact copies are
    compared once, however many there are.
 2. Every set names its rarest shingles, so many that two similar sets must
-   share one of them (prefix filter). Sets that share none are done.
-   Two similar sets share most of them, not just one: shingles are ordered by
-   hash, so sharing far fewer has a chance below 1e-12. Texts that only quote a
-   passage from each other are done here, too.
+   share a twentieth of their size among them (prefix filter), in whatever order
+   shingles are. Sets that share fewer are done, and so are most texts that only
+   quote a passage from each other.
 3. The others are partitioned into groups of similar sets of bounded size. The
    token-group matrix tells which groups hold a shingle; only groups that
    share one meet.
@@ -40,6 +39,9 @@ GROUP_SHINGLES = 500_000
 #: The most frequent shingles, which order all others before them. The order
 #: alone depends on this bounded list, never the result.
 FREQUENT = 100_000
+#: A set names one shingle more than the prefix filter needs for each so many it
+#: has, and similar sets share as many more.
+SPARE_EVERY = 20
 _FLUSH = 4_000_000
 #: Bits of the filter that keeps most unwanted texts out of a shuffle. It bounds
 #: the broadcast to one row for 64 bits; a fuller filter lets more texts through.
@@ -91,7 +93,8 @@ def _describe(size: int):
 
 
 def _prefixes(size: int, percent: int, frequent: np.ndarray, order: np.ndarray):
-    """Each set's rarest shingles: of n, as many as a similar set could lack, and one."""
+    """Each set's rarest shingles: of n, as many as a similar set could lack, and
+    those that both must then share."""
 
     def run(batches):
         done, out, held = set(), [], 0
@@ -107,7 +110,7 @@ def _prefixes(size: int, percent: int, frequent: np.ndarray, order: np.ndarray):
                 often = frequent[at] == shingles
                 rest = at[often]
                 shingles = np.concatenate([shingles[~often], frequent[rest[np.argsort(order[rest])]]])
-            first = shingles[: n - (percent * n + 99) // 100 + 1].view(np.int64)
+            first = shingles[: n - (percent * n + 99) // 100 + 1 + n // SPARE_EVERY].view(np.int64)
             out.append((first, *(np.full(len(first), x, np.int64) for x in (*name, n))))
             held += len(first)
             if held >= 200_000:
@@ -228,9 +231,10 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = SHINGLE
 
 def _least_shared(percent: int) -> Column:
     """How many of its rarest shingles a set of ``n`` shares with any similar set:
-    by Hoeffding's bound, fewer have a chance below 1e-12 (exp(-2 * 13.9))."""
-    rarest = F.col("n") - F.floor((percent * F.col("n") + 99) / 100) + 1
-    return F.greatest(F.lit(1), F.floor(F.lit(percent / 100 - 0.1) * rarest - F.sqrt(13.9 * rarest)))
+    as many as the smaller of the two has to spare, which has ``percent`` % of n
+    at least."""
+    smallest = F.floor((percent * F.col("n") + 99) / 100)
+    return 1 + F.floor(smallest / SPARE_EVERY)
 
 
 def _perhaps_in(documents: DataFrame, wanted: DataFrame) -> DataFrame:
