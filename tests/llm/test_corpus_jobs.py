@@ -155,10 +155,10 @@ def test_shards(documents, nothing):
     assert sharding.shards(nothing, root, root).count() == 0
 
 
-def test_repeated_passages(documents, nothing):
-    data = [(t or "").encode() for t in TEXTS]
+def check_cuts(documents, texts):
+    data = [(t or "").encode() for t in texts]
     often = Counter(d[i : i + 400] for d in data for i in range(len(d) - 399))
-    for r in repeats.without_repeats(documents).collect():
+    for r in documents.collect():
         own = data[r["doc_id"]]
         gone = bytearray(len(own))
         for i in range(len(own) - 399):
@@ -167,9 +167,23 @@ def test_repeated_passages(documents, nothing):
         kept = bytes(b for b, g in zip(own, gone) if not g)
         assert (r["n_removed"], r["kept_sha256"]) == (sum(gone), hashlib.sha256(kept).hexdigest())
         assert r["n_spans"] == len(re.findall(b"\1+", bytes(gone)))
+
+
+def test_repeated_passages(documents, nothing):
+    check_cuts(repeats.without_repeats(documents), TEXTS)
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_passage_in_many_different_texts(spark):
+    """No Python group holds all the surroundings of a passage, which grow with the corpus."""
+    passage = "".join(RANDOM.choice(list("abcdefgh"), 450))
+    edges = ["".join(RANDOM.choice(list("ijklmnop"), 300)) for _ in range(400)]
+    texts = [edges[2 * i] + passage + edges[2 * i + 1] for i in range(200)]
+    cut = repeats.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert "FlatMapGroups" not in cut._jdf.queryExecution().toString()
+    check_cuts(cut, texts)
+
+
 def test_documents_across_token_files(spark, tmp_path):
     tokens = RANDOM.integers(0, 40, 400).astype("<u2")
     for i, part in enumerate(np.split(tokens, [3, 50, 51, 300])):

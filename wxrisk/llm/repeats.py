@@ -9,7 +9,8 @@ have equal cores, so only places that share a core can hold a repeated window:
 1. Texts that are equal as a whole are repeats as a whole.
 2. Places are grouped by core. Places whose whole surroundings are equal are
    repeats; one of them stands for all in what follows.
-3. Where surroundings differ, all their windows are compared by hash.
+3. Where surroundings differ, the hashes of all their windows are counted as rows,
+   so that a passage may stand in any number of different texts.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ LENGTH = 400
 _GRAM, _CORE, _STEP = 32, 300, 100
 _BASE = 0xA0761D6478BD642F
 _INVERSE = pow(_BASE, -1, 1 << 64)
-PLACES_A_GROUP = 4000
+_FLUSH = 500_000
 
 
 def _key(data: np.ndarray) -> int:
@@ -95,34 +96,30 @@ def _all_places(batches):
             yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*rows)], names=["core", "around", "key", "n", "at"])
 
 
-def _surroundings(batches):
-    """The bytes around every wanted place of a text, once for each."""
+def _place_windows(batches):
+    """The hash of every window around every wanted place of a text, and how far
+    before the place it starts."""
+    names, back = ["core", "window", "key", "at", "before"], np.arange(_STEP)
+    out, held = [], 0
     for batch in batches:
-        rows = []
         for part, i, data in _texts(iter([batch])):
-            if _key(data) == part.column("key")[i].as_py():
-                for place in part.column("places")[i].as_py():
-                    low = max(0, place["at"] - _STEP + 1)
-                    rows.append((place["core"], part.column("key")[i].as_py(), len(data), place["at"], place["at"] - low, data[low : place["at"] + LENGTH].tobytes()))
-        kinds = [pa.int64()] * 5 + [pa.binary()]
-        yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 6, kinds)], names=["core", "key", "n", "at", "before", "bytes"])
-
-
-def _repeated(table: pa.Table) -> pa.Table:
-    """The part of each place's surroundings that its repeated windows cover."""
-    core, key, n, at, before = (table.column(c).to_numpy() for c in ("core", "key", "n", "at", "before"))
-    parts = table.column("bytes").to_pylist()
-    ends = np.cumsum([0, *map(len, parts)])
-    hashes, back = _Hashes(np.frombuffer(b"".join(parts), np.uint8)), np.arange(_STEP)
-    start = (ends[:-1] + before)[:, None] - back[None, :]
-    there = (back[None, :] <= before[:, None]) & (start + LENGTH <= ends[1:, None])
-    row, x = np.nonzero(there)
-    same = mix(hashes(start[row, x], start[row, x] + LENGTH) + core[row].view(np.uint64) * np.uint64(31) + x.astype(np.uint64))
-    _, which, often = np.unique(same, return_inverse=True, return_counts=True)
-    row, x = row[often[which] > 1], x[often[which] > 1]
-    rows, first = np.unique(row, return_index=True)
-    last = np.append(first[1:], len(row)) - 1 if len(rows) else first
-    return pa.table({"key": key[rows], "n": n[rows], "low": at[rows] - x[last], "high": at[rows] - x[first] + LENGTH})
+            key, wanted = part.column("key")[i].as_py(), part.column("places")[i].values
+            if _key(data) != key:
+                continue
+            hashes = _Hashes(data)
+            core, at = (wanted.field(c).to_numpy() for c in ("core", "at"))
+            for k in range(0, len(at), _FLUSH // _STEP):
+                start = at[k : k + _FLUSH // _STEP, None] - back
+                row, x = np.nonzero((start >= 0) & (start + LENGTH <= len(data)))
+                start = start[row, x]
+                same = mix(hashes(start, start + LENGTH) + x.astype(np.uint64))
+                out.append((core[k + row], same.view(np.int64), np.full(len(row), key), at[k + row], x))
+                held += len(row)
+                if held >= _FLUSH:
+                    yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], names=names)
+                    out, held = [], 0
+    if out:
+        yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], names=names)
 
 
 def _cut(batches):
@@ -174,13 +171,15 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     several = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
     wanted = kinds.join(several, "core").select("one.key", F.struct("core", "one.at").alias("place"))
     wanted = stored(wanted.groupBy("key").agg(F.collect_list("place").alias("places")), "wanted-places")
-    groups = 1 + (wanted.agg(F.sum(F.size("places"))).first()[0] or 0) // PLACES_A_GROUP
     keyed = stored(documents.mapInArrow(_with_key, "doc_id long, key long, text string"), "keyed-texts")
     around = keyed.join(wanted, "key").dropDuplicates(["key"]).select("key", "places", "text").mapInArrow(
-        _surroundings, "core long, key long, n long, at long, before long, bytes binary")
-    compared = around.groupBy(F.pmod("core", F.lit(groups)).alias("part")).applyInArrow(_repeated, "key long, n long, low long, high long")
+        _place_windows, "core long, window long, key long, at long, before long")
+    around = stored(around, "windows-of-places")
+    often = around.groupBy("core", "window").agg(F.count("*").alias("times")).where("times > 1").select("core", "window")
+    compared = around.join(often, ["core", "window"]).groupBy("key", "at").agg(F.max("before").alias("most"), F.min("before").alias("least")).select(
+        "key", (F.col("at") - F.col("most")).alias("low"), (F.col("at") - F.col("least") + LENGTH).alias("high"))
 
-    spans = copied.union(equal).union(compared).groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    spans = copied.union(equal).drop("n").union(compared).groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     return keyed.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
