@@ -192,3 +192,20 @@ def test_documents_across_token_files(spark, tmp_path):
     got = token_files.document_tokens(spark, str(tmp_path), separator=0).orderBy("path", "ends_at").toPandas()
     assert got[got["ends_at"].notna()]["n_tokens"].tolist() == (np.diff(ends, prepend=-1) - 1).tolist()
     assert got[got["ends_at"].isna()]["n_tokens"].sum() == len(tokens) - 1 - ends[-1]
+
+
+def test_token_files_longer_than_spark_reads_whole(spark, tmp_path, monkeypatch):
+    """Ranges are read on their own: a limit on whole files, set low here, does not apply."""
+    monkeypatch.setattr(token_files, "RANGE_BYTES", 64, raising=False)
+    tokens = RANDOM.integers(0, 60, 3000).astype("<u4")
+    tokens[500:700] = 7
+    for i, part in enumerate(np.split(tokens, [1000, 1000, 1016])):
+        (tmp_path / f"part {i}%20.bin").write_bytes(part.tobytes())
+    ends = np.flatnonzero(tokens == 0)
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 100)
+    try:
+        got = token_files.document_tokens(spark, str(tmp_path), separator=0, width=4).orderBy("path", "ends_at").toPandas()
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert got[got["ends_at"].notna()]["n_tokens"].tolist() == (np.diff(ends, prepend=-1) - 1).tolist()
+    assert got[got["ends_at"].isna()]["n_tokens"].sum() == len(tokens) - 1 - ends[-1]
