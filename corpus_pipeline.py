@@ -27,10 +27,20 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = stored(similar.near_duplicates(docs), "groups-of-duplicates")
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates, with the smallest id there is.
+
+    Rows are told apart by id and text, as ids may be missing or stand for
+    several texts. Blank texts are nobody's duplicates and stay.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    blank = ~F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
+    written = keyed.where(~blank)
+    groups = stored(similar.near_duplicates(written.select(F.col("row_key").alias("doc_id"), "text")), "groups-of-duplicates")
+    ids = written.select("row_key", "doc_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).getField("row_key")
+    kept = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct().join(ids, "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    rows = written.join(kept.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return rows.unionByName(keyed.where(blank)).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

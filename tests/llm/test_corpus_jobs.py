@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from wxrisk.llm import contamination, language, packing, privacy, quality, repeats, sharding, similar, token_files, urls
 from wxrisk.llm.tokens import default_ranks, encoding, ids
 
@@ -66,6 +67,14 @@ def test_longer_variant_of_a_text_with_copies(spark):
         assert {r["doc_id"]: r["component_id"] for r in got} == dict.fromkeys(range(13), 0) | {13: 13}
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    other = PROSE.replace("word", "other")
+    rows = [(5, PROSE), (5, PROSE), (None, PROSE), (7, near(PROSE, 60)), (7, other), (None, "no id"), (None, "no id"), (8, None), (None, " "), (None, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()]
+    assert Counter(got) == Counter([(5, PROSE), (7, other), (None, "no id"), (8, None), (None, " "), (None, " ")])
+
+
 def test_url_rules(spark):
     rules = urls.site_rules(spark, [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/")])
     cases = {
