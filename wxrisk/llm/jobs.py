@@ -7,8 +7,9 @@ run would use, to the whole of the table it is for.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wxrisk.llm import contamination, language, packing, privacy, quality, repeats, sharding, similar, urls
+from wxrisk.llm import contamination, language, packing, privacy, quality, repeats, scoring, sharding, similar, urls, whitening
 from wxrisk.llm.tokens import default_ranks
 
 #: Sites to block or allow, with their subdomains; the longest rule that fits wins.
@@ -63,3 +64,14 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents without the long passages that occur more than once."""
     return repeats.without_repeats(_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's place along the four main components."""
+    rows = whitening.whitened(_table(spark, tables_dir, "embeddings"))
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, going by labelled ones."""
+    return scoring.judged(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
