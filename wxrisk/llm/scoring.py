@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from wxrisk.llm.storage import perhaps_in
 from wxrisk.llm.words import Words, chunks
 
 FEATURES = 1 << 16
@@ -135,7 +136,7 @@ def learned(documents: DataFrame, labels: DataFrame) -> Model | None:
             present = np.flatnonzero(held[label])
             yield pa.record_batch([pa.array(np.full(len(present) + 1, label)), pa.array(np.append(present, -1)), pa.array(np.append(held[label, present], texts[label]))], names=["label", "feature", "texts"])
 
-    found = texts.join(clear, "doc_id").select("text", "label").mapInArrow(holding, "label long, feature long, texts long").groupBy("label", "feature").agg(F.sum("texts").alias("texts")).toPandas()
+    found = perhaps_in(texts, clear).join(clear, "doc_id").select("text", "label").mapInArrow(holding, "label long, feature long, texts long").groupBy("label", "feature").agg(F.sum("texts").alias("texts")).toPandas()
     if found.empty:
         return None
     counts = np.zeros((2, FEATURES + 1))

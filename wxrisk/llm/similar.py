@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wxrisk.llm.storage import stored
+from wxrisk.llm.storage import perhaps_in, stored
 from wxrisk.llm.words import SHINGLE_WORDS, Words, chunks, windows
 from wxrisk.operators.graph import components
 
@@ -43,9 +43,6 @@ FREQUENT = 100_000
 #: has, and similar sets share as many more.
 SPARE_EVERY = 20
 _FLUSH = 4_000_000
-#: Bits of the filter that keeps most unwanted texts out of a shuffle. It bounds
-#: the broadcast to one row for 64 bits; a fuller filter lets more texts through.
-FILTER_BITS = 1 << 24
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[object, np.ndarray]]:
@@ -237,19 +234,6 @@ def _least_shared(percent: int) -> Column:
     return 1 + F.floor(smallest / SPARE_EVERY)
 
 
-def _perhaps_in(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose doc_id is in ``wanted``, and a few others."""
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    word, place = F.shiftright(bit, 6), F.pmod(bit, F.lit(64)).cast("int")
-    own = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(own).alias("held"))
-    return (
-        documents.withColumns({"word": word, "place": place})
-        .join(F.broadcast(words), "word")
-        .where(F.getbit("held", "place") == 1).select(*documents.columns)
-    )
-
-
 def _group_links(spark: SparkSession, documents: DataFrame, shared: DataFrame, percent: int, size: int) -> DataFrame:
     """Partition the sets of ``shared`` into groups and compare the groups that meet."""
     homes = shared.groupBy("first_id", "set_a", "set_b", "n").agg(F.max(F.struct("sets", "shingle")).getField("shingle").alias("home"), F.count("*").alias("shares"))
@@ -259,7 +243,7 @@ def _group_links(spark: SparkSession, documents: DataFrame, shared: DataFrame, p
         F.col("first_id").alias("doc_id"), "set_a", "set_b", "least",
         F.xxhash64("home", F.pmod("set_a", "parts")).alias("of"), F.xxhash64("home", F.lit(0).cast("long")).alias("first_of"))
     grouped = stored(grouped, "groups")
-    members = _perhaps_in(documents, grouped).join(grouped, "doc_id").select("doc_id", "text", "set_a", "set_b").mapInArrow(_wanted_sets(size), "doc_id long, shingles binary")
+    members = perhaps_in(documents, grouped).join(grouped, "doc_id").select("doc_id", "text", "set_a", "set_b").mapInArrow(_wanted_sets(size), "doc_id long, shingles binary")
     members = stored(members.dropDuplicates(["doc_id"]).join(grouped.select("doc_id", "of"), "doc_id"), "members")
 
     sizes = grouped.groupBy("of", "first_of").agg(F.count("*").alias("sets"))

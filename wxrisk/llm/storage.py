@@ -1,11 +1,16 @@
-"""Intermediate tables of the corpus jobs."""
+"""Intermediate tables of the corpus jobs, and what goes into their shuffles."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wxrisk.session import fresh_dir
 
+#: Bits of the filter that keeps most unwanted texts out of a shuffle. It bounds
+#: the broadcast to one row for 64 bits; a fuller filter lets more texts through.
+FILTER_BITS = 1 << 24
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet into the session's shared folder and read
@@ -14,3 +19,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def perhaps_in(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose doc_id is in ``wanted``, and a few others."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    word, place = F.shiftright(bit, 6), F.pmod(bit, F.lit(64)).cast("int")
+    own = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(own).alias("held"))
+    return (
+        documents.withColumns({"word": word, "place": place})
+        .join(F.broadcast(words), "word")
+        .where(F.getbit("held", "place") == 1).select(*documents.columns)
+    )
