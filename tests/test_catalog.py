@@ -104,3 +104,13 @@ def test_long_quoted_names_and_carriage_returns(spark):
     rows = spark.createDataFrame([(x,) for x in lines], "line string").select(strip_cr(F.col("line")).alias("line"))
     got = rows.select(csv_field(F.col("line"), 1), has_exactly_two_fields(F.col("line"))).collect()
     assert [tuple(r) for r in got] == [(name, True), ('say "hi"', True), ("abc\r", True), ("abc", True)]
+
+
+def test_quotes_that_open_within_a_field(spark):
+    lines = {
+        'x "a;b" y;z': ('x "a;b" y', "z"), '"a"b;c': ('"a"b', "c"), '1;say "hi;ho"': ("1", 'say "hi;ho"'),
+        '"open;1': ('"open', "1"), '"a;b";"c""d";e': ("a;b", 'c"d'), ';"': ("", '"'), '""': ("", None),
+    }
+    rows = [(i, "made up", 2, line) for i, line in enumerate(lines)]
+    records = C.catalog_scan(spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string"))
+    assert [(r["id_localita"], r["localita"]) for r in records.orderBy("line_id").collect()] == list(lines.values())

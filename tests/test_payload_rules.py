@@ -62,6 +62,11 @@ CASES = [
     (37, 200, body('"Endless"', t_min="-INF"), "malformed", None),
     (38, 200, body('"To \\"Infinity\\" and INF"'), None, (0, 0, 0, 0)),
     (39, 200, " " + body('"Padded"') + "\n", None, (0, 0, 0, 0)),
+    (40, 200, body('"Ended"') + ',"end":1', "malformed", None),
+    (41, 200, body('"And more"') + ',"x":{}', "malformed", None),
+    (42, 200, body('"Ended"') + ',"end":{}} {', "malformed", None),
+    (43, 200, body('"Named","localita":"Named again"'), None, (0, 0, 0, 0)),
+    (44, 200, body('"Twice"', t_min='1,"t_min":-1'), None, (1, 0, 0, 0)),
 ]
 
 
@@ -113,7 +118,8 @@ def test_flags_are_monotone(spark, a, b):
 
 def test_ids_have_plain_digits(spark):
     # Made-up ids in several notations.
-    ids = {"1e3": "1000", "12": "12", '"1e3"': "1e3", "1.5": "1.5", "123456789012345678901": "123456789012345678901"}
+    ids = {"1e3": "1000", "12": "12", '"1e3"': "1e3", "1.5": "1.5", "123456789012345678901": "123456789012345678901",
+           "1" * 45: "1" * 45, "1.5e-9": "0.0000000015", "-2.5E+20": "-250000000000000000000", "1.25e1": "12.5", "-3e-1": "-0.3"}
     rows = [(i, 200, '{"localita":{"localita":"X","id":' + text + "}}") for i, text in enumerate(ids)]
     df = spark.createDataFrame(rows, "seq long, status int, body string")
     got = {r["seq"]: r["payload_id"] for r in describe_bodies(df, ["seq"], ["payload_id"]).collect()}

@@ -10,8 +10,8 @@ A successful body looks like::
                                                          "descrizione_uv": {"en": LABEL}}},
                                         ...]}}
 
-The body is parsed once with ``from_json`` into a struct whose ``localita``
-member is a VARIANT. The variant keeps the exact JSON type of every value,
+The body is parsed once with ``from_json``, its ``localita`` member into a
+VARIANT. The variant keeps the exact JSON type of every value,
 so the checks below can tell a quoted number or a boolean from a number and
 a JSON null from an absent key, which a typed struct cannot. Bare ``NaN`` is
 accepted as a number; single-quoted JSON is rejected.
@@ -24,23 +24,12 @@ there is no Python in the parse path.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, VariantType
-
-CORRUPT_FIELD = "_corrupt_body"
-
-# The body is read as a member of an object of our own, so that text after it
-# breaks the whole; ``end`` is lost when the body closes that object early.
-BODY_SCHEMA = StructType(
-    [
-        StructField("body", StructType([StructField("localita", VariantType(), True)]), True),
-        StructField("end", IntegerType(), True),
-        StructField(CORRUPT_FIELD, StringType(), True),
-    ]
-)
 
+BROKEN = "_broken_text"
+MEMBERS = "_members_of_text"
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
+    "columnNameOfCorruptRecord": BROKEN,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
 }
@@ -82,13 +71,41 @@ def _sql_decimal(v: str) -> str:
             f"WHEN {t} = 'STRING' AND {s} RLIKE '{_DECIMAL_TEXT}' THEN CAST({s} AS DOUBLE) END")
 
 
-_OPTIONS_SQL = ", ".join(f"'{k}', '{v}'" for k, v in JSON_OPTIONS.items())
-_BODY_DDL = BODY_SCHEMA.simpleString()
+def _sql_plain(number: str) -> str:
+    """The text of a double without an exponent, as in 1.5E-9 or 1000.0."""
+    digits, exponent = f"regexp_replace(split_part({number}, 'E', 1), '[.]0$|[-.]', '')", f"int(split_part({number}, 'E', 2))"
+    return (f"CASE WHEN NOT contains({number}, 'E') THEN regexp_replace({number}, '[.]0$', '') "
+            f"ELSE concat(if(startswith({number}, '-'), '-', ''), "
+            f"CASE WHEN {exponent} < 0 THEN concat('0.', repeat('0', -{exponent} - 1), {digits}) "
+            f"WHEN length({digits}) <= {exponent} + 1 THEN rpad({digits}, {exponent} + 1, '0') "
+            f"ELSE concat(left({digits}, {exponent} + 1), '.', substring({digits}, {exponent} + 2)) END) END")
+
+
+_OPTIONS_SQL = "map(" + ", ".join(f"'{k}', '{v}'" for k, v in JSON_OPTIONS.items()) + ")"
+
+
+def sql_read(text: str, value: str) -> str:
+    """SQL that reads ``text`` as the first member of an object of our own, whose
+    second and last is named by the text's hash. Whatever follows the value in
+    ``text`` breaks that object, adds a member or hides the last one."""
+    whole = f"""concat('{{"{MEMBERS}":{{"text":', {text}, ',"', xxhash64({text}), '":{{}}}}}}')"""
+    return f"from_json({whole}, 'struct<{MEMBERS}: map<string, {value}>, {BROKEN}: string>', {_OPTIONS_SQL})"
 
 
-def enclosed(text: str) -> str:
-    """SQL for ``text`` as member ``body`` of an object."""
-    return f"""concat('{{"body":', {text}, ',"end":1}}')"""
+def sql_value(read: str) -> str:
+    return f"get(map_values({read}.{MEMBERS}), 0)"
+
+
+def sql_is_whole(read: str, text: str) -> str:
+    """SQL: ``text`` held one JSON value of the type asked for and nothing else."""
+    return (f"coalesce({read}.{BROKEN} IS NULL AND size({read}.{MEMBERS}) = 2 AND {sql_value(read)} IS NOT NULL "
+            f"AND get(map_keys({read}.{MEMBERS}), 1) = string(xxhash64({text})), false)")
+
+
+def accept_repeated_keys(df: DataFrame) -> None:
+    """JSON lets an object repeat a key. Have the session take the last one's
+    value, where it would fail the whole text."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def names_infinity(text: str) -> str:
@@ -99,10 +116,9 @@ def names_infinity(text: str) -> str:
 
 
 _STAGES = [
-    [f"from_json({enclosed('body')}, '{_BODY_DDL}', map({_OPTIONS_SQL})) AS _p", f"{names_infinity('body')} AS _infinite"],
-    [f"coalesce(_p.body IS NOT NULL AND _p.end = 1 AND _p.{CORRUPT_FIELD} IS NULL AND NOT _infinite, false) AS _parsed",
-     "_p.body.localita AS _loc"],
-    ["_parsed", "_loc",
+    ["body", f"{sql_read('body', 'struct<localita: variant>')} AS _p", f"{names_infinity('body')} AS _infinite"],
+    ["body", f"{sql_is_whole('_p', 'body')} AND NOT _infinite AS _parsed", f"{sql_value('_p')}.localita AS _loc"],
+    ["*",
      "variant_get(_loc, '$.localita', 'variant') AS _city_v",
      "variant_get(_loc, '$.id', 'variant') AS _id_v",
      "variant_get(_loc, '$.altitudine', 'variant') AS _alt_v",
@@ -159,8 +175,10 @@ DERIVED_SQL = {
     "city": f"CASE WHEN _parsed AND {_IS_CITY} THEN variant_get(_city_v, '$', 'string') END",
     "payload_id": (
         "CASE WHEN NOT _parsed THEN NULL "
-        "WHEN schema_of_variant(_id_v) = 'DOUBLE' AND variant_get(_id_v, '$', 'double') % 1 = 0 "
-        "THEN coalesce(CAST(try_variant_get(_id_v, '$', 'decimal(38,0)') AS STRING), variant_get(_id_v, '$', 'string')) "
+        # Longer numbers than a decimal holds are doubles by now; their digits are still in the body.
+        "WHEN schema_of_variant(_id_v) = 'DOUBLE' THEN "
+        "coalesce(nullif(regexp_extract(get_json_object(body, '$.localita.id'), '^-?[0-9]+$', 0), ''), "
+        + _sql_plain("variant_get(_id_v, '$', 'string')") + ") "
         "ELSE variant_get(_id_v, '$', 'string') END"
     ),
     "n_days": "CASE WHEN _parsed THEN _n_days END",
@@ -204,6 +222,7 @@ def describe_bodies(df: DataFrame, keep: list[str], derived: list[str]) -> DataF
     would let the optimizer re-evaluate the parse inside every branch of the
     reason's CASE WHEN. The expressions are SQL text, parsed once by Spark.
     """
+    accept_repeated_keys(df)
     base = [f"`{k}`" for k in keep] + ["status"]
     out = df.selectExpr(*base, *_STAGES[0])
     for stage in _STAGES[1:]:

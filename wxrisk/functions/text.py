@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A double-quoted CSV field ('""' escapes a quote) or an unquoted one. The
-# repetitions are possessive: matching needs no stack, however long the field.
+# A field ends at the first ';' outside double quotes, wherever in it they open; a
+# quote that nothing closes is a sign like others. A quoted field is one pair of
+# quotes ('""' inside escapes one). The repetitions are possessive: matching needs
+# no stack, however long the field.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'(?:{_QUOTED}|[^;]*)'
+_FIELD = r'(?:[^;"]++|"[^"]*+"|"(?=[^"]*+\z))*+'
 BYTE_ORDER_MARK = "﻿"
 CATALOG_HEADER = "id_localita;localita"
 
@@ -20,7 +22,7 @@ def strip_cr(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Drop a field's enclosing double quotes and turn '""' into '"'."""
-    quoted = field.rlike(rf"^{_QUOTED}$")
+    quoted = field.rlike(rf"^{_QUOTED}\z")
     inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
     return F.when(quoted, inner).otherwise(field)
 
@@ -35,7 +37,7 @@ def csv_field(line: Column, index: int) -> Column:
 
 
 def has_exactly_two_fields(line: Column) -> Column:
-    return line.rlike(rf"^{_FIELD};{_FIELD}$")
+    return line.rlike(rf"^{_FIELD};{_FIELD}\z")
 
 
 def percent_encode(text: Column) -> Column:
