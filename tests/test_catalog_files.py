@@ -3,7 +3,7 @@ import os
 import tempfile
 
 from wxrisk.operators import catalog as C
-from wxrisk.plans import catalog, daily, forecast
+from wxrisk.plans import catalog, daily, forecast, runs
 from wxrisk.sources.catalog_files import read_catalog_lines
 from wxrisk.sources.tables import catalog_lines, city_lookups, forecast_responses, request_log
 
@@ -70,3 +70,27 @@ def test_unanswered_listings_equal_plain_python(spark, small):
             for key, rs in listings.items() if not any(r["seq"] in landed for r in rs)}
     got = {(r["run_id"], r["line_id"]): tuple(r)[2:] for r in catalog.run_completeness(spark, small).collect()}
     assert want and got == want
+
+
+class Answers:
+    """A made-up forecast service that answers every request with its number."""
+
+    def __init__(self, t_min):
+        self.t_min = t_min
+
+    def __call__(self, request):
+        day = f'{{"tempo_medio":{{"t_min":{self.t_min},"t_max":9,"raffica":1,"descrizione_uv":{{"en":"low"}}}}}}'
+        return 200, f'{{"localita":{{"localita":"City {request["id"]}","id":"{request["id"]}","previsione_giorno":[{day}]}}}}'
+
+
+def test_two_daily_runs_leave_two_runs_of_history(spark):
+    folder, work = tempfile.mkdtemp(prefix="catalog-files-"), tempfile.mkdtemp(prefix="daily-")
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as out:
+        out.write("id_localita;localita\n1;One\n2;Two\n")
+    asked = spark.createDataFrame([(1, "City 1"), (2, "One")], "lookup_id long, city string")
+    for run, t_min in ((1, -5), (2, 5), (2, 6)):  # the second run is sent twice
+        answers = daily.catalog_to_risk_store(spark, folder, work, lambda t_min=t_min: Answers(t_min), run, asked).collect()
+        assert {r["lookup_id"]: (r["found"], r["min_temp"]) for r in answers} == {1: (True, int(t_min <= 0)), 2: (False, None)}
+    history = runs.backfill_snapshots(spark, work, tempfile.mkdtemp(prefix="history-")).collect()
+    assert sorted((r["run_id"], r["city"], r["min_temp"]) for r in history) == [(1, "City 1", 1), (1, "City 2", 1), (2, "City 1", 0), (2, "City 2", 0)]
+    assert forecast.landed_dedup(spark, work).count() == 4

@@ -1,4 +1,6 @@
+import datetime
 import math
+import os
 import tempfile
 
 import pytest
@@ -6,6 +8,7 @@ import pytest
 from tests import brute
 from wxrisk.operators import approx as A
 from wxrisk.plans import forecast, history, profiles, runs
+from wxrisk.schemas import FORECAST_RESPONSES
 from wxrisk.sources.tables import forecast_responses, risk_profiles
 
 
@@ -39,6 +42,27 @@ def test_backfill_is_resumable_and_equals_history(spark, small):
     assert sorted(again.collect()) == want
 
 
+def test_redone_run_without_valid_records_loses_its_snapshot(spark):
+    """Made-up responses of three runs, of which the second is landed anew as failures."""
+    body = '{"localita":{"localita":"X","previsione_giorno":[{"tempo_medio":{"t_min":1,"t_max":9,"raffica":1,"descrizione_uv":{"en":"low"}}}]}}'
+    base, root = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="backfill-test-")
+    time = datetime.datetime(2026, 10, 1)
+
+    def land(rows, day):
+        moment = time + datetime.timedelta(days=day)
+        landed = spark.createDataFrame([(seq, run, "1", status, text, 1, moment, moment) for seq, run, status, text in rows], FORECAST_RESPONSES)
+        landed.write.mode("append").parquet(f"{base}/forecast_responses.parquet")
+
+    land([(1, 1, 200, body), (2, 2, 200, body), (3, 3, 500, "")], 0)
+    assert sorted(r["run_id"] for r in runs.backfill_snapshots(spark, base, root).collect()) == [1, 2]
+    land([(2, 2, 200, "broken"), (4, 4, 200, body)], 1)
+    assert sorted(r["run_id"] for r in runs.backfill_snapshots(spark, base, root).collect()) == [1, 2, 4]
+    assert sorted(r["run_id"] for r in runs.backfill_snapshots(spark, base, root, [2, 9]).collect()) == [1, 4]
+    assert len(os.listdir(f"{root}/snapshots")) == 3
+    runs.backfill_snapshots(spark, base, root)  # every run is done, those without a valid record too
+    assert len(os.listdir(f"{root}/snapshots")) == 3
+
+
 def test_default_profile_reproduces_risk_table(spark, small):
     custom = profiles.risk_table_custom(spark, small)
     ids = {r["profile_id"]: r for r in risk_profiles(spark, small).collect()}

@@ -50,11 +50,12 @@ def location_ids(records: DataFrame) -> DataFrame:
     return records.select(F.col("line_id").alias("seq"), F.col("id_localita").alias("id"))
 
 
-def forecast_requests(records: DataFrame, base: str = DEFAULT_FORECAST_BASE) -> DataFrame:
+def forecast_requests(records: DataFrame, base: str = DEFAULT_FORECAST_BASE, carried: Sequence[str] = ()) -> DataFrame:
     """One request URL per catalog record. Credentials are added by the
-    transport at call time and never appear in columns or plans."""
+    transport at call time and never appear in columns or plans. Columns of
+    ``records`` named in ``carried`` are kept."""
     url = F.concat(F.lit(base.rstrip("/") + "/"), percent_encode(F.col("id_localita")), F.lit(FORECAST_PATH_SUFFIX))
-    return records.select(F.col("line_id").alias("seq"), F.col("id_localita").alias("id"), url.alias("url"))
+    return records.select(F.col("line_id").alias("seq"), F.col("id_localita").alias("id"), url.alias("url"), *carried)
 
 
 def catalog_validation(lines: DataFrame) -> DataFrame:

@@ -46,13 +46,15 @@ def traced_answers(spark: SparkSession, base: str, catalog_path: str, work_dir:
     """Answer every recorded lookup from the latest run, naming the catalog
     file and line that each answer was requested for.
 
-    Only responses to requests for records of the files under ``catalog_path``
-    count; the request log tells which those are.
+    One request is built for each record of the files under ``catalog_path`` and
+    kept in ``work_dir``. Only responses to those requests count; the request log
+    tells which they are.
     """
     run = latest_run_id(spark, base)
     place = ["file_name", "line_no"]
-    records = C.catalog_scan(read_catalog_lines(spark, catalog_path), place).select(*place)
-    listed = catalog_lines(spark, base).select("line_id", *place).join(records, place)
+    C.forecast_requests(C.catalog_scan(read_catalog_lines(spark, catalog_path), place), carried=place).write.parquet(f"{work_dir}/requests")
+    requests = spark.read.parquet(f"{work_dir}/requests").select(*place)
+    listed = catalog_lines(spark, base).select("line_id", *place).join(requests, place)
     sent = request_log(spark, base).where(F.col("run_id") == F.lit(run).cast("int")).select("seq", "line_id")
     origins = sent.join(listed, "line_id").select("seq", *place)
     _, snapshot = run_daily_job(spark, base, f"{work_dir}/store", f"{work_dir}/rejects", run, origins)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from wxrisk.operators import responses as R
 from wxrisk.operators import risk as K
@@ -13,7 +13,7 @@ from wxrisk.operators.history import differences
 from wxrisk.plans.forecast import CLASSIFIED_RESPONSES_SQL, VALIDATION, latest_run_id, run_metrics
 from wxrisk.schemas import CITY_METRICS, RISK
 from wxrisk.session import checkpoint, fresh_dir
-from wxrisk.sources.store import SnapshotStore
+from wxrisk.sources.store import SnapshotStore, new_version
 from wxrisk.sources.tables import forecast_responses
 
 MERGED = StructType(
@@ -21,7 +21,7 @@ MERGED = StructType(
     + [CITY_METRICS[c] for c in ("seq", "id", "min_temp", "max_temp", "radiations", "wind_kmh")]
 )
 HISTORY = StructType([StructField("run_id", IntegerType(), True)] + list(RISK.fields))
-DONE = StructType([StructField("run_id", IntegerType(), False)])
+DONE = StructType([StructField("run_id", IntegerType(), False), StructField("version", StringType(), False)])
 
 
 def per_run_latest(metrics: DataFrame) -> DataFrame:
@@ -63,35 +63,40 @@ def city_metrics_merge(spark: SparkSession, base: str) -> DataFrame:
 
 
 def backfill_snapshots(spark: SparkSession, base: str, root: str, runs: list[int] | None = None) -> DataFrame:
-    """Store one risk snapshot per run under ``root`` (partitioned by run_id).
-
-    All pending runs are scored in one pass over the landed history; the
-    write replaces only their run partitions (dynamic partition overwrite),
-    and the runs are then appended to a completion log. A restart resumes
-    with the runs not yet logged. ``runs`` names runs to do, or do again,
-    instead; only their snapshots are replaced.
+    """Store one risk snapshot per run under ``root`` and return all of them.
+
+    All pending runs are scored in one pass over the landed history and
+    written to a new version folder, split by run. Then a log names that
+    version as the current one of each of those runs, with or without a valid
+    record: readers follow the log, so a run's snapshot is replaced whole, by
+    nothing if need be, and a write that was cut off is never seen. A restart
+    resumes with the runs not yet logged. ``runs`` names runs to do, or do
+    again, instead; only their snapshots are replaced.
     """
     data, log = f"{root}/snapshots", f"{root}/_done"
-    try:
-        done = {r["run_id"] for r in spark.read.schema(DONE).json(log).collect()}
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        done = set()
-    wanted = F.col("run_id").isin(list(runs)) if runs is not None else ~F.col("run_id").isin(sorted(done)) if done else None
-    metrics = run_metrics(spark, base, wanted)
-    history = checkpoint(K.risk_per_run(metrics).select(*[f.name for f in HISTORY.fields]))
-    pending = sorted(r["run_id"] for r in history.select("run_id").distinct().collect())
-    if pending:
-        (history.repartitionByRange("run_id", "city").sortWithinPartitions("run_id", "city").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(data))
-        spark.createDataFrame([(r,) for r in pending], DONE).coalesce(1).write.mode("append").json(log)
-    try:
-        return spark.read.schema(HISTORY).parquet(data).select(*[f.name for f in HISTORY.fields])
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
+
+    def current() -> DataFrame:
+        try:
+            return spark.read.schema(DONE).json(log).groupBy("run_id").agg(F.max("version").alias("version"))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], DONE)
+
+    if runs is None:
+        landed = forecast_responses(spark, base).select("run_id").distinct()
+        runs = [r["run_id"] for r in landed.join(current(), "run_id", "left_anti").collect()]
+    if runs:
+        version = new_version()
+        history = K.risk_per_run(run_metrics(spark, base, F.col("run_id").isin(list(runs)))).select(*HISTORY.names)
+        (history.repartitionByRange("run_id", "city").sortWithinPartitions("run_id", "city")
+         .write.partitionBy("run_id").parquet(f"{data}/version={version}"))
+        spark.createDataFrame([(r, version) for r in sorted(set(runs))], DONE).coalesce(1).write.mode("append").json(log)
+    done = current()
+    if done.isEmpty():
         return spark.createDataFrame([], HISTORY)
+    stored = spark.read.schema(StructType([*HISTORY.fields, DONE["version"]])).parquet(data)
+    return stored.join(F.broadcast(done), ["run_id", "version"]).select(*HISTORY.names)
 
 
 def risk_backfill_history_stored(spark: SparkSession, base: str) -> DataFrame:

@@ -26,6 +26,8 @@ from wxrisk.schemas import FORECAST_RESPONSES
 from wxrisk.session import checkpoint, ship_local_code
 
 RETRY_STATUSES = {429, 500, 502, 503, 504}
+#: Landed requests are numbered run by run: a run's number times this, plus the request's own.
+RUN_STEP = 1 << 32
 FETCHED_SCHEMA = "seq long, id string, url string, status int, body string, attempt int, fetched_at timestamp"
 
 Transport = Callable[[Mapping], tuple]
@@ -90,7 +92,8 @@ def fetch_forecasts(
 
 def land_responses(fetched: DataFrame, run_id: int, path: str) -> DataFrame:
     """Append the fetched rows of one run to the landing table (partitioned by
-    run_id) and return them read back from storage.
+    run_id) and return them read back from storage. ``seq`` becomes unique over
+    runs and grows with them; a run fetched again supersedes its earlier rows.
 
     The fetch is materialised first (a reliable checkpoint), so the remote
     calls run once even if the write is retried, and ``landed_at`` is taken
@@ -98,7 +101,7 @@ def land_responses(fetched: DataFrame, run_id: int, path: str) -> DataFrame:
     """
     fetched = checkpoint(fetched)
     landed = fetched.select(
-        "seq", F.lit(run_id).cast("int").alias("run_id"), "id", "status", "body", "attempt",
+        (F.lit(run_id).cast("long") * RUN_STEP + F.col("seq")).alias("seq"), F.lit(run_id).cast("int").alias("run_id"), "id", "status", "body", "attempt",
         "fetched_at", F.current_timestamp().alias("landed_at"),
     )
     landed.write.mode("append").partitionBy("run_id").parquet(path)
