@@ -2,10 +2,9 @@
 
 The point-to-point joins (``pairs_within``) are grid equi-joins followed by
 an exact haversine filter, so work grows with the number of real
-neighbours, never with the product of the two tables. For nearest-neighbour
-questions, sites at the same point are collapsed first (ties at one point
-resolve the same way for all of them), which removes hot spots of many
-sites on one point before the shuffle.
+pairs, never with the product of the two tables. Nearest-neighbour questions
+go down a tree of cells instead (``wxrisk.operators.cells``), as most of what
+lies within their radius is never the answer.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxrisk.functions.geo import grid_cell, haversine_km, neighbour_cells, valid_position
+from wxrisk.operators.cells import nearest
+from wxrisk.session import checkpoint
 
 BAND_BUCKET_M = 100.0
 EDGE_BUCKETS = (-10, 100)
@@ -48,33 +49,12 @@ def geo_nearest_join(cities: DataFrame, sites: DataFrame, radius_km: float = 100
     """Each city with the nearest site within ``radius_km`` (ties: smaller site_id).
 
     Cities without a site in range, or with invalid coordinates, keep null
-    site_id and distance_km. The cities are read once: each city row is
-    expanded to its neighbour cells (one empty cell when its position is
-    invalid) and left-joined to the site cells, so unmatched cities survive
-    without a second join back.
+    site_id and distance_km.
     """
-    points = sites.where(valid_position(F.col("latitude"), F.col("longitude"))).groupBy(
-        "latitude", "longitude").agg(F.min("site_id").alias("site_id"))
-    ok = valid_position(F.col("latitude"), F.col("longitude"))
-    lcells = cities.select(
-        "city", "altitude", "latitude", "longitude",
-        F.explode_outer(F.when(ok, neighbour_cells(F.col("latitude"), F.col("longitude"), radius_km))).alias("_cell"),
-    )
-    rcells = points.select(
-        "site_id", F.col("latitude").alias("_rlat"), F.col("longitude").alias("_rlon"),
-        grid_cell(F.col("latitude"), F.col("longitude"), radius_km).alias("_cell"),
-    )
-    dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("_rlat"), F.col("_rlon"))
-    joined = lcells.join(rcells, (lcells["_cell"] == rcells["_cell"]) & (dist <= F.lit(radius_km)), "left")
-    hit = F.when(F.col("site_id").isNotNull(), F.struct(dist.alias("distance_km"), F.col("site_id")))
-    best = joined.groupBy("city").agg(
-        F.first("altitude").alias("altitude"), F.first("latitude").alias("latitude"),
-        F.first("longitude").alias("longitude"), F.min(hit).alias("_b"),
-    )
-    return best.select(
-        "city", "altitude", "latitude", "longitude",
-        F.col("_b.site_id").alias("site_id"), F.col("_b.distance_km").alias("distance_km"),
-    )
+    cities = checkpoint(cities.select("city", "altitude", "latitude", "longitude"))
+    found = nearest(cities, sites.select("latitude", "longitude", F.col("site_id").alias("item")), radius_km)
+    return cities.join(found, ["latitude", "longitude"], "left").select(
+        "city", "altitude", "latitude", "longitude", F.col("item").alias("site_id"), "distance_km")
 
 
 def cities_within_radius(cities: DataFrame, sites: DataFrame, radius_km: float = 25.0) -> DataFrame:
@@ -92,16 +72,9 @@ def nearest_city_per_site(sites: DataFrame, cities: DataFrame, radius_km: float
     the chosen city, so callers need no second join back to the cities.
     """
     carry = list(carry or [])
-    points = sites.where(valid_position(F.col("latitude"), F.col("longitude"))).select(
-        "latitude", "longitude").distinct().withColumn("_pt", F.struct("latitude", "longitude"))
-    city_side = cities.select(F.struct("city", *carry).alias("_city"), "latitude", "longitude")
-    pairs = pairs_within(city_side, points, radius_km, "_city", "_pt")
-    best = pairs.groupBy("_pt").agg(F.min(F.struct("distance_km", F.col("_city.city").alias("city"), "_city")).alias("_b"))
-    keyed = sites.select("site_id", F.struct("latitude", "longitude").alias("_pt"))
-    return keyed.join(best, "_pt", "left").select(
-        "site_id", F.col("_b.city").alias("city"), F.col("_b.distance_km").alias("distance_km"),
-        *[F.col(f"_b._city.{c}").alias(c) for c in carry],
-    )
+    found = nearest(sites, cities.select("latitude", "longitude", F.struct("city", *carry).alias("item")), radius_km)
+    return sites.join(found, ["latitude", "longitude"], "left").select(
+        "site_id", "item.city", "distance_km", *[f"item.{c}" for c in carry])
 
 
 def _band_match(alt, lo, hi):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxrisk.operators import cells as C
 from wxrisk.operators import geo as G
 from wxrisk.operators import responses as R
 from wxrisk.operators import risk as K
@@ -51,6 +52,15 @@ def city_risk_positions(spark: SparkSession, base: str) -> DataFrame:
     return last.select("city", *POSITIONS, *risk_flags(STANDARD))
 
 
+def hazard_areas(spark: SparkSession, base: str, radius_km: float = 25.0) -> DataFrame:
+    """Cities under the same hazard now, grouped into areas that one warning can
+    cover: chains of cities at most ``radius_km`` apart."""
+    hazards = F.array(*[F.when(F.col(c) == 1, F.lit(HAZARD_NAMES[c])) for c in FLAG_COLUMNS])
+    flagged = city_risk_positions(spark, base).select(F.explode(hazards).alias("kind"), F.col("city").alias("name"), "latitude", "longitude")
+    found = C.areas(flagged.where("kind is not null"), radius_km)
+    return found.select(F.col("kind").alias("hazard"), F.col("name").alias("city"), "area", F.col("members").alias("cities"))
+
+
 def risk_by_altitude_band(spark: SparkSession, base: str) -> DataFrame:
     """Cities and flagged cities per altitude band (null band included)."""
     cities = city_risk_positions(spark, base)
@@ -213,3 +223,28 @@ SELECT kind, 'frost' AS hazard, sum(min_temp) AS sites FROM exposed GROUP BY kin
 UNION ALL SELECT kind, 'heat', sum(max_temp) FROM exposed GROUP BY kind
 UNION ALL SELECT kind, 'uv', sum(radiations) FROM exposed GROUP BY kind
 UNION ALL SELECT kind, 'wind', sum(wind_kmh) FROM exposed GROUP BY kind"""
+
+
+HAZARD_AREAS_SQL = CLASSIFIED_RESPONSES_SQL.replace("WITH", "WITH RECURSIVE", 1) + "," + CITY_POSITIONS_SQL + """,
+risk AS (
+  SELECT city, """ + FLAGS_SQL + """ FROM (
+    SELECT *, row_number() OVER (PARTITION BY city ORDER BY seq DESC) AS rn
+    FROM classified WHERE reason IS NULL) WHERE rn = 1
+), flagged AS (
+  SELECT hazard, city FROM (
+    SELECT city, unnest(['frost', 'heat', 'uv', 'wind']) AS hazard,
+           unnest([min_temp, max_temp, radiations, wind_kmh]) AS flag FROM risk) WHERE flag = 1
+), near AS (
+  SELECT a.city, b.city AS other
+  FROM valid_cities a JOIN valid_cities b ON a.city <> b.city
+    AND 2 * 6371.0 * asin(least(1.0, sqrt(
+      pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+      + cos(radians(a.latitude)) * cos(radians(b.latitude))
+        * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= 25
+), reach AS (
+  SELECT hazard, city, city AS other FROM flagged
+  UNION
+  SELECT r.hazard, r.city, n.other
+  FROM reach r JOIN near n ON r.other = n.city JOIN flagged f ON f.hazard = r.hazard AND f.city = n.other
+)
+SELECT hazard, city, min(other) AS area, count(*) AS cities FROM reach GROUP BY hazard, city"""
