@@ -170,6 +170,21 @@ _MISSING_METRIC = "NOT (" + " AND ".join(
     [_sql_present(t) for t in ("_tm_t", "_tmin_t", "_tmax_t", "_gust_t", "_uv_t")] + ["_en_t IS NOT NULL"]
 ) + ")"
 
+
+def _sql_day_number(path: str) -> str:
+    """A number of a day's object, as a double; NULL if it is of another type or missing."""
+    v = f"variant_get(d, '$.tempo_medio.{path}', 'variant')"
+    return f"CASE WHEN {_NUMBER_SQL.format(t=f'schema_of_variant({v})')} THEN variant_get({v}, '$', 'double') END"
+
+
+_UV = "variant_get(d, '$.tempo_medio.descrizione_uv.en', 'variant')"
+_DAYS = ("transform(_days, d -> named_struct("
+         "'forecast_date', CASE WHEN schema_of_variant(variant_get(d, '$.data', 'variant')) = 'STRING' "
+         "THEN try_to_date(variant_get(d, '$.data', 'string'), 'yyyy-MM-dd') END, "
+         f"'min_temp', {_sql_day_number('t_min')}, 'max_temp', {_sql_day_number('t_max')}, 'wind_kmh', {_sql_day_number('raffica')}, "
+         f"'radiations', CASE WHEN schema_of_variant({_UV}) = 'STRING' THEN variant_get({_UV}, '$', 'string') END, "
+         f"'uv_given', coalesce(schema_of_variant({_UV}) IN ('STRING', 'VOID'), false)))")
+
 DERIVED_SQL = {
     "parsed": "_parsed",
     "city": f"CASE WHEN _parsed AND {_IS_CITY} THEN variant_get(_city_v, '$', 'string') END",
@@ -195,6 +210,7 @@ DERIVED_SQL = {
         "WHEN coalesce(_n_days, 0) = 0 THEN 'no_forecast_day' "
         f"WHEN {_MISSING_METRIC} THEN 'missing_metric' END"
     ),
+    "days": _DAYS,
     "altitude": _sql_decimal("_alt_v"),
     "latitude": _sql_decimal("_lat_v"),
     "longitude": _sql_decimal("_lon_v"),
@@ -214,6 +230,8 @@ def describe_bodies(df: DataFrame, keep: list[str], derived: list[str]) -> DataF
     ``min_temp``, ``max_temp``, ``wind_kmh``, ``radiations``
                       first-day metrics, NaN kept
     ``reason``        null for a valid record, else the first reject reason
+    ``days``          the metrics of every day in the list, null where they
+                      have the wrong type
     ``altitude``, ``latitude``, ``longitude``
                       position, from numbers or quoted decimal numbers
 

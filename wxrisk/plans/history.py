@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxrisk.functions.flags import STANDARD, risk_flags
+from wxrisk.operators import documents as D
 from wxrisk.operators import history as H
 from wxrisk.operators import risk as K
 from wxrisk.plans.forecast import CLASSIFIED_RESPONSES_SQL, RUN_HISTORY_SQL, run_metrics, weather_risk_for_run
-from wxrisk.sources.tables import forecast_responses
+from wxrisk.schemas import FLAG_COLUMNS
+from wxrisk.session import checkpoint
+from wxrisk.sources.tables import forecast_responses, metric_docs
+
+
+def utc_day(moment: Column) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))
 
 
 def risk_backfill_history(spark: SparkSession, base: str) -> DataFrame:
@@ -21,6 +29,21 @@ def risk_backfill_history(spark: SparkSession, base: str) -> DataFrame:
     return K.risk_per_run(run_metrics(spark, base))
 
 
+def risk_history_filled(spark: SparkSession, base: str) -> DataFrame:
+    """The daily risk of every run; where a known city lacks a forecast in a run,
+    the last complete metrics that another collector sent on the run's day stand
+    in, with their source."""
+    history = checkpoint(risk_backfill_history(spark, base))
+    runs = forecast_responses(spark, base).groupBy("run_id").agg(utc_day(F.min("fetched_at")).alias("day"))
+    entries = D.keyed_to_rows(metric_docs(spark, base), ["source", "received_at"]).where("min_temp is not null and max_temp is not null and wind_kmh is not null")
+    last = entries.groupBy("city", utc_day(F.col("received_at")).alias("day")).agg(
+        F.max_by(F.struct("source", *FLAG_COLUMNS), F.struct("received_at", "doc_id")).alias("entry"))
+    known = last.join(history.select("city").distinct(), "city", "left_semi")
+    filled = known.join(runs, "day").join(history, ["run_id", "city"], "left_anti").select("run_id", "city", "entry.*")
+    return history.select("run_id", "city", F.lit(None).cast("string").alias("source"), *FLAG_COLUMNS).unionByName(
+        filled.select("run_id", "city", "source", *risk_flags(STANDARD)))
+
+
 def hazard_counts_by_run(spark: SparkSession, base: str) -> DataFrame:
     """Cities and flagged cities per run."""
     return K.flag_counts(risk_backfill_history(spark, base), ["run_id"])

@@ -14,6 +14,7 @@ from wxrisk.operators import documents as D
 from wxrisk.operators import lookups as L
 from wxrisk.operators import responses as R
 from wxrisk.operators import risk as K
+from wxrisk.operators.suggestions import suggested
 from wxrisk.plans.forecast import (
     CLASSIFIED_RESPONSES_SQL,
     LATEST_RUN_RISK_SQL,
@@ -110,6 +111,14 @@ def risk_lookup_batch(spark: SparkSession, base: str) -> DataFrame:
     return L.answer_lookups(city_lookups(spark, base), current_snapshot(spark, base))
 
 
+def lookup_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """For each question that names no known city, the city most likely meant."""
+    valid = R.valid_records(R.current_described(forecast_responses(spark, base), ["reason", "city"]))
+    known = checkpoint(valid.select("city").distinct())
+    asked = city_lookups(spark, base).where("city is not null").groupBy("city").agg(F.count("*").alias("lookups"))
+    return suggested(asked.join(known, "city", "left_anti").withColumnRenamed("city", "asked"), known)
+
+
 def risk_lookup_asof(spark: SparkSession, base: str) -> DataFrame:
     """Each lookup answered with the snapshot current when it was asked."""
     from wxrisk.plans.history import risk_backfill_history
