@@ -42,16 +42,17 @@ FREQUENT = 100_000
 #: A set names one shingle more than the prefix filter needs for each so many it
 #: has, and similar sets share as many more.
 SPARE_EVERY = 20
-_FLUSH = 4_000_000
+_FLUSH = 1_000_000
 
 
-def shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[object, np.ndarray]]:
-    """(doc_id, sorted distinct shingle hashes) of every row."""
+def shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Every row's other columns, and the sorted distinct hashes of its text's shingles."""
     for batch in chunks(batches):
         words = Words(batch.column("text"))
         hashes = words.hashes()
-        for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
-            yield doc_id, np.unique(windows(hashes[words.first[i] : words.first[i + 1]], size))
+        others = [batch.column(c).to_pylist() for c in batch.schema.names if c != "text"]
+        for i, row in enumerate(zip(range(batch.num_rows), *others)):
+            yield row[1:], np.unique(windows(hashes[words.first[i] : words.first[i + 1]], size))
 
 
 def _name(shingles: np.ndarray) -> tuple[int, int]:
@@ -60,7 +61,7 @@ def _name(shingles: np.ndarray) -> tuple[int, int]:
 
 
 def _describe(size: int):
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("shingle", pa.int64()), ("docs", pa.int64())])
+    schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "text_key", "n_shingles", "set_a", "set_b", "shingle", "docs")])
 
     def run(batches):
         rows, seen, held = [], [], 0
@@ -69,10 +70,10 @@ def _describe(size: int):
             shingles, docs = np.unique(np.concatenate(seen), return_counts=True)
             often = docs >= max(3, len(seen) // 1000)
             n = int(often.sum())
-            return pa.record_batch([pa.nulls(n, pa.int64())] * 4 + [pa.array(shingles[often].view(np.int64)), pa.array(docs[often])], schema=schema)
+            return pa.record_batch([pa.nulls(n, pa.int64())] * 5 + [pa.array(shingles[often].view(np.int64)), pa.array(docs[often])], schema=schema)
 
-        for doc_id, shingles in shingle_sets(batches, size):
-            rows.append((doc_id, len(shingles), *(_name(shingles) if len(shingles) else (None, None)), None, None))
+        for row, shingles in shingle_sets(batches, size):
+            rows.append((*row, len(shingles), *(_name(shingles) if len(shingles) else (None, None)), None, None))
             seen.append(shingles)
             held += len(shingles)
             if len(rows) >= 10_000:
@@ -108,37 +109,26 @@ def _prefixes(size: int, percent: int, frequent: np.ndarray, order: np.ndarray):
                 rest = at[often]
                 shingles = np.concatenate([shingles[~often], frequent[rest[np.argsort(order[rest])]]])
             first = shingles[: n - (percent * n + 99) // 100 + 1 + n // SPARE_EVERY].view(np.int64)
-            out.append((first, *(np.full(len(first), x, np.int64) for x in (*name, n))))
+            out.append((first, np.full(len(first), name[0])))
             held += len(first)
             if held >= 200_000:
-                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], names=["shingle", "set_a", "set_b", "n"])
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], names=["shingle", "set_a"])
                 out, held = [], 0
         if out:
-            yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], names=["shingle", "set_a", "set_b", "n"])
+            yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], names=["shingle", "set_a"])
 
     return run
 
 
-def _wanted_sets(size: int):
-    def run(batches):
-        for batch in batches:
-            wanted = list(zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()))
-            found = [(d, s.tobytes()) for (d, s), w in zip(shingle_sets(iter([batch]), size), wanted) if _name(s) == w]
-            yield pa.record_batch([pa.array([d for d, _ in found], pa.int64()), pa.array([s for _, s in found], pa.binary())], names=["doc_id", "shingles"])
-
-    return run
-
-
-def _compare(percent: int):
+def _compare(percent: int, size: int):
     """Links within a group, or between it and the groups that meet it, as stars:
     every set with the smallest it reaches."""
 
     def run(table: pa.Table) -> pa.Table:
-        ids = table.column("doc_id").to_numpy()
-        side = table.column("side").to_numpy()
-        sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
-        order = np.argsort(ids)
-        ids, one, sets = ids[order], side[order] == 0, [sets[i] for i in order]
+        rows = sorted(shingle_sets(table.select(["doc_id", "side", "text"]).to_batches(), size), key=lambda row: row[0])
+        ids = np.array([doc_id for (doc_id, _), _ in rows])
+        one = np.array([side == 0 for (_, side), _ in rows])
+        sets = [shingles for _, shingles in rows]
         n = np.array([len(s) for s in sets])
         owner = np.repeat(np.arange(len(sets)), n)
         _, column = np.unique(np.concatenate(sets), return_inverse=True)
@@ -162,8 +152,8 @@ def _compare(percent: int):
             part = np.zeros((k, min(4096, width - at)), np.float32)
             part[row[lo:hi], column[lo:hi] - at] = 1
             shared += part @ part.T
-        size = n[opened]
-        linked = (shared > 0) & (100 * shared >= percent * (size[:, None] + size[None, :] - shared))
+        own = n[opened]
+        linked = (shared > 0) & (100 * shared >= percent * (own[:, None] + own[None, :] - shared))
         label = np.arange(k)
         while k:
             least = np.minimum(label, np.where(linked, label[None, :], k).min(1))
@@ -186,8 +176,8 @@ def _met(pairs: DataFrame) -> DataFrame:
     return dealt.union(dealt.select("target", "bundle", F.col("target").alias("of"), F.lit(0).alias("side")).distinct())
 
 
-def _links(sides: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    return sides.join(members, "of").groupBy("target", "bundle").applyInArrow(_compare(percent), "doc_id long, other long")
+def _links(sides: DataFrame, members: DataFrame, percent: int, size: int) -> DataFrame:
+    return sides.join(members, "of").groupBy("target", "bundle").applyInArrow(_compare(percent, size), "doc_id long, other long")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -202,9 +192,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = SHINGLE
     """
     spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    described = stored(documents.mapInArrow(_describe(size), "doc_id long, n_shingles long, set_a long, set_b long, shingle long, docs long"), "sets")
+    documents = documents.withColumn("text_key", F.xxhash64("text"))
+    described = stored(documents.select("doc_id", "text_key", "text").mapInArrow(_describe(size), "doc_id long, text_key long, n_shingles long, set_a long, set_b long, shingle long, docs long"), "sets")
     sets = described.where("shingle is null").drop("shingle", "docs")
-    classes = sets.where("set_a is not null and doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
+    classes = sets.where("set_a is not null and doc_id is not null").groupBy("set_a", "set_b").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("n_shingles").alias("n")).select("set_a", "set_b", "n", F.col("first.doc_id").alias("first_id"), "first.text_key")
 
     frequent = described.where("shingle is not null").groupBy("shingle").agg(F.sum("docs").alias("docs")).orderBy(F.desc("docs"), "shingle").limit(FREQUENT).toPandas()
     keys, docs = frequent["shingle"].to_numpy(np.int64).view(np.uint64), frequent["docs"].to_numpy(np.int64)
@@ -212,13 +204,13 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = SHINGLE
     order = np.empty(len(keys), np.int64)
     order[np.lexsort((keys[by_key], docs[by_key]))] = np.arange(len(keys))
 
-    named = documents.where("doc_id is not null").mapInArrow(_prefixes(size, percent, keys[by_key], order), "shingle long, set_a long, set_b long, n long")
+    named = documents.where("doc_id is not null").select("text").mapInArrow(_prefixes(size, percent, keys[by_key], order), "shingle long, set_a long")
     same = Window.partitionBy("shingle")
     shared = (
         named.withColumns({"low": F.min("set_a").over(same), "high": F.max("set_a").over(same), "sets": F.count("*").over(same)})
-        .where("low != high").select("shingle", "set_a", "set_b", "n", "sets").distinct()
+        .where("low != high").select("shingle", "set_a", "sets").distinct()
     )
-    shared = stored(shared.join(classes, ["set_a", "set_b"]), "shared")
+    shared = stored(shared.join(classes, "set_a").drop("set_b"), "shared")
     links = _group_links(spark, documents, shared, percent, size)
     found = components(links).withColumnRenamed("node", "first_id")
     classes = classes.join(found, "first_id", "left").select("set_a", "set_b", F.coalesce("component", "first_id").alias("component"))
@@ -236,20 +228,20 @@ def _least_shared(percent: int) -> Column:
 
 def _group_links(spark: SparkSession, documents: DataFrame, shared: DataFrame, percent: int, size: int) -> DataFrame:
     """Partition the sets of ``shared`` into groups and compare the groups that meet."""
-    homes = shared.groupBy("first_id", "set_a", "set_b", "n").agg(F.max(F.struct("sets", "shingle")).getField("shingle").alias("home"), F.count("*").alias("shares"))
+    homes = shared.groupBy("first_id", "text_key", "set_a", "n").agg(F.max(F.struct("sets", "shingle")).getField("shingle").alias("home"), F.count("*").alias("shares"))
     homes = homes.withColumn("least", _least_shared(percent)).where("shares >= least")
     split = homes.groupBy("home").agg(F.greatest(F.ceil(F.count("*") / GROUP_SETS), F.ceil(F.sum("n") / GROUP_SHINGLES)).alias("parts"))
     grouped = homes.join(split, "home").select(
-        F.col("first_id").alias("doc_id"), "set_a", "set_b", "least",
+        F.col("first_id").alias("doc_id"), "text_key", "least",
         F.xxhash64("home", F.pmod("set_a", "parts")).alias("of"), F.xxhash64("home", F.lit(0).cast("long")).alias("first_of"))
     grouped = stored(grouped, "groups")
-    members = perhaps_in(documents, grouped).join(grouped, "doc_id").select("doc_id", "text", "set_a", "set_b").mapInArrow(_wanted_sets(size), "doc_id long, shingles binary")
-    members = stored(members.dropDuplicates(["doc_id"]).join(grouped.select("doc_id", "of"), "doc_id"), "members")
+    texts = perhaps_in(documents, grouped).join(grouped, ["doc_id", "text_key"])
+    members = stored(texts.groupBy("doc_id", "text_key").agg(F.first("of").alias("of"), F.first("text").alias("text")).drop("text_key"), "members")
 
     sizes = grouped.groupBy("of", "first_of").agg(F.count("*").alias("sets"))
-    alone = sizes.where("sets > 1").select(F.col("of").alias("target"), F.lit(-1).cast("long").alias("bundle"), "of", F.lit(0).alias("side"))
+    alone = members.withColumn("side", F.lit(0)).groupBy("of").applyInArrow(_compare(percent, size), "doc_id long, other long")
     parts = sizes.where("of != first_of").select(F.col("first_of").alias("target"), "of", "sets")
-    links = stored(_links(alone.union(_met(parts)), members, percent), "links")
+    links = stored(alone.union(_links(_met(parts), members, percent, size)), "links")
 
     found = components(links).withColumnRenamed("node", "doc_id")
     joined = grouped.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).groupBy("of").agg(
@@ -263,4 +255,4 @@ def _group_links(spark: SparkSession, documents: DataFrame, shared: DataFrame, p
         .agg(F.count("*").alias("shares"), F.max(F.greatest("a.least", "b.least")).alias("least"), F.max("b.sets").alias("sets"))
         .where("shares >= least").select("target", "of", "sets")
     )
-    return links.union(_links(_met(meeting), members, percent))
+    return links.union(_links(_met(meeting), members, percent, size))
