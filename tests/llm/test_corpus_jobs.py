@@ -193,6 +193,18 @@ def test_passage_in_many_different_texts(spark):
     check_cuts(cut, texts)
 
 
+def test_passages_barely_long_enough(spark):
+    """Shared stretches of 380 to 520 bytes, cut from one text at random places, among unshared bytes."""
+    whole = "".join(RANDOM.choice(list("abcdefgh"), 700))
+    texts = []
+    for size in RANDOM.integers(380, 520, 150):
+        at = RANDOM.integers(0, len(whole) - size)
+        left, right = ("".join(RANDOM.choice(list("ijklmnop"), n)) for n in RANDOM.integers(0, 150, 2))
+        texts.append(left + whole[at : at + size] + right)
+    for some in (texts[:6], texts[6:20], texts):
+        check_cuts(repeats.without_repeats(spark.createDataFrame(list(enumerate(some)), "doc_id long, text string")), some)
+
+
 def test_documents_across_token_files(spark, tmp_path):
     tokens = RANDOM.integers(0, 40, 400).astype("<u2")
     for i, part in enumerate(np.split(tokens, [3, 50, 51, 300])):

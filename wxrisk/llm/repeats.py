@@ -9,8 +9,10 @@ have equal cores, so only places that share a core can hold a repeated window:
 1. Texts that are equal as a whole are repeats as a whole.
 2. Places are grouped by core. Places whose whole surroundings are equal are
    repeats; one of them stands for all in what follows.
-3. Where surroundings differ, the hashes of all their windows are counted as rows,
-   so that a passage may stand in any number of different texts.
+3. Where surroundings differ, hashes of their windows are counted as rows, so that a
+   passage may stand in any number of different texts. Every eleventh window is tried
+   first, together with the bytes that all windows between two of these share. Only
+   where such bytes repeat can a window between them do so, and then it is tried too.
 """
 
 from __future__ import annotations
@@ -19,10 +21,11 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxrisk.llm.storage import stored
+from wxrisk.llm.storage import perhaps_in, stored, surely_not_in
 from wxrisk.llm.words import chunks, flat, mix, powers
 
 LENGTH = 400
@@ -30,10 +33,10 @@ _GRAM, _CORE, _STEP = 32, 300, 100
 _BASE = 0xA0761D6478BD642F
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _FLUSH = 500_000
-
-
-def _key(data: np.ndarray) -> int:
-    return int.from_bytes(hashlib.blake2b(data.tobytes(), digest_size=8).digest(), "little", signed=True)
+#: Every window around a place has a number, how far before the place it starts. These
+#: are tried first. Numbers from _STEP on stand for what the windows of one gap share.
+_STRIDE = 11
+_TRIED = [*range(0, _STEP, _STRIDE), *range(_STEP, _STEP + _STEP // _STRIDE)]
 
 
 class _Hashes:
@@ -79,42 +82,43 @@ def _texts(batches):
             yield batch, i, data[ends[i] : ends[i + 1]]
 
 
-def _keys(batches):
-    for batch in chunks(batches):
-        found = [(_key(d), len(d)) for _, _, d in _texts(iter([batch]))]
-        yield pa.record_batch([pa.array([k for k, _ in found], pa.int64()), pa.array([n for _, n in found], pa.int64())], names=["key", "n"])
-
-
 def _all_places(batches):
     for batch in chunks(batches):
         rows = []
-        for _, _, data in _texts(iter([batch])):
+        for part, i, data in _texts(iter([batch])):
             start, core, around = places(data)
             if len(start):
-                rows.append((core.view(np.int64), around.view(np.int64), np.full(len(start), _key(data)), np.full(len(start), len(data)), start))
+                key = part.column("key")[i].as_py()
+                rows.append((core.view(np.int64), around.view(np.int64), np.full(len(start), key), np.full(len(start), len(data)), start))
         if rows:
             yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*rows)], names=["core", "around", "key", "n", "at"])
 
 
+def _around(at: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the windows of these numbers, or what several of them share, start and end."""
+    gap = number >= _STEP
+    least = np.where(gap, (number - _STEP) * _STRIDE + 1, number)
+    most = np.where(gap, least + _STRIDE - 2, number)
+    return at - least, at - most + LENGTH
+
+
 def _place_windows(batches):
-    """The hash of every window around every wanted place of a text, and how far
-    before the place it starts."""
-    names, back = ["core", "window", "key", "at", "before"], np.arange(_STEP)
-    out, held = [], 0
+    """The hash of every window asked for around the places of a text."""
+    names, out, held = ["core", "window", "key", "at", "number"], [], 0
     for batch in batches:
         for part, i, data in _texts(iter([batch])):
-            key, wanted = part.column("key")[i].as_py(), part.column("places")[i].values
-            if _key(data) != key:
-                continue
-            hashes = _Hashes(data)
-            core, at = (wanted.field(c).to_numpy() for c in ("core", "at"))
-            for k in range(0, len(at), _FLUSH // _STEP):
-                start = at[k : k + _FLUSH // _STEP, None] - back
-                row, x = np.nonzero((start >= 0) & (start + LENGTH <= len(data)))
-                start = start[row, x]
-                same = mix(hashes(start, start + LENGTH) + x.astype(np.uint64))
-                out.append((core[k + row], same.view(np.int64), np.full(len(row), key), at[k + row], x))
-                held += len(row)
+            wanted, hashes = part.column("places")[i].values, _Hashes(data)
+            for k in range(0, len(wanted), _FLUSH // _STEP):
+                some = wanted.slice(k, _FLUSH // _STEP)
+                core, at, numbers = (pc.struct_field(some, c) for c in ("core", "at", "numbers"))
+                row, number = pc.list_parent_indices(numbers).to_numpy(), pc.list_flatten(numbers).to_numpy().astype(np.int64)
+                core, at = core.to_numpy()[row], at.to_numpy()[row]
+                start, end = _around(at, number)
+                inside = (start >= 0) & (end <= len(data))
+                core, at, number, start, end = (c[inside] for c in (core, at, number, start, end))
+                same = mix(hashes(start, end) + number.astype(np.uint64))
+                out.append((core, same.view(np.int64), np.full(len(at), part.column("key")[i].as_py()), at, number))
+                held += len(at)
                 if held >= _FLUSH:
                     yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], names=names)
                     out, held = [], 0
@@ -122,6 +126,16 @@ def _place_windows(batches):
         yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], names=names)
 
 
+def _repeated_windows(documents: DataFrame, places: DataFrame, name: str) -> DataFrame:
+    """Those of the windows (numbers) of ``places`` (key, core, at, numbers) that stand
+    around two places: key, core, at, number, and the hash (window)."""
+    wanted = stored(places.groupBy("key").agg(F.collect_list(F.struct("core", "at", "numbers")).alias("places")), f"{name}-places")
+    texts = perhaps_in(documents.select("key", "text"), wanted, "key").join(wanted, "key").dropDuplicates(["key"])
+    around = stored(texts.mapInArrow(_place_windows, "core long, window long, key long, at long, number long"), f"{name}-windows")
+    often = around.groupBy("core", "window").agg(F.count("*").alias("times")).where("times > 1").select("core", "window")
+    return around.join(often, ["core", "window"]).select("key", "core", "at", "number", "window")
+
+
 def _cut(batches):
     for batch in batches:
         rows = []
@@ -151,12 +165,13 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     is a copy like any other; other columns are ignored; no rows give no rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    documents = documents.select(F.col("doc_id").cast("long"), text.alias("text"))
-    copied = documents.select("text").mapInArrow(_keys, "key long, n long").where(F.col("n") >= LENGTH).groupBy("key", "n").agg(F.count("*").alias("texts"))
+    documents = documents.select(F.col("doc_id").cast("long"), text.alias("text")).withColumn("key", F.xxhash64("text"))
+    long = documents.withColumn("n", F.octet_length("text").cast("long")).where(F.col("n") >= LENGTH)
+    copied = long.groupBy("key", "n").agg(F.count("*").alias("texts"))
     copied = stored(copied.where("texts > 1"), "copied-texts").select("key", "n", F.lit(0).cast("long").alias("low"), F.col("n").alias("high"))
 
     of_core = Window.partitionBy("core")
-    found = documents.select("text").mapInArrow(_all_places, "core long, around long, key long, n long, at long")
+    found = long.select("text", "key").mapInArrow(_all_places, "core long, around long, key long, n long, at long")
     spot = F.xxhash64("key", "at")
     shared = (
         found.withColumn("spot", spot).withColumns({"a": F.min("spot").over(of_core), "b": F.max("spot").over(of_core)})
@@ -169,21 +184,21 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         "key", "n", F.greatest(F.lit(0), F.col("at") - _STEP + 1).alias("low"), F.least("n", F.col("at") + LENGTH).alias("high")).where(F.col("high") - F.col("low") >= LENGTH)
 
     several = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
-    wanted = kinds.join(several, "core").select("one.key", F.struct("core", "one.at").alias("place"))
-    wanted = stored(wanted.groupBy("key").agg(F.collect_list("place").alias("places")), "wanted-places")
-    keyed = stored(documents.mapInArrow(_with_key, "doc_id long, key long, text string"), "keyed-texts")
-    around = keyed.join(wanted, "key").dropDuplicates(["key"]).select("key", "places", "text").mapInArrow(
-        _place_windows, "core long, window long, key long, at long, before long")
-    around = stored(around, "windows-of-places")
-    often = around.groupBy("core", "window").agg(F.count("*").alias("times")).where("times > 1").select("core", "window")
-    compared = around.join(often, ["core", "window"]).groupBy("key", "at").agg(F.max("before").alias("most"), F.min("before").alias("least")).select(
+    asked = kinds.join(several, "core").select("one.key", "core", "one.at", F.lit(_TRIED).alias("numbers"))
+    place, known = ["key", "core", "at"], (F.max("number").alias("most"), F.min("number").alias("least"))
+    tried = stored(_repeated_windows(documents, asked, "tried"), "repeated-tries")
+    ends = tried.where(F.col("number") < _STEP).groupBy(*place).agg(*known)
+    gaps = tried.where(F.col("number") >= _STEP).withColumn("gap", (F.col("number") - _STEP) * _STRIDE)
+    # Between windows that repeat, others widen nothing. A gap open at one place is tried at all that share it.
+    wider = gaps.join(ends, place, "left").where("most IS NULL OR gap >= most OR gap < least").select("core", "window").distinct()
+    inner = F.sequence((F.col("gap") + 1).cast("int"), (F.col("gap") + _STRIDE - 1).cast("int"))
+    asked = gaps.join(wider, ["core", "window"], "left_semi").groupBy(*place).agg(F.flatten(F.collect_list(inner)).alias("numbers"))
+    ends = ends.union(_repeated_windows(documents, asked, "between").groupBy(*place).agg(*known))
+    compared = ends.groupBy("key", "at").agg(F.max("most").alias("most"), F.min("least").alias("least")).select(
         "key", (F.col("at") - F.col("most")).alias("low"), (F.col("at") - F.col("least") + LENGTH).alias("high"))
 
     spans = copied.union(equal).drop("n").union(compared).groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
-    return keyed.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-
-
-def _with_key(batches):
-    for batch in chunks(batches):
-        keys = pa.array([_key(d) for _, _, d in _texts(iter([batch]))], pa.int64())
-        yield pa.record_batch([batch.column("doc_id"), keys, batch.column("text")], names=["doc_id", "key", "text"])
+    spans = stored(spans, "repeated-spans")
+    kept = surely_not_in(documents, spans, "key").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    cut = perhaps_in(documents, spans, "key").join(spans, "key", "left").select(*kept.columns)
+    return kept.union(cut).select("doc_id", "text", "spans").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
