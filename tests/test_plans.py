@@ -7,6 +7,8 @@ import pytest
 
 from wxrisk.plans import documents, forecast, geo, history, quality, store
 from wxrisk.sources.store import SnapshotStore
+from wxrisk.sources.tables import forecast_responses
+from wxrisk.streaming import alerts
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -56,3 +58,7 @@ def test_city_lookup_is_pushed_into_the_snapshot_scan(spark, small, tmp_path):
     st.write(forecast.risk_table(spark, small))
     plan = _plan(st.lookup("Port Ellery"))
     assert "EqualTo(city,Port Ellery)" in plan
+
+
+def test_signals_of_alerts_parse_each_body_once(spark, small):
+    assert _plan(alerts.signals(forecast_responses(spark, small))).count("from_json") == 1

@@ -34,7 +34,8 @@ STATE = "city string, hazard string, last long, over boolean"
 def signals(responses: DataFrame) -> DataFrame:
     """Per city, hazard and hour, the first and the last signal (microseconds)."""
     landed, fetched = F.unix_micros("landed_at"), F.unix_micros("fetched_at")
-    valid = R.valid_records(R.describe(responses, ["reason", "city", *R.METRIC_COLUMNS])).where(landed - fetched <= FRESH)
+    derived = ["reason", "city", *R.METRIC_COLUMNS]
+    valid = R.valid_records(R.parsed_once(R.describe(responses, derived), derived)).where(landed - fetched <= FRESH)
     scored = valid.select("city", landed.alias("at"), *risk_flags(STANDARD))
     hazards = F.array(*[F.when(F.col(c) == 1, F.lit(HAZARD_NAMES[c])) for c in FLAG_COLUMNS])
     raised = scored.select("city", "at", F.explode(F.array_compact(hazards)).alias("hazard"))
