@@ -8,7 +8,7 @@ import pytest
 from wxrisk.plans import documents, forecast, geo, history, quality, store
 from wxrisk.sources.store import SnapshotStore
 from wxrisk.sources.tables import forecast_responses
-from wxrisk.streaming import alerts
+from wxrisk.streaming import alerts, landing, windows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -62,3 +62,8 @@ def test_city_lookup_is_pushed_into_the_snapshot_scan(spark, small, tmp_path):
 
 def test_signals_of_alerts_parse_each_body_once(spark, small):
     assert _plan(alerts.signals(forecast_responses(spark, small))).count("from_json") == 1
+
+
+def test_hourly_counts_parse_each_body_once(spark, tmp_path):
+    stream = landing.response_stream(spark, str(tmp_path))
+    assert _formatted(windows.hourly_hazard_counts(stream)).count("from_json") == 1
