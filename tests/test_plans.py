@@ -67,3 +67,11 @@ def test_signals_of_alerts_parse_each_body_once(spark, small):
 def test_hourly_counts_parse_each_body_once(spark, tmp_path):
     stream = landing.response_stream(spark, str(tmp_path))
     assert _formatted(windows.hourly_hazard_counts(stream)).count("from_json") == 1
+
+
+def test_checking_a_body_does_not_copy_its_list_of_days(spark, small):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        assert "ArrayType(VariantType" not in _plan(forecast.risk_table(spark, small))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
