@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrameWriter
 
+from wxrisk.operators import models
 from wxrisk.plans import ranges
 from wxrisk.session import fresh_dir
 
@@ -15,3 +16,10 @@ def test_summaries_are_made_by_many_tasks(spark, small, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, *a, **k: written.append(plan(writer._df)) or parquet(writer, *a, **k))
     ranges.update_city_summaries(spark, small, fresh_dir(spark, "summaries"))
     assert written and not any("Repartition 1, false" in p for p in written)
+
+
+def test_training_rows_are_dealt_to_as_many_tasks_as_they_need(spark):
+    rows = spark.range(10).coalesce(1)
+    dealt = models.in_training_parts(rows, 3)
+    assert dealt.rdd.getNumPartitions() == 4 and sorted(r.id for r in dealt.collect()) == list(range(10))
+    assert models.in_training_parts(rows, 10).rdd.getNumPartitions() == 1

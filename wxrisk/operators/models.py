@@ -27,6 +27,8 @@ from wxrisk.session import checkpoint
 # The provider's English UV vocabulary, in increasing order of intensity.
 UV_VOCABULARY = ("low", "moderate", "high", "very high", "extreme")
 METRICS = ["min_temp", "max_temp", "wind_kmh"]
+#: Records that one task trains on at most. The forest holds a few hundred bytes for each.
+TRAINING_ROWS = 200_000
 
 
 def _clean(c: str):
@@ -83,6 +85,12 @@ def next_run_frost(run_metrics: DataFrame) -> DataFrame:
     return predict_next_frost(model, last).withColumn("predict_run", F.lit(latest + 1).cast(feats.schema["run_id"].dataType))
 
 
+def in_training_parts(rows: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
+    """``rows`` in so many partitions that each holds about ``most`` of them or fewer."""
+    parts = -(-rows.count() // most)
+    return rows.repartition(parts) if parts > rows.rdd.getNumPartitions() else rows
+
+
 def normalise_label(c):
     return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
 
@@ -102,7 +110,7 @@ def uv_label_imputation(valid: DataFrame, seed: int = 7, num_trees: int = 40) ->
         *[_clean(c).alias(c) for c in METRICS],
         normalise_label(F.col("radiations")).alias("_norm"),
     ))
-    train = base.where(F.col("radiations").isin(*vocab))
+    train = in_training_parts(base.where(F.col("radiations").isin(*vocab)))
     todo = base.where(~F.coalesce(F.col("radiations").isin(*vocab), F.lit(False)))
     fixable = todo.where(F.col("_norm").isin(*vocab))
     unknown = todo.where(~F.coalesce(F.col("_norm").isin(*vocab), F.lit(False)))
