@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrameWriter
 
 from wxrisk.operators import models
-from wxrisk.plans import ranges
+from wxrisk.plans import ranges, runs
 from wxrisk.session import fresh_dir
+from wxrisk.sources.store import SnapshotStore
 
 
 def plan(frame, kind="optimizedPlan"):
     return getattr(frame._jdf.queryExecution(), kind)().toString()
 
 
+def test_a_merged_run_reads_its_own_updates_only(spark, small, monkeypatch):
+    written, write = [], SnapshotStore.write
+    monkeypatch.setattr(SnapshotStore, "write", lambda store, table, label=None: written.append(plan(table, "executedPlan")) or write(store, table, label))
+    runs.city_metrics_merge(spark, small)
+    assert written and all("PartitionFilters: [isnotnull(run_id" in p for p in written)
+
+
 def test_summaries_are_made_by_many_tasks(spark, small, monkeypatch):
     written, parquet = [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, *a, **k: written.append(plan(writer._df)) or parquet(writer, *a, **k))

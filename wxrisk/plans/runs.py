@@ -37,11 +37,14 @@ def merge_city_metrics(spark: SparkSession, base: str, table_root: str) -> DataF
     Every merged run is committed as a new table version labelled with the
     run, so a restart continues at the first run not yet merged and merging
     a run again is a no-op. Only runs not yet merged are parsed, all in one
-    pass; each round then touches that run's rows and the current table.
+    pass, and kept in a folder for each run; each round then reads that run's
+    rows and the current table.
     """
     store = SnapshotStore(spark, table_root, MERGED, with_jsonl=False, by_range=False)
     done = {int(x) for x in store.labels()}
-    updates = checkpoint(per_run_latest(run_metrics(spark, base, ~F.col("run_id").isin(sorted(done)) if done else None)))
+    pending, folder = run_metrics(spark, base, ~F.col("run_id").isin(sorted(done)) if done else None), fresh_dir(spark, "run-updates")
+    per_run_latest(pending).repartitionByRange("run_id", "city").write.partitionBy("run_id").parquet(folder)
+    updates = spark.read.schema(MERGED).parquet(folder)
     runs = sorted(r["run_id"] for r in updates.select("run_id").distinct().collect())
     version = store.current_version()
     cols = [f.name for f in MERGED.fields]
