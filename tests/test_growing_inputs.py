@@ -6,6 +6,8 @@ from wxrisk.operators import models
 from wxrisk.plans import ranges, runs
 from wxrisk.session import fresh_dir
 from wxrisk.sources.store import SnapshotStore
+from wxrisk.sources.tables import forecast_responses
+from wxrisk.streaming import views
 
 
 def plan(frame, kind="optimizedPlan"):
@@ -26,6 +28,14 @@ def test_summaries_are_made_by_many_tasks(spark, small, monkeypatch):
     assert written and not any("Repartition 1, false" in p for p in written)
 
 
+def test_a_view_parses_arriving_rows_without_storing_their_bodies_first(spark, small, monkeypatch):
+    appended, append = {}, views.append_new
+    monkeypatch.setattr(views, "append_new", lambda rows, path, *a: appended.update({path: plan(rows)}) or append(rows, path, *a))
+    view = views.daily_counts_view(fresh_dir(spark, "daily"))
+    view.process(forecast_responses(spark, small), 0)
+    assert "parquet" in appended[view.parsed_log] and "LogicalRDD" not in appended[view.parsed_log]
+
+
 def test_training_rows_are_dealt_to_as_many_tasks_as_they_need(spark):
     rows = spark.range(10).coalesce(1)
     dealt = models.in_training_parts(rows, 3)

@@ -30,7 +30,6 @@ from wxrisk.functions import flags
 from wxrisk.operators import responses as R
 from wxrisk.operators import risk as K
 from wxrisk.schemas import RISK
-from wxrisk.session import checkpoint
 from wxrisk.sources.store import SnapshotStore
 from wxrisk.streaming.landing import LANDED_COLUMNS, _read_any, append_new, runs_of
 
@@ -138,12 +137,13 @@ class IncrementalView:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         key = ["seq", "fetched_at"]
-        rows = checkpoint(batch.select(*LANDED_COLUMNS).dropDuplicates(key))
+        rows = batch.select(*LANDED_COLUMNS)
         runs = runs_of(rows)
         if not runs:
             return
         # Each append is idempotent on its own table, so a batch replayed
-        # after a failure between the two appends completes both.
+        # after a failure between the two appends completes both. Bodies are parsed
+        # before copies are dropped, so that only the landing moves them between tasks.
         append_new(rows, self.landing, key, runs)
         append_new(R.describe(rows, PARSED), self.parsed_log, key, runs)
         log_runs = _read_any(spark, self.parsed_log).where(F.col("run_id").isin(runs))
