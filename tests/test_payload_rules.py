@@ -124,3 +124,14 @@ def test_ids_have_plain_digits(spark):
     df = spark.createDataFrame(rows, "seq long, status int, body string")
     got = {r["seq"]: r["payload_id"] for r in describe_bodies(df, ["seq"], ["payload_id"]).collect()}
     assert [got[i] for i in range(len(ids))] == list(ids.values())
+
+
+def test_positions_are_numbers_or_quoted_plain_numbers(spark):
+    # Made-up altitudes in several notations.
+    altitudes = {"12": 12.0, "-1.50": -1.5, '"12"': 12.0, '"+3.5"': 3.5, "1.5e-9": 1.5e-9, "1E3": 1000.0, "0.00000001": 1e-8,
+                 '"1e3"': None, '"NaN"': None, '" 12"': None, "true": None, "null": None, "[12]": None, '{"m":12}': None}
+    rows = [(i, 200, '{"localita":{"localita":"X","altitudine":' + text + "}}") for i, text in enumerate([*altitudes, "NaN"])]
+    df = spark.createDataFrame(rows, "seq long, status int, body string")
+    got = {r["seq"]: r["altitude"] for r in describe_bodies(df, ["seq"], ["altitude"]).collect()}
+    assert [got[i] for i in range(len(altitudes))] == list(altitudes.values())
+    assert math.isnan(got[len(altitudes)])

@@ -75,3 +75,17 @@ def test_checking_a_body_does_not_copy_its_list_of_days(spark, small):
         assert "ArrayType(VariantType" not in _plan(forecast.risk_table(spark, small))
     finally:
         spark.conf.unset("spark.sql.debug.maxToStringFields")
+
+
+def test_responses_are_parsed_in_compiled_code(spark, small):
+    """The JVM compiles no method of over 8000 bytes; it would interpret it for every row."""
+    needed = ["reason", "city", "min_temp", "max_temp", "radiations", "wind_kmh", *geo.POSITIONS]
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = forecast.current(spark, small, needed).select("seq", "run_id", "status", *needed)
+        code = df._jdf.queryExecution().explainString(mode)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000

@@ -82,17 +82,20 @@ def site_exposure_runs(spark: SparkSession, base: str) -> DataFrame:
     One parse feeds both sides: the per-(run, city) winners give the run
     counts, and the latest of them (by seq) gives the city's position. The
     counts are reduced to one row per city before meeting the sites, so many
-    sites sharing one city never multiply that city's runs.
+    sites sharing one city never multiply that city's runs. Records are scored
+    first: flags and positions are plain numbers, which Spark aggregates by
+    hashing, where structs and labels would have it sort all records.
     """
     valid = R.valid_records(current(spark, base, VALIDATION + POSITIONS))
-    per_run = K.latest_by(valid, ["run_id", "city"], "seq", ["seq"] + R.METRIC_COLUMNS + POSITIONS)
-    per_run = per_run.select("run_id", "city", "seq", *POSITIONS, *risk_flags(STANDARD))
+    scored = valid.select("run_id", "city", "seq", *POSITIONS, *risk_flags(STANDARD))
+    per_run = scored.groupBy("run_id", "city").agg(
+        F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in POSITIONS + FLAG_COLUMNS])
     counts = ["runs"] + [HAZARD_NAMES[c] for c in FLAG_COLUMNS]
     per_city = per_run.groupBy("city").agg(
-        F.max_by(F.struct(*POSITIONS), F.col("seq")).alias("_pos"),
+        *[F.max_by(p, "seq").alias(p) for p in POSITIONS],
         F.sum(K.any_flag().cast("long")).alias("runs"),
         *[F.sum(F.col(c)).alias(HAZARD_NAMES[c]) for c in FLAG_COLUMNS],
-    ).select("city", *[F.col(f"_pos.{p}").alias(p) for p in POSITIONS], *counts)
+    )
     near = G.nearest_city_per_site(sites(spark, base), per_city, carry=counts)
     return near.where(F.col("city").isNotNull()).select(
         "site_id", "city", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
